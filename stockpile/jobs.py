@@ -569,3 +569,335 @@ def sql_with_limit(spark: SparkSession, source_dir: str, limit: int = 1000) -> D
     for name in ("inventory", "product_catalog", "sales_history", "customer_data", "execution_metrics", "error_log"):
         _table(spark, source_dir, name).createOrReplaceTempView(name)
     return run_sql(spark, CATEGORY_UNITS_SQL, limit)
+
+
+# --- reference SQL ------------------------------------------------------------------
+# DuckDB statements stating what the jobs above return, over the source tables
+# registered as views under their own names. Tests compare each job with its
+# statement; jobs whose result is random or approximate have none.
+
+# Sale messages decoded as the jobs decode them: a value that is not a JSON
+# object gives an all-NULL row, a field of the wrong JSON type is NULL, and
+# text fields of another JSON type keep their JSON text.
+DECODED_SALES_SQL = """
+SELECT topic, "partition", "offset", "timestamp" AS broker_time, value,
+       CASE json_type(j, '$.transaction_id') WHEN 'VARCHAR' THEN j ->> '$.transaction_id'
+            WHEN 'NULL' THEN NULL ELSE CAST(j -> '$.transaction_id' AS VARCHAR) END AS transaction_id,
+       CASE json_type(j, '$.product_id') WHEN 'VARCHAR' THEN j ->> '$.product_id'
+            WHEN 'NULL' THEN NULL ELSE CAST(j -> '$.product_id' AS VARCHAR) END AS product_id,
+       CASE WHEN json_type(j, '$.quantity') IN ('BIGINT', 'UBIGINT')
+            THEN TRY_CAST(j ->> '$.quantity' AS INTEGER) END AS quantity,
+       CASE WHEN json_type(j, '$.timestamp') = 'VARCHAR'
+            THEN TRY_CAST(j ->> '$.timestamp' AS TIMESTAMPTZ) END AS "timestamp"
+FROM (SELECT *, CASE WHEN json_valid(TRY(decode(value))) AND json_type(TRY(decode(value))) = 'OBJECT'
+                     THEN TRY(decode(value)) END AS j
+      FROM sales_events)
+"""
+
+SALE_COLUMNS_SQL = 'transaction_id, product_id, quantity, "timestamp"'
+
+INVENTORY_SCAN_SQL = "SELECT * FROM inventory"
+
+RECENT_TRANSACTIONS_SQL = """
+SELECT * FROM store_transactions WHERE "date" > TIMESTAMPTZ '2026-06-01 00:00:00+00'
+"""
+
+PARQUET_CATALOG_SCAN_SQL = "SELECT * FROM product_catalog"
+
+ACTIVE_CUSTOMERS_SQL = "SELECT * FROM customer_data WHERE is_active"
+
+SALES_HISTORY_WINDOW_SQL = "SELECT * FROM sales_history WHERE transaction_date >= DATE '2025-07-01'"
+
+CATALOG_ATTRIBUTES_SQL = """c.product_id AS catalog_product_id, c.name, c.brand, c.category, c.tags,
+       c.dimensions, c.is_discontinued, c.updated_at"""
+
+INVENTORY_WITH_PRODUCTS_SQL = f"""
+SELECT i.*, {CATALOG_ATTRIBUTES_SQL}
+FROM inventory i LEFT JOIN product_catalog c ON i.product_id = c.id
+"""
+
+INVENTORY_TURNOVER_SQL = """
+SELECT i.*, s.total_sales, CAST(s.total_sales AS DOUBLE) / NULLIF(i.quantity, 0) AS turnover_ratio
+FROM inventory i
+LEFT JOIN (SELECT product_id, CAST(sum(quantity) AS BIGINT) AS total_sales
+           FROM sales_history GROUP BY product_id) s ON i.product_id = s.product_id
+"""
+
+SALES_BY_PRODUCT_SQL = """
+SELECT product_id, CAST(sum(quantity) AS BIGINT) AS total_sales FROM sales_history GROUP BY product_id
+"""
+
+DAILY_SALES_BY_PRODUCT_SQL = """
+SELECT transaction_date, product_id, CAST(sum(quantity) AS BIGINT) AS units, count(*) AS sale_rows
+FROM sales_history GROUP BY transaction_date, product_id
+"""
+
+STOCK_BY_PRODUCT_SQL = """
+SELECT product_id, CAST(sum(quantity) AS BIGINT) AS total_quantity, count(DISTINCT warehouse_id) AS warehouses
+FROM (SELECT DISTINCT * FROM inventory) WHERE product_id IS NOT NULL GROUP BY product_id
+"""
+
+ORPHAN_INVENTORY_SQL = """
+SELECT i.* FROM inventory i
+WHERE NOT EXISTS (SELECT 1 FROM product_catalog c WHERE c.id = i.product_id)
+"""
+
+CATALOG_DUPLICATE_IDS_SQL = """
+SELECT id, count(*) AS copies FROM product_catalog GROUP BY id HAVING count(*) > 1
+"""
+
+DISTINCT_PRODUCT_IDS_SQL = "SELECT DISTINCT product_id FROM product_catalog"
+
+NORMALIZED_CAPACITY_SQL = """
+SELECT *, CAST(capacity AS DOUBLE) / NULLIF((SELECT max(capacity) FROM warehouse_layout), 0)
+          AS normalized_capacity
+FROM warehouse_layout
+"""
+
+WAREHOUSE_FILL_RATE_SQL = """
+SELECT w.warehouse_id, w.capacity, s.stock_units,
+       CAST(s.stock_units AS DOUBLE) / NULLIF(w.capacity, 0) AS fill_ratio
+FROM (SELECT warehouse_id, max(capacity) AS capacity FROM warehouse_layout GROUP BY warehouse_id) w
+LEFT JOIN (SELECT warehouse_id, CAST(sum(quantity) AS BIGINT) AS stock_units
+           FROM inventory WHERE warehouse_id IS NOT NULL GROUP BY warehouse_id) s
+  ON w.warehouse_id = s.warehouse_id
+"""
+
+BROADCAST_INNER_JOIN_SQL = """
+SELECT i.warehouse_id, i.product_id, i.quantity, i."timestamp", i.bin_code, i.reorder_point,
+       w.code, w.city, w.region, w.capacity, w.zones, w.location, w.opened_on
+FROM inventory i JOIN warehouse_layout w ON i.warehouse_id = w.warehouse_id
+"""
+
+PRICE_LOOKUP_SQL = """
+SELECT d.product_id, p.current_price
+FROM (SELECT DISTINCT product_id FROM product_catalog WHERE product_id IS NOT NULL) d
+JOIN price_list p ON d.product_id = p.product_id
+"""
+
+PRODUCTS_WITH_PRICING_SQL = """
+SELECT c.*, p.current_price FROM product_catalog c LEFT JOIN price_list p ON c.product_id = p.product_id
+"""
+
+UNPRICED_PRODUCTS_SQL = """
+SELECT c.id, c.product_id, c.name
+FROM product_catalog c LEFT JOIN price_list p ON c.product_id = p.product_id
+WHERE p.current_price IS NULL
+"""
+
+# Columns of each source table, in table order, for the NULL profiles.
+SOURCE_COLUMNS = {
+    "inventory": ["product_id", "warehouse_id", "quantity", "timestamp", "bin_code", "reorder_point"],
+    "product_catalog": [
+        "id", "product_id", "name", "brand", "category", "tags", "dimensions", "is_discontinued",
+        "updated_at",
+    ],
+    "warehouse_layout": [
+        "warehouse_id", "code", "city", "region", "capacity", "zones", "location", "opened_on",
+    ],
+    "customer_data": [
+        "customer_id", "name", "email", "phone", "address", "segment", "nickname", "is_active",
+        "created_at", "updated_at",
+    ],
+    "store_transactions": [
+        "transaction_id", "customer_id", "store_id", "amount", "date", "payment_method", "status",
+    ],
+    "sales_history": [
+        "sale_id", "transaction_date", "product_id", "quantity", "unit_price", "customer_id",
+        "store_id", "channel",
+    ],
+    "sales_events": ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"],
+    "price_list": ["product_id", "current_price", "quoted_at"],
+    "execution_metrics": ["event", "function", "duration", "timestamp"],
+    "error_log": ["error_message", "error_type", "timestamp", "context"],
+}
+
+
+def _profile_sql(table: str) -> str:
+    parts = [
+        f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) AS row_count, "
+        f'count(*) - count("{c}") AS null_count FROM {table}'
+        for c in SOURCE_COLUMNS[table]
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+def _with_ratio(sql: str, keep_table: bool) -> str:
+    table = "table_name, " if keep_table else ""
+    return (
+        f"SELECT {table}column_name, row_count, null_count, "
+        f"CAST(null_count AS DOUBLE) / NULLIF(row_count, 0) AS null_ratio FROM ({sql})"
+    )
+
+
+NULL_PROFILE_SQL = _with_ratio(_profile_sql("inventory"), keep_table=False)
+
+SOURCE_NULL_REPORT_SQL = _with_ratio(
+    "\nUNION ALL\n".join(_profile_sql(t) for t in SOURCE_TABLES), keep_table=True
+)
+
+REQUIRED_COLUMNS_GATE_SQL = "SELECT * FROM inventory"
+
+CONFORM_SCHEMA_SQL = """
+SELECT CAST(id AS BIGINT) AS id, name, category, CAST(NULL AS DECIMAL(10, 2)) AS current_price,
+       CAST(timezone('UTC', updated_at) AS DATE) AS updated_at
+FROM product_catalog
+"""
+
+UNION_EVOLVED_SCHEMAS_SQL = f"""
+SELECT sale_id, transaction_date, product_id, quantity, unit_price, customer_id, store_id, channel,
+       CAST(NULL AS VARCHAR) AS transaction_id, CAST(NULL AS TIMESTAMPTZ) AS "timestamp"
+FROM sales_history
+UNION ALL
+SELECT NULL, NULL, product_id, quantity, NULL, NULL, NULL, NULL, transaction_id, "timestamp"
+FROM ({DECODED_SALES_SQL})
+"""
+
+DECODE_SALES_JSON_SQL = f"SELECT {SALE_COLUMNS_SQL} FROM ({DECODED_SALES_SQL})"
+
+SALES_STREAM_SOURCE_SQL = DECODE_SALES_JSON_SQL
+
+ADJUST_INVENTORY_SQL = f"""
+SELECT i.product_id, i.warehouse_id, CAST(i.quantity AS BIGINT) - COALESCE(s.sold, 0) AS quantity,
+       i."timestamp", i.bin_code, i.reorder_point
+FROM inventory i
+LEFT JOIN (SELECT product_id, CAST(sum(quantity) AS BIGINT) AS sold
+           FROM ({DECODED_SALES_SQL}) GROUP BY product_id) s ON i.product_id = s.product_id
+"""
+
+OVERSOLD_PRODUCTS_SQL = f"SELECT * FROM ({ADJUST_INVENTORY_SQL}) WHERE quantity < 0"
+
+REALTIME_STOCK_SQL = ADJUST_INVENTORY_SQL
+
+MAIN_ENTRY_RUN_SQL = ADJUST_INVENTORY_SQL
+
+STREAM_SALES_TOTALS_SQL = f"""
+SELECT product_id, CAST(sum(quantity) AS BIGINT) AS total_sales
+FROM ({DECODED_SALES_SQL}) GROUP BY product_id
+"""
+
+SALES_STREAM_DEDUP_SQL = f"""
+SELECT {SALE_COLUMNS_SQL} FROM (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id
+                               ORDER BY broker_time, "partition", "offset") AS delivery
+  FROM ({DECODED_SALES_SQL}) WHERE transaction_id IS NOT NULL)
+WHERE delivery = 1
+"""
+
+SALES_STREAM_HOURLY_TOTALS_SQL = f"""
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, product_id,
+       CAST(sum(quantity) AS BIGINT) AS units, count(*) AS messages
+FROM (SELECT timezone('UTC', date_trunc('hour', timezone('UTC', "timestamp"))) AS window_start,
+             product_id, quantity
+      FROM ({DECODED_SALES_SQL})
+      WHERE product_id IS NOT NULL AND "timestamp" IS NOT NULL)
+GROUP BY window_start, product_id
+"""
+
+MALFORMED_SALES_EVENTS_SQL = f"""
+SELECT topic, "partition", "offset", broker_time, TRY(decode(value)) AS value
+FROM ({DECODED_SALES_SQL})
+WHERE transaction_id IS NULL OR product_id IS NULL OR quantity IS NULL OR "timestamp" IS NULL
+"""
+
+LATE_SALES_EVENTS_SQL = f"""
+SELECT "partition", "offset", transaction_id, product_id, quantity, "timestamp" AS event_time,
+       broker_time, (epoch_us(broker_time) - epoch_us("timestamp")) / 1e6 AS lag_seconds
+FROM ({DECODED_SALES_SQL})
+WHERE (epoch_us(broker_time) - epoch_us("timestamp")) / 1e6 > 3600
+"""
+
+EXECUTION_METRICS_SUMMARY_SQL = """
+SELECT "function", avg(duration) AS avg_duration, count(*) AS executions
+FROM execution_metrics GROUP BY "function" ORDER BY avg_duration DESC
+"""
+
+EXECUTION_METRICS_DAILY_SQL = """
+SELECT "function", CAST(substr("timestamp", 1, 10) AS DATE) AS day, count(*) AS runs,
+       avg(duration) AS avg_duration, max(duration) AS max_duration
+FROM execution_metrics GROUP BY ALL
+"""
+
+RECENT_ERRORS_SQL = 'SELECT * FROM error_log ORDER BY "timestamp" DESC LIMIT 10'
+
+ALERTABLE_ERRORS_SQL = "SELECT * FROM error_log WHERE error_type IN ('ValueError', 'RuntimeError')"
+
+ERROR_COUNTS_BY_TYPE_SQL = """
+SELECT error_type, count(*) AS errors, min("timestamp") AS first_seen, max("timestamp") AS last_seen
+FROM error_log GROUP BY error_type
+"""
+
+RUN_LOG_APPEND_SQL = "SELECT * FROM error_log UNION ALL SELECT * FROM error_log"
+
+DECRYPT_COLUMN_SQL = """
+SELECT customer_id, name, encode(email) AS email, phone, address, segment, nickname, is_active,
+       created_at, updated_at
+FROM customer_data
+"""
+
+
+def _mask_sql(column: str) -> str:
+    return (
+        f"CASE WHEN length({column}) > 3 THEN left({column}, 2) || '*****' || right({column}, 1) "
+        f"ELSE '****' END AS {column}"
+    )
+
+
+MASK_PII_SQL = f"""
+SELECT customer_id, {_mask_sql('name')}, {_mask_sql('email')}, {_mask_sql('phone')}, address, segment,
+       nickname, is_active, created_at, updated_at
+FROM customer_data
+"""
+
+CUSTOMER_MASTER_MASKED_SQL = f"""
+SELECT customer_id, {_mask_sql('name')}, {_mask_sql('email')}, {_mask_sql('phone')},
+       {_mask_sql('address')}, segment, nickname, is_active, created_at, updated_at
+FROM customer_data WHERE is_active
+"""
+
+CUSTOMER_MASTER_PUBLISH_SQL = ACTIVE_CUSTOMERS_SQL
+
+PRODUCT_MASTER_PUBLISH_SQL = PRODUCTS_WITH_PRICING_SQL
+
+CUSTOMER_MASTER_UPSERT_SQL = """
+SELECT * EXCLUDE (version) FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY updated_at DESC NULLS LAST) AS version
+  FROM customer_data)
+WHERE version = 1
+"""
+
+DAILY_RUN_SQL = f"""
+SELECT i.*, {CATALOG_ATTRIBUTES_SQL}, s.total_sales,
+       CAST(s.total_sales AS DOUBLE) / NULLIF(i.quantity, 0) AS turnover_ratio
+FROM inventory i
+LEFT JOIN product_catalog c ON i.product_id = c.id
+LEFT JOIN (SELECT product_id, CAST(sum(quantity) AS BIGINT) AS total_sales
+           FROM sales_history WHERE transaction_date >= DATE '2026-06-01'
+           GROUP BY product_id) s ON i.product_id = s.product_id
+"""
+
+PARQUET_SINK_SQL = "SELECT * FROM product_catalog"
+
+DAILY_SNAPSHOT_SQL = "SELECT * FROM inventory"
+
+BUCKETED_TABLE_SQL = "SELECT * FROM sales_history"
+
+ZORDER_TABLE_SQL = "SELECT * FROM sales_history"
+
+SIZE_AWARE_REPARTITION_SQL = "SELECT * FROM sales_history"
+
+CACHE_TABLES_SQL = """
+SELECT 'products' AS view_name, count(*) AS row_count FROM product_catalog
+UNION ALL SELECT 'customers', count(*) FROM customer_data
+UNION ALL SELECT 'inventory_snapshot', count(*) FROM inventory
+"""
+
+DATE_PARTS_SQL = """
+SELECT *, CAST(year(transaction_date) AS INTEGER) AS year, CAST(month(transaction_date) AS INTEGER) AS month,
+       CAST(day(transaction_date) AS INTEGER) AS day
+FROM sales_history
+"""
+
+SALES_HISTORY_PARTITIONED_WRITE_SQL = DATE_PARTS_SQL
+
+SQL_WITH_LIMIT_SQL = CATEGORY_UNITS_SQL + "LIMIT 1000"
