@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 TARGET_PART_BYTES = 128 * 1024 * 1024
 
 # Upper bound of range buckets per clustering column.
-MAX_CLUSTER_BUCKETS = 256
+MAX_CLUSTER_BUCKETS = 64
 
 
 def date_parts(df: DataFrame, date_col: str) -> DataFrame:

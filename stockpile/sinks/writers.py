@@ -87,11 +87,13 @@ def write_by_date(
     """Write ``df`` partitioned by year/month/day of ``date_col`` in files of about ``target_bytes``.
 
     The row set is range-partitioned on (year, month, day) into
-    ``max(1, text volume / target_bytes)`` equal parts, so each task writes
-    about one target-size file into one or two date folders, a busy day is
-    split over several tasks, and NULL dates land in the NULL partition.
+    ``max(1, text volume / target_bytes)`` equal parts (at least one per
+    core of the cluster, so small tables are still written in parallel).
+    Each task then writes about one target-size file into one or two date
+    folders, a busy day is split over several tasks, and NULL dates land in
+    the NULL partition.
     """
     parted = date_parts(df, date_col)
-    parts = part_count(df, target_bytes)
+    parts = max(part_count(df, target_bytes), df.sparkSession.sparkContext.defaultParallelism)
     laid_out = balanced_by_range(parted, parts, ["year", "month", "day"])
     return write_parquet(laid_out, path, mode, ["year", "month", "day"])
