@@ -26,7 +26,7 @@ from stockpile.functions.privacy import decrypt_column, encrypt_column, mask_pii
 from stockpile.functions.sales_json import decode_sales
 from stockpile.operators import catalog as catalog_ops
 from stockpile.operators import inventory as inv
-from stockpile.operators import joins, layout, pricing, quality, runlog, sales
+from stockpile.operators import joins, layout, pricing, quality, runlog, sales, transactions
 from stockpile.operators.schema import conform_schema, union_evolved
 from stockpile.operators.events import late_messages, malformed_messages
 from stockpile.plans import daily
@@ -372,6 +372,22 @@ def micro_batch_sink(spark: SparkSession, source_dir: str) -> DataFrame:
     return stock.read_stock(spark, output)
 
 
+def reorder_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stock rows at or below their reorder point once every streamed sale is applied."""
+    return inv.below_reorder_point(adjust_inventory(spark, source_dir))
+
+
+def dead_stock(spark: SparkSession, source_dir: str, as_of=None, days: int = 90) -> DataFrame:
+    """Stock rows holding units of products with no sale in the last ``days`` days."""
+    recent = sales.sales_since(_table(spark, source_dir, "sales_history"), _as_of(spark, as_of), days)
+    return inv.dead_stock(_table(spark, source_dir, "inventory"), recent)
+
+
+def payment_method_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transactions, amount and refunds per normalised payment method."""
+    return transactions.payment_method_totals(_table(spark, source_dir, "store_transactions"))
+
+
 # --- run logs ----------------------------------------------------------------------
 
 
@@ -901,3 +917,22 @@ FROM sales_history
 SALES_HISTORY_PARTITIONED_WRITE_SQL = DATE_PARTS_SQL
 
 SQL_WITH_LIMIT_SQL = CATEGORY_UNITS_SQL + "LIMIT 1000"
+
+REORDER_ALERTS_SQL = f"""
+SELECT product_id, warehouse_id, quantity, reorder_point,
+       CAST(reorder_point AS BIGINT) - quantity AS shortfall
+FROM ({ADJUST_INVENTORY_SQL}) WHERE quantity <= reorder_point
+"""
+
+DEAD_STOCK_SQL = """
+SELECT i.* FROM inventory i
+WHERE i.quantity > 0 AND NOT EXISTS (
+  SELECT 1 FROM sales_history s
+  WHERE s.product_id = i.product_id AND s.transaction_date >= DATE '2026-04-02')
+"""
+
+PAYMENT_METHOD_TOTALS_SQL = """
+SELECT lower(trim(payment_method)) AS payment_method, count(*) AS transactions,
+       sum(amount) AS amount, count(*) FILTER (WHERE amount < 0) AS refunds
+FROM store_transactions GROUP BY 1
+"""

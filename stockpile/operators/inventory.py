@@ -145,3 +145,26 @@ def warehouse_fill_rate(inventory: DataFrame, layout: DataFrame) -> DataFrame:
         _ratio(F.col("stock_units"), F.col("capacity")).alias("fill_ratio"),
     )
 
+
+
+def below_reorder_point(adjusted: DataFrame) -> DataFrame:
+    """Stock rows at or below their reorder point, with ``shortfall = reorder_point - quantity``.
+
+    Rows without a quantity or a reorder point never qualify.
+    """
+    shortfall = (F.col("reorder_point").cast("bigint") - F.col("quantity").cast("bigint")).alias(
+        "shortfall"
+    )
+    return adjusted.where(F.col("quantity") <= F.col("reorder_point")).select(
+        "product_id", "warehouse_id", "quantity", "reorder_point", shortfall
+    )
+
+
+def dead_stock(inventory: DataFrame, recent_sales: DataFrame, key: str = "product_id") -> DataFrame:
+    """Stock rows holding units (quantity > 0) of products with no sale row in ``recent_sales``.
+
+    A left anti join against the distinct sold codes; the distinct step
+    aggregates on the map side, so a hot product costs one row per task.
+    """
+    sold = recent_sales.select(key).where(F.col(key).isNotNull()).distinct()
+    return inventory.where(F.col("quantity") > 0).join(sold, on=key, how="left_anti")

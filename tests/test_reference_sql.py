@@ -69,6 +69,9 @@ CASES = {
         jobs.SALES_HISTORY_PARTITIONED_WRITE_SQL,
     ),
     "sql_with_limit": (jobs.sql_with_limit, jobs.SQL_WITH_LIMIT_SQL),
+    "reorder_alerts": (jobs.reorder_alerts, jobs.REORDER_ALERTS_SQL),
+    "dead_stock": (jobs.dead_stock, jobs.DEAD_STOCK_SQL),
+    "payment_method_totals": (jobs.payment_method_totals, jobs.PAYMENT_METHOD_TOTALS_SQL),
 }
 
 ORDERED = {"execution_metrics_summary"}
