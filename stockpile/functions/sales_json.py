@@ -55,13 +55,18 @@ def decode_sales(records: DataFrame, keep: list[str] | None = None) -> DataFrame
     ``keep`` names record columns to carry along before the sale fields
     (for example ``["topic", "partition", "offset"]``); they are renamed
     with a ``broker_`` prefix only when they clash with a sale field.
+
+    The sale fields come out of a generator (``inline`` of a one-element
+    array) rather than a projection. Catalyst does not push later filters
+    on the fields beneath a generator, so each message is parsed exactly
+    once; through a projection the parse would be copied into every pushed
+    filter and run twice.
     """
     keep = keep or []
     carried = [
         F.col(c).alias(f"broker_{c}" if c in SALE_FIELDS else c) for c in keep
     ]
-    decoded = records.select(*carried, sale_struct("value").alias("_sale"))
-    return decoded.select(*decoded.columns[:-1], "_sale.*")
+    return records.select(*carried, F.inline(F.array(sale_struct("value"))))
 
 
 def is_complete_sale(prefix: str = "") -> Column:

@@ -9,31 +9,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockpile.functions.sales_json import SALE_FIELDS, is_complete_sale, sale_struct
+from stockpile.functions.sales_json import SALE_FIELDS, decode_sales, is_complete_sale
 
-
-def _with_sale(records: DataFrame) -> DataFrame:
-    return records.withColumn("_sale", sale_struct("value"))
+BROKER_COLUMNS = ["topic", "partition", "offset", "timestamp", "value"]
 
 
 def malformed_messages(records: DataFrame) -> DataFrame:
     """Messages whose decoded sale lacks any field: (topic, partition, offset, broker_time, value text)."""
-    decoded = _with_sale(records)
-    return decoded.where(~is_complete_sale("_sale.")).select(
+    decoded = decode_sales(records, keep=BROKER_COLUMNS)
+    return decoded.where(~is_complete_sale()).select(
         "topic",
         "partition",
         "offset",
-        F.col("timestamp").alias("broker_time"),
+        F.col("broker_timestamp").alias("broker_time"),
         F.col("value").cast("string").alias("value"),
     )
 
 
 def complete_sales(records: DataFrame) -> DataFrame:
     """The decoded sales of messages that decode completely; the counterpart of the quarantine."""
-    decoded = _with_sale(records)
-    return decoded.where(is_complete_sale("_sale.")).select(
-        *[F.col(f"_sale.{c}").alias(c) for c in SALE_FIELDS]
-    )
+    return decode_sales(records).where(is_complete_sale()).select(*SALE_FIELDS)
 
 
 def late_messages(records: DataFrame, max_lag_seconds: float = 3600) -> DataFrame:
@@ -41,15 +36,15 @@ def late_messages(records: DataFrame, max_lag_seconds: float = 3600) -> DataFram
 
     Messages with no decodable sale time never qualify.
     """
-    decoded = _with_sale(records)
-    lag = (F.unix_micros(F.col("timestamp")) - F.unix_micros(F.col("_sale.timestamp"))) / F.lit(1e6)
+    decoded = decode_sales(records, keep=["partition", "offset", "timestamp"])
+    lag = (F.unix_micros("broker_timestamp") - F.unix_micros("timestamp")) / F.lit(1e6)
     return decoded.where(lag > F.lit(float(max_lag_seconds))).select(
         "partition",
         "offset",
-        F.col("_sale.transaction_id").alias("transaction_id"),
-        F.col("_sale.product_id").alias("product_id"),
-        F.col("_sale.quantity").alias("quantity"),
-        F.col("_sale.timestamp").alias("event_time"),
-        F.col("timestamp").alias("broker_time"),
+        "transaction_id",
+        "product_id",
+        "quantity",
+        F.col("timestamp").alias("event_time"),
+        F.col("broker_timestamp").alias("broker_time"),
         lag.cast("double").alias("lag_seconds"),
     )
