@@ -98,7 +98,9 @@ def first_deliveries(records: DataFrame) -> DataFrame:
 
     Earliest means smallest (broker timestamp, partition, offset); ``min``
     over a struct compares fields in that order. The state store holds one
-    row per transaction seen: the de-duplication state.
+    row per transaction seen: the de-duplication state. Messages without a
+    transaction id form one group, which combines on the map side and is
+    dropped after the aggregate.
     """
     sales = decode_sales(records, keep=["timestamp", "partition", "offset"])
     first = F.min(
@@ -110,9 +112,9 @@ def first_deliveries(records: DataFrame) -> DataFrame:
         )
     ).alias("_first")
     return (
-        sales.where(F.col("transaction_id").isNotNull())
-        .groupBy("transaction_id")
+        sales.groupBy("transaction_id")
         .agg(first)
+        .where(F.col("transaction_id").isNotNull())
         .select(
             "transaction_id",
             *[F.col(f"_first.{c}").alias(c) for c in SALE_FIELDS if c != "transaction_id"],
@@ -123,15 +125,48 @@ def first_deliveries(records: DataFrame) -> DataFrame:
     )
 
 
-def start_dedup(records: DataFrame, paths: StreamPaths, trigger: dict | None = None) -> StreamingQuery:
-    """Drop repeated deliveries, keeping the first delivery of every transaction."""
-    log = ChangeLog(paths.output, ["transaction_id"])
-    writer = (
-        first_deliveries(records)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", paths.checkpoint)
-        .foreachBatch(log.write_batch)
+def first_deliveries_within(records: DataFrame, horizon: str) -> DataFrame:
+    """De-duplication with bounded state: repeats are assumed to arrive within ``horizon`` of the first.
+
+    Each transaction id is remembered until the broker-time watermark has
+    passed its first delivery by ``horizon`` (``dropDuplicatesWithinWatermark``),
+    so state no longer grows with the whole history. The first delivery
+    processed is kept; a repeat arriving later than ``horizon`` would be
+    kept again.
+    """
+    sales = decode_sales(records, keep=["timestamp", "partition", "offset"])
+    return (
+        sales.where(F.col("transaction_id").isNotNull())
+        .withWatermark("broker_timestamp", horizon)
+        .dropDuplicatesWithinWatermark(["transaction_id"])
+        .select(
+            *SALE_FIELDS,
+            F.col("broker_timestamp").alias("broker_time"),
+            "partition",
+            "offset",
+        )
     )
+
+
+def start_dedup(
+    records: DataFrame,
+    paths: StreamPaths,
+    trigger: dict | None = None,
+    horizon: str | None = None,
+) -> StreamingQuery:
+    """Drop repeated deliveries, keeping the first delivery of every transaction.
+
+    Without ``horizon`` the result is exact (earliest delivery by broker
+    time, partition, offset) and the state keeps every transaction id; with
+    it the state is bounded (see :func:`first_deliveries_within`) and new
+    transactions are appended as they are first seen.
+    """
+    log = ChangeLog(paths.output, ["transaction_id"])
+    if horizon is None:
+        stream = first_deliveries(records).writeStream.outputMode("update")
+    else:
+        stream = first_deliveries_within(records, horizon).writeStream.outputMode("append")
+    writer = stream.option("checkpointLocation", paths.checkpoint).foreachBatch(log.write_batch)
     return _start(writer, trigger)
 
 
@@ -141,21 +176,23 @@ def read_dedup(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return rows.select(*SALE_FIELDS)
 
 
-def hourly_totals(records: DataFrame, window: str = "1 hour") -> DataFrame:
+def hourly_totals(records: DataFrame, window: str = "1 hour", lateness: str | None = None) -> DataFrame:
     """Streaming aggregate: units and messages per product per event-time window.
 
-    No watermark: a message arriving days late still updates its own
-    window. Give the job a watermark (``withWatermark`` on the decoded
-    timestamp) to bound state when late data may be dropped.
+    Without ``lateness`` no watermark is set: a message arriving days late
+    still updates its own window, and every window stays in state. With
+    ``lateness`` (for example ``"3 days"``) windows that end before the
+    event-time watermark are evicted from state; messages within
+    ``lateness`` are always counted, later ones may be dropped.
     """
-    sales = decode_sales(records).where(
-        F.col("product_id").isNotNull() & F.col("timestamp").isNotNull()
-    )
+    sales = decode_sales(records)
+    if lateness is not None:
+        sales = sales.withWatermark("timestamp", lateness)
     grouped = sales.groupBy(F.window("timestamp", window).alias("w"), "product_id").agg(
         F.sum("quantity").cast("bigint").alias("units"),
         F.count(F.lit(1)).alias("messages"),
     )
-    return grouped.select(
+    return grouped.where(F.col("w").isNotNull() & F.col("product_id").isNotNull()).select(
         F.col("w.start").alias("window_start"),
         F.col("w.end").alias("window_end"),
         "product_id",
@@ -165,12 +202,15 @@ def hourly_totals(records: DataFrame, window: str = "1 hour") -> DataFrame:
 
 
 def start_hourly_totals(
-    records: DataFrame, paths: StreamPaths, trigger: dict | None = None
+    records: DataFrame,
+    paths: StreamPaths,
+    trigger: dict | None = None,
+    lateness: str | None = None,
 ) -> StreamingQuery:
     """Keep per-hour, per-product unit totals; changed windows go to the change log."""
     log = ChangeLog(paths.output, ["window_start", "product_id"])
     writer = (
-        hourly_totals(records)
+        hourly_totals(records, lateness=lateness)
         .writeStream.outputMode("update")
         .option("checkpointLocation", paths.checkpoint)
         .foreachBatch(log.write_batch)

@@ -131,3 +131,28 @@ def test_running_totals_over_batches(spark):
     sales_stream.start_sales_totals(records, paths).awaitTermination()
     got = {r.product_id: r.total_sales for r in sales_stream.read_sales_totals(spark, paths).collect()}
     assert got == {"p": 1, "q": 3, None: None}
+
+
+def test_bounded_dedup_and_lateness_options(spark):
+    inbox = fresh_path(spark, "inbox")
+    late = BASE + dt.timedelta(hours=5)
+    drop_batch(spark, inbox, "b1", [record(1, "p", 2, txn="t1"), record(2, "q", 1, txn="t2")])
+    drop_batch(spark, inbox, "b2", [record(7, "p", 2, txn="t1", broker_at=late), record(8, "r", 4, txn="t3", broker_at=late)])
+    paths = StreamPaths(fresh_path(spark, "dedup-horizon"))
+    records = recorded_topic_stream(spark, f"{inbox}/*", max_files_per_trigger=1)
+    sales_stream.start_dedup(records, paths, horizon="1 day").awaitTermination()
+    assert sorted(r.transaction_id for r in sales_stream.read_dedup(spark, paths).collect()) == ["t1", "t2", "t3"]
+
+    inbox = fresh_path(spark, "inbox")
+    drop_batch(spark, inbox, "b1", [record(1, "p", 2, event_at=BASE + dt.timedelta(hours=10))])
+    drop_batch(
+        spark, inbox, "b2",
+        [record(2, "p", 5, event_at=BASE + dt.timedelta(hours=9, minutes=30)),
+         record(3, "p", 1, event_at=BASE + dt.timedelta(hours=11))],
+    )
+    drop_batch(spark, inbox, "b3", [record(4, "p", 1, event_at=BASE + dt.timedelta(hours=11))])
+    paths = StreamPaths(fresh_path(spark, "hourly-late"))
+    records = recorded_topic_stream(spark, f"{inbox}/*", max_files_per_trigger=1)
+    sales_stream.start_hourly_totals(records, paths, lateness="1 hour").awaitTermination()
+    got = sorted((r.window_start.hour, r.units) for r in sales_stream.read_hourly_totals(spark, paths).collect())
+    assert got == [(9, 5), (10, 2), (11, 2)]
