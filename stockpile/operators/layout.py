@@ -69,22 +69,27 @@ def balanced_by_range(df: DataFrame, parts: int, columns: Sequence[str]) -> Data
     return keyed.repartitionByRange(parts, *columns, "_tiebreak").drop("_tiebreak")
 
 
-def range_boundaries(df: DataFrame, column: str, buckets: int) -> list:
+def range_boundaries(
+    df: DataFrame, column: str, buckets: int, samples_per_bucket: int = 200, seed: int = 17
+) -> list:
     """Up to ``buckets`` ascending lower bounds that cut ``column``'s non-NULL values into equal ranges.
 
-    Spark's range partitioner samples the column and shuffles only that
-    one column; the smallest value of each range comes back to the driver,
-    which is at most ``buckets`` values whatever the table size. Works for
-    any orderable type, text included.
+    The bounds are quantiles of a seeded random sample of about
+    ``samples_per_bucket * buckets`` values: a count and a sampling scan of
+    the one column, no shuffle, and a bounded number of values on the
+    driver whatever the table size. A value holding a large share of the
+    rows simply repeats in the sample and takes one range of its own. Works
+    for any orderable type, text included.
     """
     values = df.select(F.col(f"`{column}`").alias("v")).where(F.col("v").isNotNull())
-    ranged = values.repartitionByRange(buckets, "v")
-    lows = (
-        ranged.groupBy(F.spark_partition_id().alias("p"))
-        .agg(F.min("v").alias("lo"))
-        .collect()
-    )
-    return sorted({r["lo"] for r in lows})
+    total = values.count()
+    if total == 0:
+        return []
+    fraction = min(1.0, samples_per_bucket * buckets / total)
+    sample = sorted(r["v"] for r in values.sample(False, fraction, seed).collect())
+    if not sample:
+        return []
+    return sorted({sample[(i * len(sample)) // buckets] for i in range(buckets)})
 
 
 def bucket_index(value: Column, bounds: list) -> Column:

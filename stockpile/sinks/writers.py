@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockpile.operators.layout import (
@@ -44,13 +45,20 @@ def save_bucketed(
 ) -> None:
     """Save a catalog table hash-bucketed and sorted on ``columns``; fails if the table exists.
 
-    Repartitioning on the bucket columns first gives one file per bucket.
     Later joins and aggregations on ``columns`` between tables bucketed the
     same way read the buckets as partitions and need no shuffle.
+
+    Rows are first range-partitioned on their bucket number (the same
+    ``pmod(hash(columns), num_buckets)`` Spark's bucketed writer uses),
+    with a whole-row hash as tiebreak, into ``max(num_buckets, text volume
+    / 128 MiB)`` tasks. Each task then writes one or two bucket files, and
+    a bucket holding a hot key is written by several tasks instead of one.
     """
+    bucket = F.pmod(F.hash(*[F.col(c) for c in columns]), F.lit(num_buckets)).alias("_bucket")
+    parts = max(num_buckets, part_count(df))
+    laid_out = balanced_by_range(df.withColumn("_bucket", bucket), parts, ["_bucket"]).drop("_bucket")
     (
-        df.repartition(num_buckets, *columns)
-        .write.mode("errorifexists")
+        laid_out.write.mode("errorifexists")
         .bucketBy(num_buckets, *columns)
         .sortBy(*columns)
         .saveAsTable(table)

@@ -364,3 +364,12 @@ def test_warehouse_fill_rate(spark):
     )
     got = {r.warehouse_id: (r.capacity, r.stock_units, r.fill_ratio) for r in warehouse_fill_rate(inv, layout).collect()}
     assert got == {1: (100, 50, 0.5), 2: (0, 5, None), 3: (None, None, None)}
+
+
+def test_profile_and_cache_registers_metrics_view(spark):
+    from stockpile.operators.quality import profile_and_cache
+
+    df = spark.createDataFrame([(1, None), (2, "x")], "a int, b string")
+    rows = {r.column_name: r.null_count for r in profile_and_cache(df, "tiny").collect()}
+    assert rows == {"a": 0, "b": 1}
+    assert spark.catalog.isCached("metrics_tiny")
