@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from stockpile.storage import checkpoint_root
 
 DEFAULT_BUCKETS = 64
 
@@ -78,13 +77,13 @@ def merge_customers(
         combined = newest_per_key(
             current.select(*columns).unionByName(newest.select(*columns)), key, version_col
         ).withColumn("bucket", _bucket(key, buckets))
+        # The merged rows are read from the folder about to be overwritten:
+        # checkpoint them first so the overwrite does not delete its own input.
+        combined = combined.repartition("bucket").checkpoint(eager=True)
     else:
-        combined = newest
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-    staged = combined.repartition("bucket").checkpoint(eager=True)
+        combined = newest.repartition("bucket")
     (
-        staged.write.mode("overwrite")
+        combined.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")
         .parquet(master_path)

@@ -80,13 +80,27 @@ def jdbc_table(
     return Source("jdbc", options)
 
 
-def scan_inventory(spark: SparkSession, source: Source, threshold: float = 0.1) -> DataFrame:
+# Formats whose data does not change under a running job; other sources are snapshotted.
+STABLE_FORMATS = ("parquet", "orc", "avro", "json", "csv", "text")
+
+
+def scan_inventory(
+    spark: SparkSession, source: Source, threshold: float = 0.1, snapshot: bool | None = None
+) -> DataFrame:
     """The whole stock table, refused when a column is over ``threshold`` NULL or a required one is missing.
 
     The NULL-share gate is one aggregate over the table; the required
-    columns are product_id, quantity and timestamp.
+    columns are product_id, quantity and timestamp. A live source (a
+    database read over JDBC, by default) is first snapshotted with a
+    reliable checkpoint, so the gate and every later use see the same rows
+    and the database is read once.
     """
-    return gate_inventory(source.load(spark), threshold)
+    df = source.load(spark)
+    if snapshot is None:
+        snapshot = source.format.lower() not in STABLE_FORMATS
+    if snapshot:
+        df = df.checkpoint(eager=True)
+    return gate_inventory(df, threshold)
 
 
 def recent_transactions(spark: SparkSession, source: Source, as_of, days: int = 30) -> DataFrame:

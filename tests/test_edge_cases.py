@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 from decimal import Decimal
 
 import pytest
@@ -373,3 +375,15 @@ def test_profile_and_cache_registers_metrics_view(spark):
     rows = {r.column_name: r.null_count for r in profile_and_cache(df, "tiny").collect()}
     assert rows == {"a": 0, "b": 1}
     assert spark.catalog.isCached("metrics_tiny")
+
+
+def test_live_sources_are_snapshotted_before_the_gate(spark, tiny):
+    from stockpile.sources.readers import Source, scan_inventory
+
+    source = Source("parquet", {}, f"{tiny}/inventory.parquet")
+    snap = scan_inventory(spark, source, snapshot=True)
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        snap.explain()
+    assert "ExistingRDD" in out.getvalue() and "parquet" not in out.getvalue().lower()
+    assert snap.count() == spark.read.parquet(source.path).count()
