@@ -88,6 +88,8 @@ def test_cache_tables_registers_cached_views(spark, tiny):
     assert set(counts) == {"products", "customers", "inventory_snapshot"}
     assert all(spark.catalog.isCached(v) for v in counts)
     assert counts["inventory_snapshot"] == spark.read.parquet(f"{tiny}/inventory.parquet").count()
+    for view in counts:
+        spark.catalog.uncacheTable(view)
 
 
 def test_customer_upsert_rerun_and_newer_version(spark, tiny):

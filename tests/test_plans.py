@@ -33,6 +33,7 @@ plan = formatted
 
 
 def test_date_filters_reach_the_scan(spark, tiny):
+    spark.catalog.clearCache()
     sales = spark.read.parquet(f"{tiny}/sales_history.parquet")
     text = formatted(sales_since(sales, "2026-07-01", 30))
     assert "GreaterThanOrEqual(transaction_date,2026-06-01)" in text
