@@ -26,6 +26,9 @@ from pyspark.errors import AnalysisException
 
 DEFAULT_BUCKETS = 64
 
+# Hidden folder beside the buckets recording the master's bucket count.
+LAYOUT_FOLDER = "_layout"
+
 
 def newest_per_key(df: DataFrame, key: str, version_col: str) -> DataFrame:
     """One row per ``key``: the row with the greatest ``version_col`` (NULL loses to any value).
@@ -60,18 +63,37 @@ def read_master(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("bucket")
 
 
+def _bucket_count(spark: SparkSession, master_path: str, requested: int | None) -> int:
+    """The master's recorded bucket count; a new master records ``requested`` (or the default)."""
+    try:
+        recorded = spark.read.json(f"{master_path}/{LAYOUT_FOLDER}").first()["buckets"]
+    except AnalysisException:
+        recorded = None
+    if recorded is not None:
+        if requested is not None and requested != recorded:
+            raise ValueError(f"master at {master_path} has {recorded} buckets, not {requested}")
+        return int(recorded)
+    return requested or DEFAULT_BUCKETS
+
+
 def merge_customers(
     spark: SparkSession,
     changes: DataFrame,
     master_path: str,
     key: str = "customer_id",
     version_col: str = "updated_at",
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
-    """Merge ``changes`` into the master at ``master_path`` (created if absent); returns the master."""
+    """Merge ``changes`` into the master at ``master_path`` (created if absent); returns the master.
+
+    The bucket count is fixed when the master is created and recorded
+    beside it, so later merges always look in the right buckets.
+    """
+    buckets = _bucket_count(spark, master_path, buckets)
     newest = newest_per_key(changes, key, version_col).withColumn("bucket", _bucket(key, buckets))
     columns = changes.columns
-    if _exists(spark, master_path):
+    exists = _exists(spark, master_path)
+    if exists:
         touched = newest.select("bucket").distinct()
         current = spark.read.parquet(master_path).join(touched, "bucket", "left_semi")
         combined = newest_per_key(
@@ -88,4 +110,7 @@ def merge_customers(
         .partitionBy("bucket")
         .parquet(master_path)
     )
+    if not exists:
+        layout = spark.createDataFrame([(buckets,)], "buckets int")
+        layout.write.mode("overwrite").json(f"{master_path}/{LAYOUT_FOLDER}")
     return read_master(spark, master_path)

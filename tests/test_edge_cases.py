@@ -387,3 +387,25 @@ def test_live_sources_are_snapshotted_before_the_gate(spark, tiny):
         snap.explain()
     assert "ExistingRDD" in out.getvalue() and "parquet" not in out.getvalue().lower()
     assert snap.count() == spark.read.parquet(source.path).count()
+
+
+def test_jdbc_source_options():
+    from stockpile.sources.readers import jdbc_table
+
+    plain = jdbc_table("jdbc:db://host/x", "inventory", user="u")
+    assert plain.format == "jdbc" and plain.options["dbtable"] == "inventory" and "partitionColumn" not in plain.options
+    split = jdbc_table("jdbc:db://host/x", "inventory", partition_column="id", lower_bound=1, upper_bound=9, num_partitions=4)
+    assert (split.options["partitionColumn"], split.options["numPartitions"]) == ("id", "4")
+    with pytest.raises(ValueError):
+        jdbc_table("jdbc:db://host/x", "inventory", partition_column="id")
+
+
+def test_master_records_its_bucket_count(spark, tiny):
+    from stockpile.sinks.merge import merge_customers
+
+    changes = spark.read.parquet(f"{tiny}/customer_data.parquet")
+    master = f"{fresh_path(spark, 'master')}/customers"
+    merge_customers(spark, changes, master, buckets=4)
+    assert merge_customers(spark, changes, master).count() == changes.select("customer_id").distinct().count()
+    with pytest.raises(ValueError, match="4 buckets"):
+        merge_customers(spark, changes, master, buckets=8)
