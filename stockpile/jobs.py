@@ -587,7 +587,7 @@ def sql_with_limit(spark: SparkSession, source_dir: str, limit: int = 1000) -> D
     return run_sql(spark, CATEGORY_UNITS_SQL, limit)
 
 
-# --- reference SQL ------------------------------------------------------------------
+# --- expected-result SQL ------------------------------------------------------------------
 # DuckDB statements stating what the jobs above return, over the source tables
 # registered as views under their own names. Tests compare each job with its
 # statement; jobs whose result is random or approximate have none.

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly the rows its statement states (sf0.01 tables)."""
+"""Every job with expected-result SQL returns exactly the rows its statement states (sf0.01 tables)."""
 
 from __future__ import annotations
 
@@ -78,7 +78,7 @@ ORDERED = {"execution_metrics_summary"}
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, sf001, name):
+def test_job_matches_expected_sql(spark, sf001, name):
     job, sql = CASES[name]
     df = job(spark, sf001)
     assert_same_rows(df, duck(sf001), sql)
