@@ -409,3 +409,13 @@ def test_master_records_its_bucket_count(spark, tiny):
     assert merge_customers(spark, changes, master).count() == changes.select("customer_id").distinct().count()
     with pytest.raises(ValueError, match="4 buckets"):
         merge_customers(spark, changes, master, buckets=8)
+
+
+def test_cluster_conf_sizes_partitions():
+    from stockpile.tuning import cluster_conf
+
+    big = cluster_conf(100 * 1024**4, total_cores=8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 80_000
+    small = cluster_conf(10 * 1024**2, total_cores=8)
+    assert int(small["spark.sql.shuffle.partitions"]) == 8
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
