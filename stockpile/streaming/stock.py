@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -71,7 +72,15 @@ def start_realtime_stock(
     target = output_path or paths.output
 
     if mode == "cumulative":
-        start = starting_stock(spark, paths, load_inventory)
+        # Hash-partition the starting stock on the product code once and keep it
+        # cached (memory, spilling to disk): every batch's join then shuffles
+        # only the running totals. Lost cache blocks are rebuilt from the saved copy.
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        start = (
+            starting_stock(spark, paths, load_inventory)
+            .repartition(partitions, "product_id")
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
 
         def publish(totals: DataFrame, batch_id: int) -> None:
             adjust_inventory(start, totals).write.mode("overwrite").parquet(target)
