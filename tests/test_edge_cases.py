@@ -419,3 +419,17 @@ def test_cluster_conf_sizes_partitions():
     small = cluster_conf(10 * 1024**2, total_cores=8)
     assert int(small["spark.sql.shuffle.partitions"]) == 8
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_parquet_sink_save_modes(spark):
+    from stockpile.sinks.writers import write_parquet
+
+    path = fresh_path(spark, "sink")
+    first = spark.createDataFrame([("a", ["x"], (1.0, 2.0, 3.0))], "id string, tags array<string>, d struct<w:double,l:double,h:double>")
+    second = spark.createDataFrame([("b", None, None)], first.schema)
+    write_parquet(first, path)
+    write_parquet(second, path, "overwrite")
+    assert [r.id for r in spark.read.parquet(path).collect()] == ["b"]
+    write_parquet(first, path, "append")
+    back = sorted(spark.read.parquet(path).collect(), key=lambda r: r.id)
+    assert back[0] == ("a", ["x"], (1.0, 2.0, 3.0)) and back[1].id == "b"
