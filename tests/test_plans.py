@@ -112,3 +112,30 @@ def test_zorder_narrows_file_ranges_on_each_column(spark, sf001):
         wide = _mean_overlap(_file_ranges(shuffled, column), probes)
         assert narrow <= files / 2 and narrow < wide / 2, (column, narrow, wide)
     assert spark.read.parquet(clustered).count() == sales.count()
+
+
+LAZY_JOBS = [
+    "inventory_with_products", "inventory_turnover", "sales_by_product", "daily_sales_by_product",
+    "approx_distinct_products_sold", "approx_turnover_percentiles", "stock_by_product",
+    "orphan_inventory", "catalog_duplicate_ids", "distinct_product_ids", "normalized_capacity",
+    "warehouse_fill_rate", "broadcast_inner_join", "price_lookup", "products_with_pricing",
+    "unpriced_products", "null_profile", "source_null_report", "union_evolved_schemas",
+    "decode_sales_json", "adjust_inventory", "oversold_products", "late_sales_events",
+    "execution_metrics_summary", "execution_metrics_daily", "recent_errors", "error_counts_by_type",
+    "reorder_alerts", "dead_stock", "payment_method_totals",
+]
+
+
+@pytest.mark.parametrize("name", LAZY_JOBS)
+def test_no_pairwise_joins_windows_or_row_udfs(spark, tiny, name):
+    text = formatted(getattr(jobs, name)(spark, tiny))
+    for forbidden in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "Window ("):
+        assert forbidden not in text, (name, forbidden)
+
+
+def test_sales_are_combined_before_the_shuffle(spark, tiny):
+    text = formatted(jobs.inventory_turnover(spark, tiny))
+    partial = text.index("Functions [1]: [partial_sum(quantity")
+    exchange = text.index("Exchange", partial)
+    final = text.index("Functions [1]: [sum(quantity", exchange)
+    assert partial < exchange < final
