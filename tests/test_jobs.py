@@ -131,3 +131,9 @@ def test_conform_is_idempotent_and_union_keeps_rows(spark, rows):
     assert merged.count() == 2 * len(rows)
     once = conform_schema(left, merged.schema)
     assert sorted(conform_schema(once, merged.schema).collect(), key=str) == sorted(once.collect(), key=str)
+
+
+def test_micro_batch_sink_single_batch_equals_batch_adjustment(spark, tiny):
+    streamed = sorted(map(tuple, jobs.micro_batch_sink(spark, tiny).collect()), key=str)
+    batch = sorted(map(tuple, jobs.adjust_inventory(spark, tiny).collect()), key=str)
+    assert streamed == batch
