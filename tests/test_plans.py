@@ -139,3 +139,19 @@ def test_sales_are_combined_before_the_shuffle(spark, tiny):
     exchange = text.index("Exchange", partial)
     final = text.index("Functions [1]: [sum(quantity", exchange)
     assert partial < exchange < final
+
+
+def test_broadcast_only_behind_a_size_check(spark, tiny):
+    from stockpile.operators.joins import broadcast_inner_join, fits_broadcast
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        inventory = spark.read.parquet(f"{tiny}/inventory.parquet")
+        layout = spark.read.parquet(f"{tiny}/warehouse_layout.parquet")
+        assert fits_broadcast(layout) and not fits_broadcast(layout, max_rows=10)
+        assert not fits_broadcast(layout, max_bytes=100)
+        assert "BroadcastHashJoin" in formatted(broadcast_inner_join(inventory, layout, ["warehouse_id"]))
+        too_big = broadcast_inner_join(inventory, layout, ["warehouse_id"], max_small_rows=10)
+        assert "BroadcastHashJoin" not in formatted(too_big)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
