@@ -21,6 +21,9 @@ from stockpile.streaming.changelog import ChangeLog
 
 DRAIN = {"availableNow": True}
 
+# Batches between snapshots of a change log.
+COMPACT_EVERY = 50
+
 
 @dataclass(frozen=True)
 class StreamPaths:
@@ -75,10 +78,13 @@ def sales_totals(records: DataFrame) -> DataFrame:
 
 
 def start_sales_totals(
-    records: DataFrame, paths: StreamPaths, trigger: dict | None = None
+    records: DataFrame,
+    paths: StreamPaths,
+    trigger: dict | None = None,
+    compact_every: int | None = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Keep running units sold per product; changed totals go to the change log."""
-    log = ChangeLog(paths.output, ["product_id"])
+    log = ChangeLog(paths.output, ["product_id"], compact_every)
     writer = (
         sales_totals(records)
         .writeStream.outputMode("update")
@@ -153,6 +159,7 @@ def start_dedup(
     paths: StreamPaths,
     trigger: dict | None = None,
     horizon: str | None = None,
+    compact_every: int | None = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Drop repeated deliveries, keeping the first delivery of every transaction.
 
@@ -161,7 +168,7 @@ def start_dedup(
     it the state is bounded (see :func:`first_deliveries_within`) and new
     transactions are appended as they are first seen.
     """
-    log = ChangeLog(paths.output, ["transaction_id"])
+    log = ChangeLog(paths.output, ["transaction_id"], compact_every)
     if horizon is None:
         stream = first_deliveries(records).writeStream.outputMode("update")
     else:
@@ -206,9 +213,10 @@ def start_hourly_totals(
     paths: StreamPaths,
     trigger: dict | None = None,
     lateness: str | None = None,
+    compact_every: int | None = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Keep per-hour, per-product unit totals; changed windows go to the change log."""
-    log = ChangeLog(paths.output, ["window_start", "product_id"])
+    log = ChangeLog(paths.output, ["window_start", "product_id"], compact_every)
     writer = (
         hourly_totals(records, lateness=lateness)
         .writeStream.outputMode("update")

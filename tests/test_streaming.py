@@ -156,3 +156,16 @@ def test_bounded_dedup_and_lateness_options(spark):
     sales_stream.start_hourly_totals(records, paths, lateness="1 hour").awaitTermination()
     got = sorted((r.window_start.hour, r.units) for r in sales_stream.read_hourly_totals(spark, paths).collect())
     assert got == [(9, 5), (10, 2), (11, 2)]
+
+
+def test_change_log_snapshots_keep_results(spark):
+    inbox = fresh_path(spark, "inbox")
+    for i in range(5):
+        drop_batch(spark, inbox, f"b{i}", [record(i, "p", i + 1), record(10 + i, f"q{i % 2}", 1)])
+    paths = StreamPaths(fresh_path(spark, "compacted"))
+    records = recorded_topic_stream(spark, f"{inbox}/*", max_files_per_trigger=1)
+    sales_stream.start_sales_totals(records, paths, compact_every=2).awaitTermination()
+    got = {r.product_id: r.total_sales for r in sales_stream.read_sales_totals(spark, paths).collect()}
+    assert got == {"p": 15, "q0": 3, "q1": 2}
+    snapshots = spark.read.parquet(f"{paths.output}/_base").select("snapshot").distinct().collect()
+    assert sorted(r.snapshot for r in snapshots) == [2, 4]
