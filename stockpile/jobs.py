@@ -505,6 +505,7 @@ def main_entry_run(spark: SparkSession, source_dir: str, as_of=None) -> DataFram
         fresh_path(spark, "main_run"),
         _as_of(spark, as_of),
         error_table=f"{db}.pipeline_error_log",
+        metrics_table=f"{db}.pipeline_execution_metrics",
     )
 
 

@@ -19,7 +19,9 @@ three the same way.
 from __future__ import annotations
 
 import datetime as dt
+import time
 from collections.abc import Callable
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockpile.functions.privacy import mask_pii
 from stockpile.operators.inventory import inventory_turnover, inventory_with_products
 from stockpile.operators.pricing import PriceClient, products_with_pricing
-from stockpile.operators.runlog import ERROR_LOG_SCHEMA
+from stockpile.operators.runlog import ERROR_LOG_SCHEMA, EXECUTION_LOG_SCHEMA
 from stockpile.operators.sales import active_only, sales_since
 from stockpile.sinks.writers import append_log, write_daily_snapshot, write_parquet
 from stockpile.sources.readers import Source, scan_inventory
@@ -78,25 +80,60 @@ def customer_master(customers: DataFrame, masked: bool = False) -> DataFrame:
     return mask_pii(active, PERSONAL_COLUMNS) if masked else active
 
 
+class StepTimer:
+    """Times named steps and appends one ``execution_time`` record per step to a run-log table."""
+
+    def __init__(self, spark: SparkSession, table: str | None):
+        self.spark = spark
+        self.table = table
+
+    @contextmanager
+    def step(self, function: str):
+        started = time.perf_counter()
+        yield
+        if self.table:
+            record = (
+                "execution_time",
+                function,
+                time.perf_counter() - started,
+                dt.datetime.now().isoformat(),
+            )
+            row = self.spark.createDataFrame([record], EXECUTION_LOG_SCHEMA)
+            append_log(row, self.table, EXECUTION_LOG_SCHEMA)
+
+
 def run_daily(
     spark: SparkSession,
     sources: DailySources,
     target_root: str,
     as_of,
     mask_customers: bool = False,
+    metrics_table: str | None = None,
 ) -> DailyOutputs:
-    """Run the daily batch and return where its three outputs were written."""
-    inventory = scan_inventory(spark, sources.inventory, threshold=0.1)
+    """Run the daily batch and return where its three outputs were written.
+
+    With ``metrics_table`` each step's duration is appended to that run-log
+    table, which ``execution_summary`` and ``execution_daily`` read.
+    """
+    timer = StepTimer(spark, metrics_table)
+    with timer.step("gate_inventory"):
+        inventory = scan_inventory(spark, sources.inventory, threshold=0.1)
     catalog = sources.catalog.load(spark)
     sales = sources.sales.load(spark)
     prices = sources.prices.load(spark) if isinstance(sources.prices, Source) else sources.prices
 
     root = target_root.rstrip("/")
-    snapshot = write_daily_snapshot(turnover_snapshot(inventory, catalog, sales, as_of), root, as_of)
-    products = write_parquet(product_master(catalog, prices), f"{root}/product_master")
-    customers = write_parquet(
-        customer_master(sources.customers.load(spark), mask_customers), f"{root}/customer_master"
-    )
+    with timer.step("write_turnover_snapshot"):
+        snapshot = write_daily_snapshot(
+            turnover_snapshot(inventory, catalog, sales, as_of), root, as_of
+        )
+    with timer.step("publish_product_master"):
+        products = write_parquet(product_master(catalog, prices), f"{root}/product_master")
+    with timer.step("publish_customer_master"):
+        customers = write_parquet(
+            customer_master(sources.customers.load(spark), mask_customers),
+            f"{root}/customer_master",
+        )
     return DailyOutputs(snapshot, products, customers)
 
 
@@ -124,6 +161,7 @@ def run_main(
     target_root: str,
     as_of,
     error_table: str = "pipeline_error_log",
+    metrics_table: str | None = None,
     trigger: dict | None = None,
     load_inventory: Callable[[], DataFrame] | None = None,
     stream_root: str | None = None,
@@ -135,7 +173,7 @@ def run_main(
     """
     root = target_root.rstrip("/")
     try:
-        run_daily(spark, sources, root, as_of)
+        run_daily(spark, sources, root, as_of, metrics_table=metrics_table)
         paths = StreamPaths(stream_root or f"{root}/real_time_state")
         output = f"{root}/real_time/inventory"
         loader = load_inventory or (lambda: scan_inventory(spark, sources.inventory, 0.1))

@@ -433,3 +433,28 @@ def test_parquet_sink_save_modes(spark):
     write_parquet(first, path, "append")
     back = sorted(spark.read.parquet(path).collect(), key=lambda r: r.id)
     assert back[0] == ("a", ["x"], (1.0, 2.0, 3.0)) and back[1].id == "b"
+
+
+def test_daily_run_logs_step_timings_and_failures(spark, tiny):
+    from stockpile import jobs
+    from stockpile.plans import daily
+    from stockpile.sources.readers import Source
+
+    db = f"runlog_{fresh_path(spark, 'x').rsplit('-', 1)[1]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{fresh_path(spark, 'runlog')}'")
+    sources = jobs._sources(tiny)
+    daily.run_daily(spark, sources, fresh_path(spark, "daily"), "2026-07-01", metrics_table=f"{db}.metrics")
+    steps = {r.function for r in spark.table(f"{db}.metrics").collect()}
+    assert steps == {"gate_inventory", "write_turnover_snapshot", "publish_product_master", "publish_customer_master"}
+
+    failing = daily.DailySources(
+        inventory=Source("parquet", {}, f"{tiny}/customer_data.parquet"),
+        catalog=sources.catalog, sales=sources.sales, customers=sources.customers, prices=sources.prices,
+    )
+    inbox = fresh_path(spark, "inbox")
+    spark.createDataFrame([], "value binary").write.parquet(inbox)
+    records = spark.readStream.schema("value binary").parquet(inbox)
+    with pytest.raises(DataQualityError):
+        daily.run_main(spark, failing, records, fresh_path(spark, "main"), "2026-07-01", error_table=f"{db}.errors")
+    logged = spark.table(f"{db}.errors").collect()
+    assert [(r.error_type, r.context) for r in logged] == [("DataQualityError", "main run")]
