@@ -388,6 +388,16 @@ def payment_method_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return transactions.payment_method_totals(_table(spark, source_dir, "store_transactions"))
 
 
+def monthly_channel_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units, revenue and sale rows per month and sales channel."""
+    return sales.monthly_channel_sales(_table(spark, source_dir, "sales_history"))
+
+
+def customer_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transactions, net amount, refunds and first/last purchase per identified customer."""
+    return transactions.customer_spend(_table(spark, source_dir, "store_transactions"))
+
+
 # --- run logs ----------------------------------------------------------------------
 
 
@@ -937,3 +947,18 @@ SELECT lower(trim(payment_method)) AS payment_method, count(*) AS transactions,
        sum(amount) AS amount, count(*) FILTER (WHERE amount < 0) AS refunds
 FROM store_transactions GROUP BY 1
 """
+
+MONTHLY_CHANNEL_SALES_SQL = """
+SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month, channel,
+       CAST(sum(quantity) AS BIGINT) AS units,
+       CAST(sum(CAST(quantity AS DECIMAL(20, 2)) * unit_price) AS DECIMAL(38, 2)) AS revenue,
+       count(*) AS sale_rows
+FROM sales_history WHERE transaction_date IS NOT NULL GROUP BY 1, 2
+"""
+
+CUSTOMER_SPEND_SQL = """
+SELECT customer_id, count(*) AS transactions, sum(amount) AS net_amount,
+       count(*) FILTER (WHERE amount < 0) AS refunds, min("date") AS first_purchase,
+       max("date") AS last_purchase
+FROM store_transactions WHERE customer_id IS NOT NULL GROUP BY customer_id
+"""

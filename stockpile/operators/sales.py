@@ -110,3 +110,22 @@ def approx_percentiles(
 def active_only(customers: DataFrame, flag: str = "is_active") -> DataFrame:
     """Rows whose ``flag`` is TRUE; FALSE and NULL are dropped."""
     return customers.where(F.col(flag))
+
+
+def monthly_channel_sales(sales: DataFrame) -> DataFrame:
+    """Units, revenue (quantity x unit price) and sale rows per calendar month and sales channel.
+
+    Rows without a date are left out; returns (negative quantities) reduce
+    units and revenue.
+    """
+    month = F.trunc("transaction_date", "month").alias("month")
+    revenue = F.col("quantity").cast("decimal(20,2)") * F.col("unit_price")
+    return (
+        sales.where(F.col("transaction_date").isNotNull())
+        .groupBy(month, "channel")
+        .agg(
+            F.sum("quantity").cast("bigint").alias("units"),
+            F.sum(revenue).cast("decimal(38,2)").alias("revenue"),
+            F.count(F.lit(1)).alias("sale_rows"),
+        )
+    )

@@ -20,3 +20,21 @@ def payment_method_totals(transactions: DataFrame) -> DataFrame:
         F.sum("amount").alias("amount"),
         F.count_if(F.col("amount") < 0).alias("refunds"),
     )
+
+
+def customer_spend(transactions: DataFrame) -> DataFrame:
+    """Per identified customer: transactions, net amount, refunds and first and last purchase time.
+
+    Guest transactions (no customer_id) are left out.
+    """
+    return (
+        transactions.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(
+            F.count(F.lit(1)).alias("transactions"),
+            F.sum("amount").alias("net_amount"),
+            F.count_if(F.col("amount") < 0).alias("refunds"),
+            F.min("date").alias("first_purchase"),
+            F.max("date").alias("last_purchase"),
+        )
+    )

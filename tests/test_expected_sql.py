@@ -72,6 +72,8 @@ CASES = {
     "reorder_alerts": (jobs.reorder_alerts, jobs.REORDER_ALERTS_SQL),
     "dead_stock": (jobs.dead_stock, jobs.DEAD_STOCK_SQL),
     "payment_method_totals": (jobs.payment_method_totals, jobs.PAYMENT_METHOD_TOTALS_SQL),
+    "monthly_channel_sales": (jobs.monthly_channel_sales, jobs.MONTHLY_CHANNEL_SALES_SQL),
+    "customer_spend": (jobs.customer_spend, jobs.CUSTOMER_SPEND_SQL),
 }
 
 ORDERED = {"execution_metrics_summary"}

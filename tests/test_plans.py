@@ -122,7 +122,7 @@ LAZY_JOBS = [
     "unpriced_products", "null_profile", "source_null_report", "union_evolved_schemas",
     "decode_sales_json", "adjust_inventory", "oversold_products", "late_sales_events",
     "execution_metrics_summary", "execution_metrics_daily", "recent_errors", "error_counts_by_type",
-    "reorder_alerts", "dead_stock", "payment_method_totals",
+    "reorder_alerts", "dead_stock", "payment_method_totals", "monthly_channel_sales", "customer_spend",
 ]
 
 
