@@ -43,14 +43,18 @@ def _saved(spark: SparkSession, path: str) -> DataFrame | None:
 
 def starting_stock(
     spark: SparkSession, paths: StreamPaths, load_inventory: Callable[[], DataFrame]
-) -> DataFrame:
-    """The stock the job started from: saved beside the checkpoint on first start, reused after."""
+) -> tuple[DataFrame, bool]:
+    """The stock the job started from, and whether it was saved just now.
+
+    It is saved beside the checkpoint on the first start and reused on
+    every restart.
+    """
     saved_path = f"{paths.root.rstrip('/')}/starting_stock"
     saved = _saved(spark, saved_path)
-    if saved is None:
-        load_inventory().write.mode("overwrite").parquet(saved_path)
-        saved = spark.read.parquet(saved_path)
-    return saved
+    if saved is not None:
+        return saved, False
+    load_inventory().write.mode("overwrite").parquet(saved_path)
+    return spark.read.parquet(saved_path), True
 
 
 def start_realtime_stock(
@@ -76,11 +80,13 @@ def start_realtime_stock(
         # cached (memory, spilling to disk): every batch's join then shuffles
         # only the running totals. Lost cache blocks are rebuilt from the saved copy.
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        start = (
-            starting_stock(spark, paths, load_inventory)
-            .repartition(partitions, "product_id")
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
+        saved, first_start = starting_stock(spark, paths, load_inventory)
+        start = saved.repartition(partitions, "product_id").persist(StorageLevel.MEMORY_AND_DISK)
+        if first_start:
+            # Publish the starting stock at once, so readers find a current stock
+            # before the first sale arrives.
+            no_sales = spark.createDataFrame([], "product_id string, total_sales bigint")
+            adjust_inventory(start, no_sales).write.mode("overwrite").parquet(target)
 
         def publish(totals: DataFrame, batch_id: int) -> None:
             adjust_inventory(start, totals).write.mode("overwrite").parquet(target)
