@@ -52,8 +52,12 @@ def _target(df: DataFrame, column_name: str, ignore_missing: bool) -> str | None
     return actual
 
 
+def _col(name: str) -> Column:
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def _replace(df: DataFrame, actual: str, expr: Column) -> DataFrame:
-    return df.select(*[expr.alias(c) if c == actual else F.col(c) for c in df.columns])
+    return df.select(*[expr.alias(c) if c == actual else _col(c) for c in df.columns])
 
 
 def encrypt_column(
@@ -73,7 +77,7 @@ def encrypt_column(
     if actual is None:
         return df
     _redact_key(df.sparkSession, raw)
-    value = F.col(actual)
+    value = _col(actual)
     if not isinstance(df.schema[actual].dataType, T.BinaryType):
         value = value.cast("string").cast("binary")
     return _replace(df, actual, F.aes_encrypt(value, F.lit(raw), F.lit("GCM")))
@@ -96,7 +100,7 @@ def decrypt_column(
     if actual is None:
         return df
     _redact_key(df.sparkSession, raw)
-    plain = F.aes_decrypt(F.col(actual), F.lit(raw), F.lit("GCM"))
+    plain = F.aes_decrypt(_col(actual), F.lit(raw), F.lit("GCM"))
     if as_type is not None:
         plain = plain.cast("string").cast(as_type) if as_type != "binary" else plain
     return _replace(df, actual, plain)
@@ -126,5 +130,5 @@ def mask_pii(
     for name in columns:
         actual = _target(df, name, ignore_missing)
         if actual is not None:
-            targets[actual] = mask_value(F.col(actual))
-    return df.select(*[targets[c].alias(c) if c in targets else F.col(c) for c in df.columns])
+            targets[actual] = mask_value(_col(actual))
+    return df.select(*[targets[c].alias(c) if c in targets else _col(c) for c in df.columns])
