@@ -137,3 +137,12 @@ def test_micro_batch_sink_single_batch_equals_batch_adjustment(spark, tiny):
     streamed = sorted(map(tuple, jobs.micro_batch_sink(spark, tiny).collect()), key=str)
     batch = sorted(map(tuple, jobs.adjust_inventory(spark, tiny).collect()), key=str)
     assert streamed == batch
+
+
+def test_quarantine_and_clean_sales_split_the_messages(spark, sf001):
+    from stockpile.operators.events import complete_sales, malformed_messages
+
+    events = spark.read.parquet(f"{sf001}/sales_events.parquet")
+    good, bad = complete_sales(events), malformed_messages(events)
+    assert good.count() + bad.count() == events.count()
+    assert good.where(" OR ".join(f"{c} IS NULL" for c in good.columns)).count() == 0
