@@ -11,6 +11,9 @@ Daily batch, for business date ``as_of``:
 3. price every catalog row and publish ``product_master``;
 4. publish the active customers as ``customer_master`` (optionally masked).
 
+Each output's NULL profile is counted while it is written (``observe``), so
+monitoring costs no extra pass over the data.
+
 Each output is its own Spark job; they are independent, so a failure of
 a later write leaves the earlier ones complete and a rerun rewrites all
 three the same way.
@@ -19,10 +22,11 @@ three the same way.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import time
 from collections.abc import Callable
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,12 +34,15 @@ from stockpile.functions.privacy import mask_pii
 from stockpile.operators.inventory import inventory_turnover, inventory_with_products
 from stockpile.operators.pricing import PriceClient, products_with_pricing
 from stockpile.operators.runlog import ERROR_LOG_SCHEMA, EXECUTION_LOG_SCHEMA
+from stockpile.operators.quality import observed_null_counts, observed_profile
 from stockpile.operators.sales import active_only, sales_since
-from stockpile.sinks.writers import append_log, write_daily_snapshot, write_parquet
+from stockpile.sinks.writers import append_log, snapshot_path, write_parquet
 from stockpile.sources.readers import Source, scan_inventory
 from stockpile.streaming.sales_stream import StreamPaths
 from stockpile.streaming.stock import read_stock, start_realtime_stock
 
+log = logging.getLogger(__name__)
+
 # Personal columns hidden from consumers of the masked customer master.
 PERSONAL_COLUMNS = ("name", "email", "phone", "address")
 
@@ -56,9 +63,23 @@ class DailySources:
 
 @dataclass(frozen=True)
 class DailyOutputs:
+    """Where the three outputs were written, and the NULL profile of each, taken while writing."""
+
     snapshot: str
     product_master: str
     customer_master: str
+    profiles: dict = field(default_factory=dict)
+
+
+def _write_profiled(df: DataFrame, path: str, name: str, profiles: dict) -> str:
+    """Write ``df`` to ``path`` and record its NULL profile, counted during the write itself."""
+    watched, observation = observed_null_counts(df, f"profile_{name}")
+    write_parquet(watched, path)
+    profiles[name] = observed_profile(df.columns, observation)
+    for column, rows, nulls, _ in profiles[name]:
+        if nulls:
+            log.info("%s: column %s has %d NULLs in %d rows", name, column, nulls, rows)
+    return path
 
 
 def turnover_snapshot(
@@ -116,6 +137,7 @@ def run_daily(
     table, which ``execution_summary`` and ``execution_daily`` read.
     """
     timer = StepTimer(spark, metrics_table)
+    profiles: dict = {}
     with timer.step("gate_inventory"):
         inventory = scan_inventory(spark, sources.inventory, threshold=0.1)
     catalog = sources.catalog.load(spark)
@@ -124,17 +146,24 @@ def run_daily(
 
     root = target_root.rstrip("/")
     with timer.step("write_turnover_snapshot"):
-        snapshot = write_daily_snapshot(
-            turnover_snapshot(inventory, catalog, sales, as_of), root, as_of
+        snapshot = _write_profiled(
+            turnover_snapshot(inventory, catalog, sales, as_of),
+            snapshot_path(root, as_of),
+            "turnover_snapshot",
+            profiles,
         )
     with timer.step("publish_product_master"):
-        products = write_parquet(product_master(catalog, prices), f"{root}/product_master")
+        products = _write_profiled(
+            product_master(catalog, prices), f"{root}/product_master", "product_master", profiles
+        )
     with timer.step("publish_customer_master"):
-        customers = write_parquet(
+        customers = _write_profiled(
             customer_master(sources.customers.load(spark), mask_customers),
             f"{root}/customer_master",
+            "customer_master",
+            profiles,
         )
-    return DailyOutputs(snapshot, products, customers)
+    return DailyOutputs(snapshot, products, customers, profiles)
 
 
 def error_record(error: BaseException, context: str | None) -> dict:

@@ -443,7 +443,10 @@ def test_daily_run_logs_step_timings_and_failures(spark, tiny):
     db = f"runlog_{fresh_path(spark, 'x').rsplit('-', 1)[1]}"
     spark.sql(f"CREATE DATABASE {db} LOCATION '{fresh_path(spark, 'runlog')}'")
     sources = jobs._sources(tiny)
-    daily.run_daily(spark, sources, fresh_path(spark, "daily"), "2026-07-01", metrics_table=f"{db}.metrics")
+    outputs = daily.run_daily(spark, sources, fresh_path(spark, "daily"), "2026-07-01", metrics_table=f"{db}.metrics")
+    customers = {c: (rows, nulls) for c, rows, nulls, _ in outputs.profiles["customer_master"]}
+    assert customers["customer_id"][1] == 0
+    assert customers["nickname"][0] == spark.read.parquet(outputs.customer_master).count()
     steps = {r.function for r in spark.table(f"{db}.metrics").collect()}
     assert steps == {"gate_inventory", "write_turnover_snapshot", "publish_product_master", "publish_customer_master"}
 
@@ -458,3 +461,13 @@ def test_daily_run_logs_step_timings_and_failures(spark, tiny):
         daily.run_main(spark, failing, records, fresh_path(spark, "main"), "2026-07-01", error_table=f"{db}.errors")
     logged = spark.table(f"{db}.errors").collect()
     assert [(r.error_type, r.context) for r in logged] == [("DataQualityError", "main run")]
+
+
+def test_profile_observed_during_a_write(spark):
+    from stockpile.operators.quality import observed_null_counts, observed_profile
+    from stockpile.sinks.writers import write_parquet
+
+    df = spark.createDataFrame([(1, None), (2, "x"), (None, None)], "a int, b string")
+    watched, observation = observed_null_counts(df)
+    write_parquet(watched, fresh_path(spark, "observed"))
+    assert observed_profile(df.columns, observation) == [("a", 3, 1, 1 / 3), ("b", 3, 2, 2 / 3)]
