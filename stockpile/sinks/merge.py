@@ -9,9 +9,10 @@ sub-folders by customer id. A merge:
 2. finds the buckets those customers fall in, and reads only those buckets
    of the current master (partition pruning);
 3. keeps, per customer, the newest of the master row and the change;
-4. checkpoints the result (so it no longer reads the folder it is about to
-   replace) and overwrites just the touched buckets (dynamic partition
-   overwrite).
+4. range-partitions the result on (bucket, row hash), so the rewrite runs
+   in as many tasks as the cluster has slots, checkpoints it (so it no
+   longer reads the folder it is about to replace) and overwrites just the
+   touched buckets (dynamic partition overwrite).
 
 A rerun with the same input produces the same rows; untouched buckets are
 never rewritten.
@@ -19,9 +20,11 @@ never rewritten.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
+
+from stockpile.operators.layout import balanced_by_range
 
 
 DEFAULT_BUCKETS = 64
@@ -99,11 +102,16 @@ def merge_customers(
         combined = newest_per_key(
             current.select(*columns).unionByName(newest.select(*columns)), key, version_col
         ).withColumn("bucket", _bucket(key, buckets))
+    else:
+        combined = newest
+    # Contiguous ranges of (bucket, row hash): every task writes one or two
+    # bucket folders, and a large bucket is written by several tasks.
+    parts = max(buckets, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    combined = balanced_by_range(combined, parts, ["bucket"])
+    if exists:
         # The merged rows are read from the folder about to be overwritten:
         # checkpoint them first so the overwrite does not delete its own input.
-        combined = combined.repartition("bucket").checkpoint(eager=True)
-    else:
-        combined = newest.repartition("bucket")
+        combined = combined.checkpoint(eager=True)
     (
         combined.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
