@@ -4,9 +4,11 @@ Everything here is a built-in Spark expression (``aes_encrypt``,
 ``aes_decrypt``, ``left``/``right``/``concat``), so the work stays inside
 whole-stage codegen on the executors.
 
-Keys never appear in query plans: the key is bound as a binary literal and
-its hex form is added to the session's ``spark.sql.redaction.string.regex``,
-which Spark applies to ``explain`` output and plan strings.
+Keys never appear in query plans: the key is bound as a binary literal, and
+the session's ``spark.sql.redaction.string.regex`` gets a pattern matching
+any binary literal of key length (``0x`` and 32 or more hex digits), which
+Spark applies to ``explain`` output and plan strings. The pattern names no
+key, so the session's settings do not reveal it either.
 """
 
 from __future__ import annotations
@@ -27,6 +29,9 @@ MASK_SHORT = "****"
 
 REDACTION_CONF = "spark.sql.redaction.string.regex"
 
+# Binary literals as long as an AES key (16, 24 or 32 bytes), as plans print them.
+KEY_LITERAL_PATTERN = "0x[0-9A-Fa-f]{32,}"
+
 
 def _key_bytes(key: bytes | bytearray | str) -> bytes:
     raw = key.encode("utf-8") if isinstance(key, str) else bytes(key)
@@ -37,12 +42,12 @@ def _key_bytes(key: bytes | bytearray | str) -> bytes:
     return raw
 
 
-def _redact_key(spark: SparkSession, raw: bytes) -> None:
-    pattern = f"(?i){raw.hex()}"
+def _redact_keys(spark: SparkSession) -> None:
     current = spark.conf.get(REDACTION_CONF, None)
-    if current and pattern in current:
+    if current and KEY_LITERAL_PATTERN in current:
         return
-    spark.conf.set(REDACTION_CONF, f"{current}|{pattern}" if current else pattern)
+    pattern = f"{current}|{KEY_LITERAL_PATTERN}" if current else KEY_LITERAL_PATTERN
+    spark.conf.set(REDACTION_CONF, pattern)
 
 
 def _target(df: DataFrame, column_name: str, ignore_missing: bool) -> str | None:
@@ -76,7 +81,7 @@ def encrypt_column(
     actual = _target(df, column_name, ignore_missing)
     if actual is None:
         return df
-    _redact_key(df.sparkSession, raw)
+    _redact_keys(df.sparkSession)
     value = _col(actual)
     if not isinstance(df.schema[actual].dataType, T.BinaryType):
         value = value.cast("string").cast("binary")
@@ -99,7 +104,7 @@ def decrypt_column(
     actual = _target(df, column_name, ignore_missing)
     if actual is None:
         return df
-    _redact_key(df.sparkSession, raw)
+    _redact_keys(df.sparkSession)
     plain = F.aes_decrypt(_col(actual), F.lit(raw), F.lit("GCM"))
     if as_type is not None:
         plain = plain.cast("string").cast(as_type) if as_type != "binary" else plain

@@ -304,6 +304,7 @@ def test_key_hidden_from_plans(spark, capsys):
     encrypt_column(df, "email", KEY).explain(True)
     plan = capsys.readouterr().out
     assert KEY.hex() not in plan.lower() and "redacted" in plan
+    assert KEY.hex() not in str(spark.conf.get("spark.sql.redaction.string.regex")).lower()
 
 
 def test_mask_rules(spark):
