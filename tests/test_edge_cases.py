@@ -472,3 +472,12 @@ def test_profile_observed_during_a_write(spark):
     watched, observation = observed_null_counts(df)
     write_parquet(watched, fresh_path(spark, "observed"))
     assert observed_profile(df.columns, observation) == [("a", 3, 1, 1 / 3), ("b", 3, 2, 2 / 3)]
+
+
+def test_command_line_runs_a_job(spark, tiny):
+    from stockpile.__main__ import job_names, main
+
+    assert "daily_run" in job_names() and "sales_by_product" in job_names()
+    out = fresh_path(spark, "cli")
+    assert main(["sales_by_product", tiny, out]) == 0
+    assert spark.read.parquet(out).count() == spark.read.parquet(f"{tiny}/sales_history.parquet").select("product_id").distinct().count()
