@@ -123,15 +123,22 @@ def product_catalog(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def warehouse_layout(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def warehouse_layout(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | None = None,
+    sampling_ratio: float | None = None,
+) -> DataFrame:
     """Warehouse layout files in JSON-lines form; the schema is inferred unless given.
 
-    Inference makes a pass over the files; pass ``schema`` in production
-    to skip it.
+    Inference makes a pass over the files (or over ``sampling_ratio`` of
+    their lines); pass ``schema`` to skip it.
     """
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
+    elif sampling_ratio is not None:
+        reader = reader.option("samplingRatio", str(sampling_ratio))
     return reader.json(path)
 
 
