@@ -85,6 +85,7 @@ def test_log_append_twice_keeps_both(spark):
     db = f"logs_{fresh_path(spark, 'x').rsplit('-', 1)[1]}"
     spark.sql(f"CREATE DATABASE {db} LOCATION '{fresh_path(spark, 'logs')}'")
     schema = "error_message string, error_type string, timestamp string, context string"
+    # a made-up failure record
     row = spark.createDataFrame([("boom", "ValueError", "2026-07-01T10:00:00", "None")], schema)
     from stockpile.operators.runlog import ERROR_LOG_SCHEMA
 
@@ -283,6 +284,7 @@ def test_union_keeps_every_row(spark):
 
 
 def test_encrypt_round_trip_length_and_wrong_key(spark):
+    # made-up address on a reserved example domain
     df = spark.createDataFrame([("a@example.com",), ("",), (None,)], "email string")
     enc = encrypt_column(df, "email", KEY)
     lengths = sorted((r[0] for r in enc.select(F.length("email")).collect()), key=lambda v: -1 if v is None else v)
@@ -308,6 +310,7 @@ def test_key_hidden_from_plans(spark, capsys):
 
 
 def test_mask_rules(spark):
+    # made-up names
     df = spark.createDataFrame(
         [("abcd",), ("Zoë Müller",), ("abc",), ("",), (None,), ("  ab  ",)], "name string"
     )
