@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import SparkSession
 
 from stockpile.sources.readers import recorded_topic_stream
@@ -169,3 +171,22 @@ def test_change_log_snapshots_keep_results(spark):
     assert got == {"p": 15, "q0": 3, "q1": 2}
     snapshots = spark.read.parquet(f"{paths.output}/_base").select("snapshot").distinct().collect()
     assert sorted(r.snapshot for r in snapshots) == [2, 4]
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    st.lists(st.tuples(st.sampled_from(["p", "q", "zz", None]), st.integers(-3, 9)), min_size=1, max_size=10),
+    st.sets(st.integers(1, 9), max_size=3),
+)
+def test_cumulative_stock_ignores_batch_boundaries(spark, sales, cuts):
+    stock = stock_table(spark, [("p", 1, 10, BASE, None, None), ("q", 2, None, BASE, None, None)])
+    messages = [record(i, product, quantity) for i, (product, quantity) in enumerate(sales)]
+    bounds = [0, *sorted(c for c in cuts if c < len(messages)), len(messages)]
+    inbox = fresh_path(spark, "inbox")
+    for n, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
+        if hi > lo:
+            drop_batch(spark, inbox, f"b{n:02d}", messages[lo:hi])
+    paths = StreamPaths(fresh_path(spark, "property"))
+    got = run_stock(spark, inbox, paths, f"{paths.root}/out", stock)
+    sold_p = sum(q for p, q in sales if p == "p")
+    assert got == {("p", 1): 10 - sold_p, ("q", 2): None}
