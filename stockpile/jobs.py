@@ -944,7 +944,7 @@ WHERE i.quantity > 0 AND NOT EXISTS (
 
 PAYMENT_METHOD_TOTALS_SQL = """
 SELECT lower(trim(payment_method)) AS payment_method, count(*) AS transactions,
-       sum(amount) AS amount, count(*) FILTER (WHERE amount < 0) AS refunds
+       CAST(sum(amount) AS DECIMAL(22, 2)) AS amount, count(*) FILTER (WHERE amount < 0) AS refunds
 FROM store_transactions GROUP BY 1
 """
 
@@ -957,7 +957,7 @@ FROM sales_history WHERE transaction_date IS NOT NULL GROUP BY 1, 2
 """
 
 CUSTOMER_SPEND_SQL = """
-SELECT customer_id, count(*) AS transactions, sum(amount) AS net_amount,
+SELECT customer_id, count(*) AS transactions, CAST(sum(amount) AS DECIMAL(22, 2)) AS net_amount,
        count(*) FILTER (WHERE amount < 0) AS refunds, min("date") AS first_purchase,
        max("date") AS last_purchase
 FROM store_transactions WHERE customer_id IS NOT NULL GROUP BY customer_id
