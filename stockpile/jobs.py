@@ -398,6 +398,16 @@ def customer_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     return transactions.customer_spend(_table(spark, source_dir, "store_transactions"))
 
 
+def category_turnover(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Units held against units sold in the last 30 days, per top-level catalog category."""
+    recent = sales.sales_since(
+        _table(spark, source_dir, "sales_history"), _as_of(spark, as_of), daily.TURNOVER_DAYS
+    )
+    return inv.category_turnover(
+        _table(spark, source_dir, "inventory"), _table(spark, source_dir, "product_catalog"), recent
+    )
+
+
 # --- run logs ----------------------------------------------------------------------
 
 
@@ -962,3 +972,19 @@ SELECT customer_id, count(*) AS transactions, CAST(sum(amount) AS DECIMAL(22, 2)
        max("date") AS last_purchase
 FROM store_transactions WHERE customer_id IS NOT NULL GROUP BY customer_id
 """
+
+CATEGORY_TURNOVER_SQL = """
+WITH categories AS (
+  SELECT id AS product_id, min(trim(split_part(category, '>', 1))) AS top_category
+  FROM product_catalog GROUP BY id),
+held AS (SELECT product_id, sum(quantity) AS held FROM inventory GROUP BY product_id),
+sold AS (SELECT product_id, sum(quantity) AS sold FROM sales_history
+         WHERE transaction_date >= DATE '2026-06-01' GROUP BY product_id),
+per_code AS (
+  SELECT coalesce(h.product_id, s.product_id) AS product_id, h.held, s.sold
+  FROM held h FULL JOIN sold s ON h.product_id = s.product_id)
+SELECT c.top_category, CAST(sum(p.held) AS BIGINT) AS stock_units, CAST(sum(p.sold) AS BIGINT) AS units_sold,
+       CAST(sum(p.sold) AS DOUBLE) / NULLIF(sum(p.held), 0) AS turnover_ratio
+FROM per_code p LEFT JOIN categories c ON p.product_id = c.product_id
+GROUP BY c.top_category
+"""

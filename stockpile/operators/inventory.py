@@ -168,3 +168,36 @@ def dead_stock(inventory: DataFrame, recent_sales: DataFrame, key: str = "produc
     """
     sold = recent_sales.select(key).where(F.col(key).isNotNull()).distinct()
     return inventory.where(F.col("quantity") > 0).join(sold, on=key, how="left_anti")
+
+
+def top_category(category: Column) -> Column:
+    """First level of a category path such as ``Grocery > Dairy > Milk`` (trimmed)."""
+    return F.trim(F.split(category, ">").getItem(0))
+
+
+def category_turnover(
+    inventory: DataFrame, catalog: DataFrame, recent_sales: DataFrame, catalog_key: str = "id"
+) -> DataFrame:
+    """Units held, units sold and their ratio per top-level catalog category.
+
+    Each product code takes one category (the smallest of its catalog
+    rows, for codes listed twice); codes without a catalog entry fall in
+    the NULL category. Stock and sales are each summed per code first, so
+    both sides of the category join hold one row per code.
+    """
+    categories = catalog.groupBy(F.col(catalog_key).alias("product_id")).agg(
+        F.min(top_category(F.col("category"))).alias("top_category")
+    )
+    held = inventory.groupBy("product_id").agg(F.sum("quantity").alias("held"))
+    sold = recent_sales.groupBy("product_id").agg(F.sum("quantity").alias("sold"))
+    per_code = held.join(sold, "product_id", "full").join(categories, "product_id", "left")
+    totals = per_code.groupBy("top_category").agg(
+        F.sum("held").cast("bigint").alias("stock_units"),
+        F.sum("sold").cast("bigint").alias("units_sold"),
+    )
+    return totals.select(
+        "top_category",
+        "stock_units",
+        "units_sold",
+        _ratio(F.col("units_sold"), F.col("stock_units")).alias("turnover_ratio"),
+    )

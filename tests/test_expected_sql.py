@@ -74,6 +74,7 @@ CASES = {
     "payment_method_totals": (jobs.payment_method_totals, jobs.PAYMENT_METHOD_TOTALS_SQL),
     "monthly_channel_sales": (jobs.monthly_channel_sales, jobs.MONTHLY_CHANNEL_SALES_SQL),
     "customer_spend": (jobs.customer_spend, jobs.CUSTOMER_SPEND_SQL),
+    "category_turnover": (jobs.category_turnover, jobs.CATEGORY_TURNOVER_SQL),
 }
 
 ORDERED = {"execution_metrics_summary"}
