@@ -408,6 +408,11 @@ def category_turnover(spark: SparkSession, source_dir: str, as_of=None) -> DataF
     )
 
 
+def customer_repeat_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of identified customers with more than one purchase, per month."""
+    return transactions.customer_repeat_rate(_table(spark, source_dir, "store_transactions"))
+
+
 # --- run logs ----------------------------------------------------------------------
 
 
@@ -988,3 +993,13 @@ SELECT c.top_category, CAST(sum(p.held) AS BIGINT) AS stock_units, CAST(sum(p.so
 FROM per_code p LEFT JOIN categories c ON p.product_id = c.product_id
 GROUP BY c.top_category
 """
+
+CUSTOMER_REPEAT_RATE_SQL = """
+SELECT month, count(*) AS customers, count(*) FILTER (WHERE purchases > 1) AS repeat_customers,
+       CAST(count(*) FILTER (WHERE purchases > 1) AS DOUBLE) / count(*) AS repeat_rate
+FROM (SELECT CAST(date_trunc('month', CAST(timezone('UTC', "date") AS DATE)) AS DATE) AS month,
+             customer_id, count(*) AS purchases
+      FROM store_transactions WHERE customer_id IS NOT NULL AND "date" IS NOT NULL
+      GROUP BY 1, 2)
+GROUP BY month
+"""

@@ -38,3 +38,25 @@ def customer_spend(transactions: DataFrame) -> DataFrame:
             F.max("date").alias("last_purchase"),
         )
     )
+
+
+def customer_repeat_rate(transactions: DataFrame) -> DataFrame:
+    """Per calendar month (UTC): identified customers, those with more than one purchase, and their share.
+
+    Guests and undated transactions are left out; refunds count as
+    transactions. Two aggregates, each combined on the map side: purchases
+    per (month, customer), then customers per month.
+    """
+    month = F.trunc(F.to_date("date"), "month").alias("month")
+    per_customer = (
+        transactions.where(F.col("customer_id").isNotNull() & F.col("date").isNotNull())
+        .groupBy(month, "customer_id")
+        .agg(F.count(F.lit(1)).alias("purchases"))
+    )
+    per_month = per_customer.groupBy("month").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count_if(F.col("purchases") > 1).alias("repeat_customers"),
+    )
+    return per_month.withColumn(
+        "repeat_rate", (F.col("repeat_customers") / F.col("customers")).cast("double")
+    )

@@ -75,6 +75,7 @@ CASES = {
     "monthly_channel_sales": (jobs.monthly_channel_sales, jobs.MONTHLY_CHANNEL_SALES_SQL),
     "customer_spend": (jobs.customer_spend, jobs.CUSTOMER_SPEND_SQL),
     "category_turnover": (jobs.category_turnover, jobs.CATEGORY_TURNOVER_SQL),
+    "customer_repeat_rate": (jobs.customer_repeat_rate, jobs.CUSTOMER_REPEAT_RATE_SQL),
 }
 
 ORDERED = {"execution_metrics_summary"}

@@ -123,7 +123,7 @@ LAZY_JOBS = [
     "decode_sales_json", "adjust_inventory", "oversold_products", "late_sales_events",
     "execution_metrics_summary", "execution_metrics_daily", "recent_errors", "error_counts_by_type",
     "reorder_alerts", "dead_stock", "payment_method_totals", "monthly_channel_sales", "customer_spend",
-    "category_turnover",
+    "category_turnover", "customer_repeat_rate",
 ]
 
 
