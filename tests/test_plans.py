@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextlib
+import math
 import glob
 import io
 import os
@@ -99,7 +100,8 @@ def test_zorder_narrows_file_ranges_on_each_column(spark, sf001):
     sales = spark.read.parquet(f"{sf001}/sales_history.parquet").where(
         F.col("product_id").isNotNull() & F.col("transaction_date").isNotNull()
     )
-    files = 16
+    # A point filter on one of two Z-ordered columns overlaps about 2 * sqrt(files) files.
+    files = 64
     clustered, shuffled = fresh_path(spark, "z"), fresh_path(spark, "plain")
     zorder(sales, ["product_id", "transaction_date"], files).write.parquet(clustered)
     sales.repartition(files).write.parquet(shuffled)
@@ -110,7 +112,7 @@ def test_zorder_narrows_file_ranges_on_each_column(spark, sf001):
     ):
         narrow = _mean_overlap(_file_ranges(clustered, column), probes)
         wide = _mean_overlap(_file_ranges(shuffled, column), probes)
-        assert narrow <= files / 2 and narrow < wide / 2, (column, narrow, wide)
+        assert narrow <= 2.5 * math.sqrt(files) and narrow < wide / 2, (column, narrow, wide)
     assert spark.read.parquet(clustered).count() == sales.count()
 
 
