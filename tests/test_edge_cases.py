@@ -484,3 +484,11 @@ def test_command_line_runs_a_job(spark, tiny):
     out = fresh_path(spark, "cli")
     assert main(["sales_by_product", tiny, out]) == 0
     assert spark.read.parquet(out).count() == spark.read.parquet(f"{tiny}/sales_history.parquet").select("product_id").distinct().count()
+
+
+def test_recorded_topic_file_is_streamed_through_a_one_file_glob(tiny):
+    from stockpile.sources.readers import _stream_path
+
+    path = f"{tiny}/sales_events.parquet"
+    assert _stream_path(path) == f"{tiny}/sales_events.parque[t]"
+    assert _stream_path(tiny) == tiny
