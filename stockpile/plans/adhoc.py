@@ -3,7 +3,8 @@
 Statements are checked with Spark's own SQL parser in query-only mode
 before anything runs, because ``spark.sql`` executes commands (DROP,
 INSERT, CREATE ...) eagerly. This guards against accidents; it is not a
-sandbox.
+sandbox. The check calls the session's SQL parser on the JVM, so it needs a
+classic (not a Spark Connect) session.
 """
 
 from __future__ import annotations
