@@ -34,7 +34,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     if args.list:
-        print("\n".join(job_names()))
+        for name in job_names():
+            summary = (inspect.getdoc(getattr(jobs, name)) or "").splitlines()
+            print(f"{name:34} {summary[0] if summary else ''}")
         return 0
     if not (args.job and args.source_dir and args.output):
         parser.error("job, source_dir and output are required")
