@@ -1,4 +1,4 @@
-"""Every job with expected-result SQL returns exactly the rows its statement states (sf0.01 tables)."""
+"""Every job with expected-result SQL returns exactly the rows its statement states."""
 
 from __future__ import annotations
 
@@ -86,3 +86,11 @@ def test_job_matches_expected_sql(spark, sf001, name):
     job, sql = CASES[name]
     df = job(spark, sf001)
     assert_same_rows(df, duck(sf001), sql)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_expected_sql_on_odd_rows(spark, odd, name):
+    """The same comparison on the small tables with NULLs, repeated rows and repeated keys."""
+    job, sql = CASES[name]
+    df = job(spark, odd)
+    assert_same_rows(df, duck(odd), sql)
