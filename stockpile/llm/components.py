@@ -32,11 +32,12 @@ def connected_components(work: Workspace, links: DataFrame) -> DataFrame:
             labels = joins.select(F.col("old").alias("node"), F.col("new").alias("root"))
         else:
             moved = labels.join(joins, labels.root == joins.old, "left")
-            labels = work.keep(moved.select("node", F.coalesce("new", "root").alias("root")), "labels")
+            labels = moved.select("node", F.coalesce("new", "root").alias("root"))
         redrawn = links.join(joins.select(F.col("old").alias("a"), F.col("new").alias("x")), "a")
         redrawn = redrawn.join(joins.select(F.col("old").alias("b"), F.col("new").alias("y")), "b")
         links = work.keep(ordered(redrawn.select(F.col("x").alias("a"), F.col("y").alias("b"))), "links")
         turn += 1
+    labels = labels if turn == 1 else work.keep(labels, "labels")
     smallest = work.keep(labels.groupBy("root").agg(F.min("node").alias("component_id")), "smallest")
     return work.keep(labels.join(smallest, "root").select("node", "component_id"), "components")
 

@@ -152,25 +152,19 @@ def ngram_components(
         rank = F.struct("degree", "doc_id", "component_id")
         best = big.groupBy("key").agg(F.max(rank).alias("best"), F.min("component_id").alias("x"), F.max("component_id").alias("y"))
         best = work.keep(best.where("x < y").select("key", "best"), "best-linked")
-        pairs = big.join(best, "key").where("component_id <> best.component_id")
-        pairs = pairs.select(F.least("doc_id", "best.doc_id").alias("a"), F.greatest("doc_id", "best.doc_id").alias("b"))
-        links = linked(work.keep(pairs.distinct(), "second-pairs"), "second-links")
-        groups = merged(work, groups, links)
+        if not best.isEmpty():
+            pairs = big.join(best, "key").where("component_id <> best.component_id")
+            pairs = pairs.select(F.least("doc_id", "best.doc_id").alias("a"), F.greatest("doc_id", "best.doc_id").alias("b"))
+            links = linked(work.keep(pairs.distinct(), "second-pairs"), "second-links")
+            groups = merged(work, groups, links)
+            big = grouped(big.select("key", "doc_id", "n"), groups)
 
         # Last, all pairs of a key whose documents are still in different groups.
-        big = grouped(big.select("key", "doc_id", "n"), groups)
         shares = work.keep(big.groupBy("key", "component_id").agg(F.count("*").alias("size")), "groups-of-keys")
         main = shares.groupBy("key").agg(F.max(F.struct("size", "component_id")).alias("main"), F.count("*").alias("groups"))
         main = work.keep(main.where("groups > 1").select("key", F.col("main.component_id").alias("main")), "main-groups")
-        big = work.keep(big.join(main, "key"), "open-keys")
-        one = big.where("component_id <> main").select("key", *(F.col(c).alias(f"{c}_a") for c in ("doc_id", "n", "component_id")))
-        other = big.select("key", "main", *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "n", "component_id")))
-        apart = (F.col("component_id_a") != F.col("component_id_b")) & (
-            (F.col("component_id_b") == F.col("main")) | (F.col("doc_id_a") < F.col("doc_id_b"))
-        )
-        pairs = one.join(other, "key").where(apart & near_sizes("n_a", "n_b", percent))
-        pairs = pairs.select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b"))
-        groups = merged(work, groups, linked(work.keep(pairs.distinct(), "last-pairs"), "last-links"))
+        if not main.isEmpty():
+            groups = merged(work, groups, linked(work.keep(open_pairs(big.join(main, "key"), percent), "last-pairs"), "last-links"))
 
         found = lengths.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         found = found.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
@@ -205,3 +199,20 @@ def merged(work: Workspace, groups: DataFrame, links: DataFrame) -> DataFrame:
     known = known.select("node", F.coalesce("new", "component_id").alias("component_id"))
     alone = joined.join(groups, joined.old == groups.node, "left_anti").select("old", "new")
     return work.keep(known.union(alone), "merged-groups")
+
+
+def open_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs of documents that share a key but no group.
+
+    ``main`` is the largest group of each key; its members meet only the others.
+    """
+    columns = ("doc_id", "n", "component_id")
+    one = members.where("component_id <> main").select("key", *(F.col(c).alias(f"{c}_a") for c in columns))
+    other = members.select("key", "main", *(F.col(c).alias(f"{c}_b") for c in columns))
+    apart = (F.col("component_id_a") != F.col("component_id_b")) & (
+        (F.col("component_id_b") == F.col("main")) | (F.col("doc_id_a") < F.col("doc_id_b"))
+    )
+    pairs = one.join(other, "key").where(apart & near_sizes("n_a", "n_b", percent))
+    return pairs.select(
+        F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b")
+    ).distinct()
