@@ -54,11 +54,11 @@ def xlogx(x: np.ndarray) -> np.ndarray:
 def exchange_clusters(follows: np.ndarray, classes: int, epochs: int = EPOCHS) -> np.ndarray:
     """A class for each word, given how often word j follows word i.
 
-    Words start in classes by turn, so earlier (more frequent) words are
-    spread; ties keep the lower class. Stops early when no word moves.
+    Words start spread evenly over the classes in a fixed random order; ties
+    keep the lower class. Stops early when no word moves.
     """
     size = len(follows)
-    own = np.arange(size) % classes
+    own = np.random.default_rng(1).permutation(np.arange(size) % classes)
     member = np.zeros((size, classes))
     member[np.arange(size), own] = 1
     table = member.T @ follows @ member
