@@ -4,11 +4,8 @@ Everything here is a built-in Spark expression (``aes_encrypt``,
 ``aes_decrypt``, ``left``/``right``/``concat``), so the work stays inside
 whole-stage codegen on the executors.
 
-Keys never appear in query plans: the key is bound as a binary literal, and
-the session's ``spark.sql.redaction.string.regex`` gets a pattern matching
-any binary literal of key length (``0x`` and 32 or more hex digits), which
-Spark applies to ``explain`` output and plan strings. The pattern names no
-key, so the session's settings do not reveal it either.
+Keys appear in no query plan, event log or message: the key is the only cell
+of a one-row table, and expressions read it through a scalar subquery.
 """
 
 from __future__ import annotations
@@ -27,11 +24,6 @@ VALID_KEY_BYTES = (16, 24, 32)
 MASK_MIDDLE = "*****"
 MASK_SHORT = "****"
 
-REDACTION_CONF = "spark.sql.redaction.string.regex"
-
-# Binary literals as long as an AES key (16, 24 or 32 bytes), as plans print them.
-KEY_LITERAL_PATTERN = "0x[0-9A-Fa-f]{32,}"
-
 
 def _key_bytes(key: bytes | bytearray | str) -> bytes:
     raw = key.encode("utf-8") if isinstance(key, str) else bytes(key)
@@ -42,12 +34,9 @@ def _key_bytes(key: bytes | bytearray | str) -> bytes:
     return raw
 
 
-def _redact_keys(spark: SparkSession) -> None:
-    current = spark.conf.get(REDACTION_CONF, None)
-    if current and KEY_LITERAL_PATTERN in current:
-        return
-    pattern = f"{current}|{KEY_LITERAL_PATTERN}" if current else KEY_LITERAL_PATTERN
-    spark.conf.set(REDACTION_CONF, pattern)
+def _key_column(spark: SparkSession, key: bytes) -> Column:
+    """The key as a column whose value no plan shows."""
+    return spark.createDataFrame([(bytearray(key),)], "k binary").select("k").scalar()
 
 
 def _target(df: DataFrame, column_name: str, ignore_missing: bool) -> str | None:
@@ -81,11 +70,10 @@ def encrypt_column(
     actual = _target(df, column_name, ignore_missing)
     if actual is None:
         return df
-    _redact_keys(df.sparkSession)
     value = _col(actual)
     if not isinstance(df.schema[actual].dataType, T.BinaryType):
         value = value.cast("string").cast("binary")
-    return _replace(df, actual, F.aes_encrypt(value, F.lit(raw), F.lit("GCM")))
+    return _replace(df, actual, F.aes_encrypt(value, _key_column(df.sparkSession, raw), F.lit("GCM")))
 
 
 def decrypt_column(
@@ -104,8 +92,7 @@ def decrypt_column(
     actual = _target(df, column_name, ignore_missing)
     if actual is None:
         return df
-    _redact_keys(df.sparkSession)
-    plain = F.aes_decrypt(_col(actual), F.lit(raw), F.lit("GCM"))
+    plain = F.aes_decrypt(_col(actual), _key_column(df.sparkSession, raw), F.lit("GCM"))
     if as_type is not None:
         plain = plain.cast("string").cast(as_type) if as_type != "binary" else plain
     return _replace(df, actual, plain)

@@ -22,6 +22,16 @@ SALE_SCHEMA = T.StructType(
     ]
 )
 
+# As parsed: fields sent as text keep their JSON type, so that a number is not taken for text or a time.
+PARSED_SCHEMA = T.StructType(
+    [
+        T.StructField("transaction_id", T.VariantType()),
+        T.StructField("product_id", T.VariantType()),
+        T.StructField("quantity", T.IntegerType()),
+        T.StructField("timestamp", T.VariantType()),
+    ]
+)
+
 SALE_FIELDS = [f.name for f in SALE_SCHEMA.fields]
 
 # Layout of one broker record as a topic reader delivers it.
@@ -42,11 +52,26 @@ def sale_struct(value: Column | str = "value") -> Column:
     """The decoded sale as one struct column.
 
     NULL, empty or malformed values give a NULL struct; absent, null or
-    mistyped fields (a quantity sent as text) give NULL fields; extra fields
+    mistyped fields (a quantity sent as text, an id or a time sent as a
+    number) give NULL fields; extra fields
     are ignored. Text is kept exactly as sent.
     """
     value = F.col(value) if isinstance(value, str) else value
-    return F.from_json(value.cast("string"), SALE_SCHEMA)
+
+    def text(field: Column) -> Column:
+        return F.when(F.schema_of_variant(field) == "STRING", field.cast("string"))
+
+    def typed(parsed: Column) -> Column:
+        fields = [
+            text(parsed["transaction_id"]).alias("transaction_id"),
+            text(parsed["product_id"]).alias("product_id"),
+            parsed["quantity"].alias("quantity"),
+            text(parsed["timestamp"]).try_cast("timestamp").alias("timestamp"),
+        ]
+        return F.when(parsed.isNotNull(), F.struct(*fields))
+
+    # Binding the parsed struct in a lambda parses each message once.
+    return F.transform(F.array(F.from_json(value.cast("string"), PARSED_SCHEMA)), typed)[0]
 
 
 def decode_sales(records: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -9,12 +9,13 @@ under a fresh folder inside the session's checkpoint directory and return
 what they wrote, read back.
 
 Business-date jobs take ``as_of``; when it is not given they use the
-session setting ``stockpile.as_of`` and otherwise :data:`DEFAULT_AS_OF`,
-the business date of the source snapshot (history through 2026-06-30).
+session setting ``stockpile.as_of``, then the environment variable
+``STOCKPILE_AS_OF``, then today (UTC).
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 
@@ -36,7 +37,7 @@ from stockpile.sources import readers
 from stockpile.storage import fresh_path
 from stockpile.streaming import sales_stream, stock
 
-DEFAULT_AS_OF = "2026-07-01"
+AS_OF_VARIABLE = "STOCKPILE_AS_OF"
 
 SOURCE_TABLES = (
     "inventory",
@@ -53,7 +54,8 @@ SOURCE_TABLES = (
 
 
 def _as_of(spark: SparkSession, as_of) -> str:
-    return str(as_of or spark.conf.get("stockpile.as_of", None) or DEFAULT_AS_OF)
+    chosen = as_of or spark.conf.get("stockpile.as_of", None) or os.environ.get(AS_OF_VARIABLE)
+    return str(chosen or dt.datetime.now(dt.timezone.utc).date())
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -455,22 +457,14 @@ def run_log_append(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- privacy --------------------------------------------------------------------
 
 
-def _session_key(spark: SparkSession) -> bytes:
-    """The key for the privacy jobs: session setting ``stockpile.encryption_key``, else a fresh random one."""
-    configured = spark.conf.get("stockpile.encryption_key", None)
-    if configured:
-        return configured.encode("utf-8")
-    return os.urandom(32)
+def encrypt_column_job(spark: SparkSession, source_dir: str, key: bytes | None = None) -> DataFrame:
+    """Customer rows with email encrypted under ``key``, or under a fresh random one."""
+    return encrypt_column(_table(spark, source_dir, "customer_data"), "email", key or os.urandom(32))
 
 
-def encrypt_column_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Customer rows with email encrypted under the session's key."""
-    return encrypt_column(_table(spark, source_dir, "customer_data"), "email", _session_key(spark))
-
-
-def decrypt_column_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def decrypt_column_job(spark: SparkSession, source_dir: str, key: bytes | None = None) -> DataFrame:
     """Customer rows with email encrypted and decrypted again (binary UTF-8 bytes)."""
-    key = _session_key(spark)
+    key = key or os.urandom(32)
     encrypted = encrypt_column(_table(spark, source_dir, "customer_data"), "email", key)
     return decrypt_column(encrypted, "email", key)
 
@@ -506,9 +500,9 @@ def product_master_publish(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def customer_master_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Customer versions merged twice into an empty master keyed by customer_id."""
-    master = f"{fresh_path(spark, 'customer_master')}/master"
+def customer_master_upsert(spark: SparkSession, source_dir: str, master: str | None = None) -> DataFrame:
+    """Customer versions merged twice into ``master``, or into an empty one; reruns change nothing."""
+    master = master or f"{fresh_path(spark, 'customer_master')}/master"
     changes = _table(spark, source_dir, "customer_data")
     merge.merge_customers(spark, changes, master)
     return merge.merge_customers(spark, changes, master)
@@ -954,7 +948,7 @@ DEAD_STOCK_SQL = """
 SELECT i.* FROM inventory i
 WHERE i.quantity > 0 AND NOT EXISTS (
   SELECT 1 FROM sales_history s
-  WHERE s.product_id = i.product_id AND s.transaction_date >= DATE '2026-04-02')
+  WHERE s.product_id = i.product_id AND s.quantity > 0 AND s.transaction_date >= DATE '2026-04-02')
 """
 
 PAYMENT_METHOD_TOTALS_SQL = """
@@ -968,23 +962,27 @@ SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month, channel,
        CAST(sum(quantity) AS BIGINT) AS units,
        CAST(sum(CAST(quantity AS DECIMAL(20, 2)) * unit_price) AS DECIMAL(38, 2)) AS revenue,
        count(*) AS sale_rows
-FROM sales_history WHERE transaction_date IS NOT NULL GROUP BY 1, 2
+FROM (SELECT DISTINCT ON (sale_id) * FROM sales_history WHERE transaction_date IS NOT NULL) GROUP BY 1, 2
 """
 
 CUSTOMER_SPEND_SQL = """
 SELECT customer_id, count(*) AS transactions, CAST(sum(amount) AS DECIMAL(22, 2)) AS net_amount,
-       count(*) FILTER (WHERE amount < 0) AS refunds, min("date") AS first_purchase,
-       max("date") AS last_purchase
-FROM store_transactions WHERE customer_id IS NOT NULL GROUP BY customer_id
+       count(*) FILTER (WHERE amount < 0) AS refunds,
+       min("date") FILTER (WHERE amount > 0) AS first_purchase,
+       max("date") FILTER (WHERE amount > 0) AS last_purchase
+FROM store_transactions
+WHERE customer_id IS NOT NULL AND coalesce(lower(trim(status)), '') NOT IN ('voided', 'pending')
+GROUP BY customer_id
 """
 
 CATEGORY_TURNOVER_SQL = """
 WITH categories AS (
   SELECT id AS product_id, min(trim(split_part(category, '>', 1))) AS top_category
   FROM product_catalog GROUP BY id),
-held AS (SELECT product_id, sum(quantity) AS held FROM inventory GROUP BY product_id),
-sold AS (SELECT product_id, sum(quantity) AS sold FROM sales_history
-         WHERE transaction_date >= DATE '2026-06-01' GROUP BY product_id),
+held AS (SELECT product_id, sum(quantity) AS held FROM (SELECT DISTINCT * FROM inventory) GROUP BY product_id),
+sold AS (SELECT product_id, sum(quantity) AS sold
+         FROM (SELECT DISTINCT ON (sale_id) * FROM sales_history WHERE transaction_date >= DATE '2026-06-01')
+         GROUP BY product_id),
 per_code AS (
   SELECT coalesce(h.product_id, s.product_id) AS product_id, h.held, s.sold
   FROM held h FULL JOIN sold s ON h.product_id = s.product_id)
@@ -999,7 +997,9 @@ SELECT month, count(*) AS customers, count(*) FILTER (WHERE purchases > 1) AS re
        CAST(count(*) FILTER (WHERE purchases > 1) AS DOUBLE) / count(*) AS repeat_rate
 FROM (SELECT CAST(date_trunc('month', CAST(timezone('UTC', "date") AS DATE)) AS DATE) AS month,
              customer_id, count(*) AS purchases
-      FROM store_transactions WHERE customer_id IS NOT NULL AND "date" IS NOT NULL
+      FROM store_transactions
+      WHERE customer_id IS NOT NULL AND "date" IS NOT NULL AND amount > 0
+        AND coalesce(lower(trim(status)), '') NOT IN ('voided', 'pending')
       GROUP BY 1, 2)
 GROUP BY month
 """

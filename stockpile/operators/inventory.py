@@ -161,12 +161,14 @@ def below_reorder_point(adjusted: DataFrame) -> DataFrame:
 
 
 def dead_stock(inventory: DataFrame, recent_sales: DataFrame, key: str = "product_id") -> DataFrame:
-    """Stock rows holding units (quantity > 0) of products with no sale row in ``recent_sales``.
+    """Stock rows holding units (quantity > 0) of products with no units sold in ``recent_sales``.
+
+    Returns and rows without a quantity are no sales.
 
     A left anti join against the distinct sold codes; the distinct step
     aggregates on the map side, so a hot product costs one row per task.
     """
-    sold = recent_sales.select(key).where(F.col(key).isNotNull()).distinct()
+    sold = recent_sales.where(F.col(key).isNotNull() & (F.col("quantity") > 0)).select(key).distinct()
     return inventory.where(F.col("quantity") > 0).join(sold, on=key, how="left_anti")
 
 
@@ -183,13 +185,14 @@ def category_turnover(
     Each product code takes one category (the smallest of its catalog
     rows, for codes listed twice); codes without a catalog entry fall in
     the NULL category. Stock and sales are each summed per code first, so
-    both sides of the category join hold one row per code.
+    both sides of the category join hold one row per code. Equal stock rows
+    and rows of the same sale count once.
     """
     categories = catalog.groupBy(F.col(catalog_key).alias("product_id")).agg(
         F.min(top_category(F.col("category"))).alias("top_category")
     )
-    held = inventory.groupBy("product_id").agg(F.sum("quantity").alias("held"))
-    sold = recent_sales.groupBy("product_id").agg(F.sum("quantity").alias("sold"))
+    held = inventory.distinct().groupBy("product_id").agg(F.sum("quantity").alias("held"))
+    sold = recent_sales.dropDuplicates(["sale_id"]).groupBy("product_id").agg(F.sum("quantity").alias("sold"))
     per_code = held.join(sold, "product_id", "full").join(categories, "product_id", "left")
     totals = per_code.groupBy("top_category").agg(
         F.sum("held").cast("bigint").alias("stock_units"),

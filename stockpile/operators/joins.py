@@ -1,58 +1,18 @@
-"""Joins that need an explicit strategy.
-
-Most joins in this library are left to Catalyst and AQE. The one exception
-is an inner join where the caller knows one side is a small dimension
-table: it is shipped to every task (a broadcast hash join), but only after
-its size has been checked, and with a shuffled join as the fallback.
-"""
+"""Inner join of a large table with a dimension table."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest table shipped whole to every task: rows, and bytes of cell text.
-DEFAULT_BROADCAST_MAX_ROWS = 1_000_000
-DEFAULT_BROADCAST_MAX_BYTES = 64 * 1024 * 1024
-
-
-def fits_broadcast(
-    df: DataFrame,
-    max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
-    max_bytes: int = DEFAULT_BROADCAST_MAX_BYTES,
-) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows and ``max_bytes`` bytes of cell text.
-
-    One aggregate over at most ``max_rows + 1`` rows (the limit stops the
-    scan early), so the check is cheap for a small table and bounded for a
-    large one.
-    """
-    lengths = [F.coalesce(F.length(F.col(f"`{c}`").cast("string")), F.lit(0)) for c in df.columns]
-    row_bytes = sum(lengths[1:], lengths[0]) if lengths else F.lit(0)
-    probe = df.limit(max_rows + 1).agg(
-        F.count(F.lit(1)).alias("rows"), F.sum(row_bytes.cast("long")).alias("bytes")
-    ).first()
-    return probe["rows"] <= max_rows and (probe["bytes"] or 0) <= max_bytes
 
 
-def broadcast_inner_join(
-    large: DataFrame,
-    small: DataFrame,
-    on: Sequence[str],
-    max_small_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
-    max_small_bytes: int = DEFAULT_BROADCAST_MAX_BYTES,
-) -> DataFrame:
-    """Inner equi-join on shared columns ``on``; ``small`` is broadcast when its size allows.
+def broadcast_inner_join(large: DataFrame, small: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Inner equi-join on the shared columns ``on``.
 
     Output: the key columns once, then ``large``'s other columns, then
-    ``small``'s. NULL keys never match. When ``small`` turns out larger than
-    ``max_small_rows`` rows or ``max_small_bytes`` of text, the join is
-    planned without the hint, so Spark shuffles both sides (and AQE may
-    still choose a broadcast from runtime statistics).
+    ``small``'s. NULL keys never match. Spark ships ``small`` to every task
+    while its measured size is below the session's broadcast threshold, and
+    shuffles both sides beyond it.
     """
-    on = list(on)
-    fits = fits_broadcast(small, max_small_rows, max_small_bytes)
-    right = F.broadcast(small) if fits else small
-    return large.join(right, on=on, how="inner")
+    return large.join(small, on=list(on), how="inner")

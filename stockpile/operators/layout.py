@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 # Target size of one output part, in bytes of cell text.
 TARGET_PART_BYTES = 128 * 1024 * 1024
 
-# Upper bound of range buckets per clustering column.
-MAX_CLUSTER_BUCKETS = 64
+# The optimizer reports exabytes where it knows no size.
+UNKNOWN_BYTES = 2**60
+
+# Ranges per clustering column for each file along that column.
+RANGES_PER_FILE = 8
 
 
 def date_parts(df: DataFrame, date_col: str) -> DataFrame:
@@ -40,6 +43,15 @@ def text_volume(df: DataFrame) -> int:
     return int(total or 0)
 
 
+def estimated_parts(df: DataFrame, target_bytes: int = TARGET_PART_BYTES) -> int:
+    """How many parts of ``target_bytes`` the optimizer expects ``df`` to fill, from file sizes and without a scan.
+
+    Rows that come from no file have no known size; their text is measured instead.
+    """
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return part_count(df, target_bytes) if size >= UNKNOWN_BYTES else max(1, size // target_bytes)
+
+
 def part_count(df: DataFrame, target_bytes: int = TARGET_PART_BYTES) -> int:
     """``max(1, floor(text volume / target_bytes))``."""
     return max(1, text_volume(df) // target_bytes)
@@ -124,11 +136,12 @@ def zorder(
     df: DataFrame,
     columns: Sequence[str],
     parts: int,
-    buckets: int = MAX_CLUSTER_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Cluster ``df`` jointly on ``columns``: range buckets per column, Morton-interleaved.
 
-    Each column is cut into up to ``buckets`` equal-count ranges from
+    Each column is cut into up to ``buckets`` equal-count ranges (by default
+    several per file along the column, however many files there are) from
     sampled boundaries (so skewed and text columns cluster as well as
     uniform numbers), the range indexes are bit-interleaved into one Z
     value, and rows are range-partitioned into ``parts`` by that value and
@@ -138,13 +151,16 @@ def zorder(
     """
     if not columns:
         raise ValueError("zorder needs at least one column")
+    if buckets is None:
+        buckets = RANGES_PER_FILE * math.ceil(parts ** (1 / len(columns)))
     bits = max(1, math.ceil(math.log2(max(2, buckets))))
     if bits * len(columns) > 63:
         raise ValueError("too many clustering columns for a 63-bit Z value")
-    indexes = [
-        bucket_index(F.col(f"`{c}`"), range_boundaries(df, c, buckets)) for c in columns
-    ]
-    keyed = df.withColumn("_z", interleave_bits(indexes, bits))
+    ranges = {
+        f"_range_{i}": bucket_index(F.col(f"`{c}`"), range_boundaries(df, c, buckets)) for i, c in enumerate(columns)
+    }
+    # A column of its own for each range keeps one copy of its comparisons in the plan.
+    keyed = df.withColumns(ranges).withColumn("_z", interleave_bits([F.col(c) for c in ranges], bits)).drop(*ranges)
     clustered = balanced_by_range(keyed, parts, ["_z"])
     return clustered.sortWithinPartitions("_z", *columns).drop("_z")
 

@@ -115,13 +115,14 @@ def active_only(customers: DataFrame, flag: str = "is_active") -> DataFrame:
 def monthly_channel_sales(sales: DataFrame) -> DataFrame:
     """Units, revenue (quantity x unit price) and sale rows per calendar month and sales channel.
 
-    Rows without a date are left out; returns (negative quantities) reduce
+    Rows without a date are left out, and a sale loaded twice counts once; returns (negative quantities) reduce
     units and revenue.
     """
     month = F.trunc("transaction_date", "month").alias("month")
     revenue = F.col("quantity").cast("decimal(20,2)") * F.col("unit_price")
     return (
         sales.where(F.col("transaction_date").isNotNull())
+        .dropDuplicates(["sale_id"])
         .groupBy(month, "channel")
         .agg(
             F.sum("quantity").cast("bigint").alias("units"),

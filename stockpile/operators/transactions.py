@@ -6,6 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def settled(transactions: DataFrame) -> DataFrame:
+    """Transactions that were neither voided nor are still pending."""
+    return transactions.where(~F.coalesce(F.lower(F.trim("status")), F.lit("")).isin("voided", "pending"))
+
+
 def payment_method_totals(transactions: DataFrame) -> DataFrame:
     """Per payment method (trimmed, lower-cased; NULL is one group): transactions, amount, refunds.
 
@@ -25,17 +30,19 @@ def payment_method_totals(transactions: DataFrame) -> DataFrame:
 def customer_spend(transactions: DataFrame) -> DataFrame:
     """Per identified customer: transactions, net amount, refunds and first and last purchase time.
 
-    Guest transactions (no customer_id) are left out.
+    Guest transactions (no customer_id) and voided or pending ones are left
+    out. A purchase has a positive amount; a refund a negative one.
     """
+    purchase = F.when(F.col("amount") > 0, F.col("date"))
     return (
-        transactions.where(F.col("customer_id").isNotNull())
+        settled(transactions).where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(
             F.count(F.lit(1)).alias("transactions"),
             F.sum("amount").alias("net_amount"),
             F.count_if(F.col("amount") < 0).alias("refunds"),
-            F.min("date").alias("first_purchase"),
-            F.max("date").alias("last_purchase"),
+            F.min(purchase).alias("first_purchase"),
+            F.max(purchase).alias("last_purchase"),
         )
     )
 
@@ -43,13 +50,14 @@ def customer_spend(transactions: DataFrame) -> DataFrame:
 def customer_repeat_rate(transactions: DataFrame) -> DataFrame:
     """Per calendar month (UTC): identified customers, those with more than one purchase, and their share.
 
-    Guests and undated transactions are left out; refunds count as
-    transactions. Two aggregates, each combined on the map side: purchases
+    Guests, undated transactions, refunds and voided or pending transactions
+    are left out. Two aggregates, each combined on the map side: purchases
     per (month, customer), then customers per month.
     """
     month = F.trunc(F.to_date("date"), "month").alias("month")
     per_customer = (
-        transactions.where(F.col("customer_id").isNotNull() & F.col("date").isNotNull())
+        settled(transactions)
+        .where(F.col("customer_id").isNotNull() & F.col("date").isNotNull() & (F.col("amount") > 0))
         .groupBy(month, "customer_id")
         .agg(F.count(F.lit(1)).alias("purchases"))
     )

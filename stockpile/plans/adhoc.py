@@ -34,17 +34,14 @@ def run_sql(spark: SparkSession, sql: str, limit: int = DEFAULT_LIMIT) -> DataFr
     return df.limit(limit) if limit > 0 else df
 
 
-# Most rows a caller may bring back to the driver in one reply.
-MAX_COLLECT_ROWS = 100_000
+def query_result(spark: SparkSession, sql: str, limit: int = DEFAULT_LIMIT) -> dict | DataFrame:
+    """Columns, rows and row count of a query capped at ``limit`` rows.
 
-
-def collect_result(df: DataFrame, max_rows: int = MAX_COLLECT_ROWS) -> dict:
-    """Columns, rows and row count of a capped result, from a single collect.
-
-    Refuses results larger than ``max_rows`` instead of pulling them into
-    the driver; write those to a table instead.
+    Without a cap (``limit <= 0``) the result stays distributed: the lazy
+    DataFrame is returned instead.
     """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"result has more than {max_rows} rows; write it to a table instead")
+    df = run_sql(spark, sql, limit)
+    if limit <= 0:
+        return df
+    rows = df.collect()
     return {"columns": df.columns, "data": [r.asDict() for r in rows], "count": len(rows)}

@@ -24,10 +24,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpile.operators.layout import balanced_by_range
+from stockpile.operators.layout import balanced_by_range, estimated_parts
 
 
-DEFAULT_BUCKETS = 64
+# Least buckets of a new master; larger first loads get one for every 128 MiB.
+LEAST_BUCKETS = 16
 
 # Hidden folder beside the buckets recording the master's bucket count.
 LAYOUT_FOLDER = "_layout"
@@ -66,8 +67,12 @@ def read_master(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("bucket")
 
 
-def _bucket_count(spark: SparkSession, master_path: str, requested: int | None) -> int:
-    """The master's recorded bucket count; a new master records ``requested`` (or the default)."""
+def _bucket_count(spark: SparkSession, master_path: str, requested: int | None, first_load: DataFrame) -> int:
+    """The master's recorded bucket count; a new master records ``requested``, or one that fits its first load.
+
+    It is recorded before any data, so an interrupted first load leaves no
+    master whose buckets a later merge would look for in the wrong place.
+    """
     try:
         recorded = spark.read.json(f"{master_path}/{LAYOUT_FOLDER}").first()["buckets"]
     except AnalysisException:
@@ -76,7 +81,10 @@ def _bucket_count(spark: SparkSession, master_path: str, requested: int | None)
         if requested is not None and requested != recorded:
             raise ValueError(f"master at {master_path} has {recorded} buckets, not {requested}")
         return int(recorded)
-    return requested or DEFAULT_BUCKETS
+    buckets = requested or max(LEAST_BUCKETS, estimated_parts(first_load))
+    layout = spark.createDataFrame([(buckets,)], "buckets int")
+    layout.write.mode("overwrite").json(f"{master_path}/{LAYOUT_FOLDER}")
+    return buckets
 
 
 def merge_customers(
@@ -92,21 +100,23 @@ def merge_customers(
     The bucket count is fixed when the master is created and recorded
     beside it, so later merges always look in the right buckets.
     """
-    buckets = _bucket_count(spark, master_path, buckets)
+    buckets = _bucket_count(spark, master_path, buckets, changes)
     newest = newest_per_key(changes, key, version_col).withColumn("bucket", _bucket(key, buckets))
     columns = changes.columns
     exists = _exists(spark, master_path)
     if exists:
-        touched = newest.select("bucket").distinct()
-        current = spark.read.parquet(master_path).join(touched, "bucket", "left_semi")
+        # At most one number per bucket: as literals they prune the master's folders.
+        touched = [row.bucket for row in newest.select("bucket").distinct().collect()]
+        current = spark.read.parquet(master_path).where(F.col("bucket").isin(touched))
         combined = newest_per_key(
             current.select(*columns).unionByName(newest.select(*columns)), key, version_col
         ).withColumn("bucket", _bucket(key, buckets))
     else:
+        touched = range(buckets)
         combined = newest
     # Contiguous ranges of (bucket, row hash): every task writes one or two
     # bucket folders, and a large bucket is written by several tasks.
-    parts = max(buckets, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    parts = max(1, len(touched), estimated_parts(combined))
     combined = balanced_by_range(combined, parts, ["bucket"])
     if exists:
         # The merged rows are read from the folder about to be overwritten:
@@ -118,7 +128,4 @@ def merge_customers(
         .partitionBy("bucket")
         .parquet(master_path)
     )
-    if not exists:
-        layout = spark.createDataFrame([(buckets,)], "buckets int")
-        layout.write.mode("overwrite").json(f"{master_path}/{LAYOUT_FOLDER}")
     return read_master(spark, master_path)

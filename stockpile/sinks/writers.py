@@ -12,6 +12,7 @@ from stockpile.operators.layout import (
     TARGET_PART_BYTES,
     balanced_by_range,
     date_parts,
+    estimated_parts,
     part_count,
     zorder,
 )
@@ -50,13 +51,13 @@ def save_bucketed(
 
     Rows are first range-partitioned on their bucket number (the same
     ``pmod(hash(columns), num_buckets)`` Spark's bucketed writer uses),
-    with a whole-row hash as tiebreak, into ``max(num_buckets, text volume
-    / 128 MiB)`` tasks. Each task then writes one or two bucket files, and
-    a bucket holding a hot key is written by several tasks instead of one.
+    then on ``columns``, with a whole-row hash as tiebreak, into at least
+    ``num_buckets`` tasks of about 128 MiB. A bucket is sorted across its
+    files, and one holding a hot key is written by several tasks.
     """
     bucket = F.pmod(F.hash(*[F.col(c) for c in columns]), F.lit(num_buckets)).alias("_bucket")
-    parts = max(num_buckets, part_count(df))
-    laid_out = balanced_by_range(df.withColumn("_bucket", bucket), parts, ["_bucket"]).drop("_bucket")
+    parts = max(num_buckets, estimated_parts(df))
+    laid_out = balanced_by_range(df.withColumn("_bucket", bucket), parts, ["_bucket", *columns]).drop("_bucket")
     (
         laid_out.write.mode("errorifexists")
         .bucketBy(num_buckets, *columns)
@@ -70,10 +71,10 @@ def save_zordered(
 ) -> None:
     """Overwrite catalog table ``table`` with ``df`` clustered jointly on ``columns``.
 
-    ``files`` defaults to the session's shuffle partition count.
+    ``files`` defaults to the table's size over 128 MiB.
     """
     if files is None:
-        files = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        files = estimated_parts(df)
     zorder(df, columns, files).write.mode("overwrite").format("parquet").saveAsTable(table)
 
 
@@ -95,13 +96,11 @@ def write_by_date(
     """Write ``df`` partitioned by year/month/day of ``date_col`` in files of about ``target_bytes``.
 
     The row set is range-partitioned on (year, month, day) into
-    ``max(1, text volume / target_bytes)`` equal parts (at least one per
-    core of the cluster, so small tables are still written in parallel).
+    ``max(1, text volume / target_bytes)`` equal parts.
     Each task then writes about one target-size file into one or two date
     folders, a busy day is split over several tasks, and NULL dates land in
     the NULL partition.
     """
     parted = date_parts(df, date_col)
-    parts = max(part_count(df, target_bytes), df.sparkSession.sparkContext.defaultParallelism)
-    laid_out = balanced_by_range(parted, parts, ["year", "month", "day"])
+    laid_out = balanced_by_range(parted, part_count(df, target_bytes), ["year", "month", "day"])
     return write_parquet(laid_out, path, mode, ["year", "month", "day"])

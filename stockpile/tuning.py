@@ -26,11 +26,11 @@ def cluster_conf(
     """Spark settings for jobs reading about ``input_bytes`` on ``total_cores`` executor cores.
 
     The shuffle partition count is the input size over the target size,
-    between one and ten waves of tasks; AQE then merges the partitions that
+    and at least one per core; AQE then merges the partitions that
     aggregation has made small.
     """
     waves = math.ceil(input_bytes / target_partition_bytes)
-    partitions = min(max(total_cores, waves), 10 * total_cores)
+    partitions = max(total_cores, waves)
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -9,6 +9,9 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+# The business date of the test tables.
+os.environ["STOCKPILE_AS_OF"] = "2026-07-01"
+
 SOURCE_TABLES = (
     "inventory",
     "product_catalog",

@@ -35,7 +35,7 @@ from stockpile.operators.quality import (
 from stockpile.operators.runlog import alertable_errors, execution_summary, recent_errors
 from stockpile.operators.sales import sales_by_product, sales_since, transactions_since
 from stockpile.operators.schema import SchemaConflictError, conform_schema, merged_schema, union_evolved, widen
-from stockpile.plans.adhoc import NotAQueryError, collect_result, run_sql
+from stockpile.plans.adhoc import NotAQueryError, query_result, run_sql
 from stockpile.sinks.writers import append_log, snapshot_path, write_daily_snapshot
 from stockpile.storage import fresh_path
 
@@ -231,7 +231,8 @@ def test_sql_limit_and_command_rejection(spark):
     spark.createDataFrame([(i,) for i in range(5)], "v int").createOrReplaceTempView("five")
     assert run_sql(spark, "SELECT * FROM five", 0).count() == 5
     assert run_sql(spark, "SELECT * FROM five", -1).count() == 5
-    result = collect_result(run_sql(spark, "SELECT * FROM five ORDER BY v", 2))
+    assert query_result(spark, "SELECT * FROM five", 0).count() == 5
+    result = query_result(spark, "SELECT * FROM five ORDER BY v", 2)
     assert result["columns"] == ["v"] and result["count"] == 2
     with pytest.raises(NotAQueryError):
         run_sql(spark, "DROP VIEW five")
@@ -305,8 +306,11 @@ def test_key_hidden_from_plans(spark, capsys):
     df = spark.createDataFrame([("a@example.com",)], "email string")
     encrypt_column(df, "email", KEY).explain(True)
     plan = capsys.readouterr().out
-    assert KEY.hex() not in plan.lower() and "redacted" in plan
-    assert KEY.hex() not in str(spark.conf.get("spark.sql.redaction.string.regex")).lower()
+    encrypted = encrypt_column(df, "email", KEY)
+    encrypted.collect()
+    plan += encrypted._jdf.queryExecution().executedPlan().toString()
+    plan += encrypted._jdf.queryExecution().toString()
+    assert KEY.hex() not in plan.lower() and KEY.decode("latin-1") not in plan
 
 
 def test_mask_rules(spark):
@@ -419,7 +423,7 @@ def test_cluster_conf_sizes_partitions():
     from stockpile.tuning import cluster_conf
 
     big = cluster_conf(100 * 1024**4, total_cores=8000)
-    assert int(big["spark.sql.shuffle.partitions"]) == 80_000
+    assert int(big["spark.sql.shuffle.partitions"]) == 4 * 100 * 1024
     small = cluster_conf(10 * 1024**2, total_cores=8)
     assert int(small["spark.sql.shuffle.partitions"]) == 8
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
@@ -492,3 +496,64 @@ def test_recorded_topic_file_is_streamed_through_a_one_file_glob(tiny):
     path = f"{tiny}/sales_events.parquet"
     assert _stream_path(path) == f"{tiny}/sales_events.parque[t]"
     assert _stream_path(tiny) == tiny
+
+
+def test_customer_figures_leave_out_refunds_and_voided_purchases(spark):
+    from stockpile.operators.transactions import customer_repeat_rate, customer_spend
+
+    # made-up transactions
+    rows = [
+        (1, 10, "20.00", dt.datetime(2026, 5, 2), "completed"),
+        (2, 10, "-20.00", dt.datetime(2026, 5, 9), "completed"),
+        (3, 10, "99.00", dt.datetime(2026, 5, 1), "voided"),
+        (4, 11, "5.00", dt.datetime(2026, 5, 3), "completed"),
+        (5, 11, "6.00", dt.datetime(2026, 5, 4), None),
+        (6, None, "7.00", dt.datetime(2026, 5, 4), "completed"),
+    ]
+    frame = spark.createDataFrame(rows, "transaction_id long, customer_id long, a string, date timestamp, status string")
+    frame = frame.withColumn("amount", F.col("a").cast("decimal(12,2)"))
+    spend = {r.customer_id: r for r in customer_spend(frame).collect()}
+    assert (spend[10].transactions, float(spend[10].net_amount), spend[10].refunds) == (2, 0.0, 1)
+    assert spend[10].first_purchase == spend[10].last_purchase == dt.datetime(2026, 5, 2)
+    rate = customer_repeat_rate(frame).collect()
+    assert [(r.customers, r.repeat_customers, r.repeat_rate) for r in rate] == [(2, 1, 0.5)]
+
+
+def test_sales_figures_count_a_repeated_row_once_and_returns_are_no_sales(spark):
+    from stockpile.operators.inventory import category_turnover, dead_stock
+    from stockpile.operators.sales import monthly_channel_sales
+
+    # made-up sales, stock and catalog
+    day = dt.date(2026, 6, 3)
+    rows = [(1, day, "a", 2, "3.00", "web"), (1, day, "a", 2, "3.00", "web"), (2, day, "b", -1, "4.00", "web")]
+    sold = spark.createDataFrame(rows, "sale_id long, transaction_date date, product_id string, quantity int, p string, channel string")
+    sold = sold.withColumn("unit_price", F.col("p").cast("decimal(10,2)"))
+    stock = spark.createDataFrame([("a", 1, 8), ("a", 1, 8), ("b", 1, 5)], "product_id string, warehouse_id long, quantity int")
+    catalog = spark.createDataFrame([("a", "X > Y"), ("b", "X > Z")], "id string, category string")
+    month = monthly_channel_sales(sold).collect()
+    assert [(r.units, float(r.revenue), r.sale_rows) for r in month] == [(1, 2.0, 2)]
+    assert [r.product_id for r in dead_stock(stock, sold).collect()] == ["b"]
+    assert [(r.stock_units, r.units_sold) for r in category_turnover(stock, catalog, sold).collect()] == [(13, 1)]
+
+
+def test_numbers_sent_for_text_fields_are_null(spark):
+    # made-up messages
+    values = ['{"transaction_id": 7, "product_id": 8, "quantity": 1, "timestamp": 1750000000}']
+    frame = spark.createDataFrame([(v.encode(),) for v in values], "value binary")
+    assert tuple(decode_sales(frame).first()) == (None, None, 1, None)
+
+
+def test_small_merge_reads_and_rewrites_one_bucket(spark, tmp_path):
+    from stockpile.sinks.merge import merge_customers
+
+    # made-up customers
+    schema = "customer_id long, name string, updated_at timestamp"
+    first = [(i, f"n{i}", dt.datetime(2026, 1, 1)) for i in range(500)]
+    master = f"{tmp_path}/master"
+    merge_customers(spark, spark.createDataFrame(first, schema), master)
+    before = {p: p.stat().st_mtime_ns for p in (tmp_path / "master").glob("bucket=*/*.parquet")}
+    change = spark.createDataFrame([(3, "new", dt.datetime(2026, 2, 1))], schema)
+    merged = merge_customers(spark, change, master)
+    after = {p: p.stat().st_mtime_ns for p in (tmp_path / "master").glob("bucket=*/*.parquet")}
+    assert len({p.parent for p in before.keys() - after.keys()}) == 1
+    assert merged.count() == 500 and merged.where("name = 'new'").count() == 1

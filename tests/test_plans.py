@@ -144,17 +144,46 @@ def test_sales_are_combined_before_the_shuffle(spark, tiny):
     assert partial < exchange < final
 
 
-def test_broadcast_only_behind_a_size_check(spark, tiny):
-    from stockpile.operators.joins import broadcast_inner_join, fits_broadcast
+def test_small_side_is_broadcast_by_its_measured_size(spark, tiny):
+    from stockpile.operators.joins import broadcast_inner_join
 
+    inventory = spark.read.parquet(f"{tiny}/inventory.parquet")
+    layout = spark.read.parquet(f"{tiny}/warehouse_layout.parquet")
+    assert "BroadcastHashJoin" in formatted(broadcast_inner_join(inventory, layout, ["warehouse_id"]))
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        inventory = spark.read.parquet(f"{tiny}/inventory.parquet")
-        layout = spark.read.parquet(f"{tiny}/warehouse_layout.parquet")
-        assert fits_broadcast(layout) and not fits_broadcast(layout, max_rows=10)
-        assert not fits_broadcast(layout, max_bytes=100)
-        assert "BroadcastHashJoin" in formatted(broadcast_inner_join(inventory, layout, ["warehouse_id"]))
-        too_big = broadcast_inner_join(inventory, layout, ["warehouse_id"], max_small_rows=10)
-        assert "BroadcastHashJoin" not in formatted(too_big)
+        assert "SortMergeJoin" in formatted(broadcast_inner_join(inventory, layout, ["warehouse_id"]))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_shuffle_partitions_follow_the_data():
+    from stockpile.tuning import cluster_conf
+
+    settings = cluster_conf(100 * 10**12, total_cores=1000)
+    assert int(settings["spark.sql.shuffle.partitions"]) == -(-100 * 10**12 // (256 * 1024**2))
+
+
+def test_zorder_plan_holds_each_comparison_once(spark, tiny):
+    from stockpile.operators.layout import zorder
+
+    sales = spark.read.parquet(f"{tiny}/sales_history.parquet")
+    plan = zorder(sales, ["product_id", "quantity"], parts=4)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("CASE WHEN") < 100
+
+
+def test_bucket_files_are_sorted_one_after_another(spark, tiny):
+    from stockpile.sinks.writers import save_bucketed
+
+    sales = spark.read.parquet(f"{tiny}/sales_history.parquet")
+    spark.sql("CREATE DATABASE IF NOT EXISTS sorted_buckets")
+    save_bucketed(sales, "sorted_buckets.sales", 4, ["product_id"])
+    written = spark.table("sorted_buckets.sales").select("product_id", F.input_file_name().alias("file"))
+    files = {}
+    for row in written.collect():
+        files.setdefault(row.file, []).append(row.product_id or "")
+    buckets = {}
+    for name in sorted(files):
+        buckets.setdefault(name.rsplit("_", 1)[1], []).extend(files[name])
+    assert len(buckets) == 4 and all(ids == sorted(ids) for ids in buckets.values())
+    spark.sql("DROP DATABASE sorted_buckets CASCADE")
