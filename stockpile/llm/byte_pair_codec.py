@@ -92,6 +92,8 @@ def encode_documents(
 
     A null or empty text has an empty list; a repeated row is encoded like any
     other; further columns are ignored. Special strings are ordinary text.
+    The ids are found when the result is read; the documents' pieces stay in
+    the checkpoint folder for that.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,21 +118,20 @@ def encode_documents(
         lists = pa.LargeListArray.from_arrays(ends[block.bounds], pa.array(ids.astype(np.int32)))
         return pa.table({"doc_id": block.doc_ids, "token_ids": lists.cast(pa.list_(pa.int32()))})
 
-    spark = docs.sparkSession
     rows = docs.select(
         F.col(id_col).cast("long").alias("doc_id"), F.lit(False).alias("flag"), F.col(text_col).alias("text")
     )
-    with Workspace(spark) as work:
-        blocks = work.keep(word_blocks(rows, split_pieces), "pieces")
-        words = words_of(blocks).select("block", "slot", "word")
-        answers = (
-            words.repartition("word")
-            .sortWithinPartitions("word")
-            .mapInArrow(encode, "block long, slot int, ids binary")
-        )
-        texts = blocks.select("block", "doc_ids", "flags", "bounds", "codes")
-        encoded = texts.groupBy("block").cogroup(answers.groupBy("block"))
-        return work.result(encoded.applyInArrow(assemble, "doc_id long, token_ids array<int>"), "encoded")
+    with Workspace(docs.sparkSession) as work:
+        blocks = work.result(word_blocks(rows, split_pieces), "pieces")
+    words = words_of(blocks).select("block", "slot", "word")
+    answers = (
+        words.repartition("word")
+        .sortWithinPartitions("word")
+        .mapInArrow(encode, "block long, slot int, ids binary")
+    )
+    texts = blocks.select("block", "doc_ids", "flags", "bounds", "codes")
+    encoded = texts.groupBy("block").cogroup(answers.groupBy("block"))
+    return encoded.applyInArrow(assemble, "doc_id long, token_ids array<int>")
 
 
 def byte_buffer_of(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

@@ -39,7 +39,7 @@ class Workspace:
 
     def _write(self, df: DataFrame, label: str) -> tuple[DataFrame, str]:
         path = fresh_path(self.spark, label)
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path), path
 
     def _remove(self, path: str) -> None:
