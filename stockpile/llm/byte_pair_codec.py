@@ -1,10 +1,12 @@
 """Byte-level BPE encoding in which the whole corpus encodes each distinct word once, and decoding.
 
 Encoding splits texts where white space follows other text. No match of the
-split pattern crosses such a place, so the pieces encode independently. The
-pieces of all documents meet in a shuffle by spelling; there each distinct
-one is encoded once, and the ids go back to the documents' positions.
-Decoding looks up every id in the token-byte table.
+split pattern crosses such a place, so the pieces encode independently. Documents
+are held in blocks, each with its distinct pieces dealt by spelling into
+parts. A part of all blocks meets in one task, which encodes each distinct
+piece once; the ids go back to the documents' positions. Pieces and ids
+travel packed, one row for each block and part, so a frequent piece makes no
+task larger than others. Decoding looks up every id in the token-byte table.
 """
 
 from __future__ import annotations
@@ -15,11 +17,13 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockpile.llm.word_blocks import Block, word_blocks, words_of
-from stockpile.llm.words import SPACE, Words, as_array, byte_buffer
+from stockpile.llm.word_blocks import BLOCK_BYTES, gathered, packed, unpacked
+from stockpile.llm.words import SPACE, Words, as_array, byte_buffer, hashes, text_slices
 from stockpile.llm.workspace import Workspace
 
 #: The split pattern published with the rank files.
@@ -30,6 +34,19 @@ WIDE_SPACE = [
     for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 ]
 TOKENS_AT_ONCE = 4 << 20
+#: A task that has met this many distinct pieces forgets them and encodes anew what recurs.
+PIECES_KNOWN = 2_000_000
+
+BLOCKS = pa.schema(
+    {
+        "block": pa.int64(),
+        "doc_ids": pa.list_(pa.int64()),
+        "bounds": pa.binary(),
+        "codes": pa.binary(),
+        "parts": pa.binary(),
+        "dealt": pa.list_(pa.struct({"part": pa.int32(), "pieces": pa.binary()})),
+    }
+)
 
 
 @lru_cache(maxsize=4)
@@ -96,54 +113,108 @@ def encode_documents(
     the checkpoint folder for that.
     """
 
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 32
+        for n, texts in enumerate(text_slices(gathered(batches), BLOCK_BYTES)):
+            pieces = split_pieces(texts.column("text"))
+            part = (hashes(pieces.distinct) % np.uint64(parts)).astype(np.int64)
+            often = np.bincount(pieces.codes, minlength=len(part))
+            by_count = np.argsort(-often, kind="stable")
+            slot = np.empty(len(part), np.int64)
+            slot[by_count] = np.arange(len(part))
+            part = part[by_count]
+            order = np.argsort(part, kind="stable")
+            ends = np.searchsorted(part[order], np.arange(parts + 1))
+            dealt = pieces.distinct.take(pa.array(by_count[order]))
+            lists = [
+                {"part": k, "pieces": pack_runs(*byte_buffer_of(dealt.slice(ends[k], ends[k + 1] - ends[k])))}
+                for k in np.flatnonzero(np.diff(ends)).tolist()
+            ]
+            yield pa.RecordBatch.from_pylist(
+                [
+                    {
+                        "block": first + n,
+                        "doc_ids": texts.column("doc_id").to_pylist(),
+                        "bounds": pieces.bounds.astype("<i8").tobytes(),
+                        "codes": packed(slot[pieces.codes]),
+                        "parts": packed(part),
+                        "dealt": lists,
+                    }
+                ],
+                BLOCKS,
+            )
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = load_encoding(ranks_file, pattern)
-        last, last_ids = None, b""
+        known: dict[bytes, bytes] = {}
         for rows in batches:
-            coded = rows.column("word").dictionary_encode()
-            ids = []
-            for word in coded.dictionary.to_pylist():
-                if word != last:
-                    last = word
-                    last_ids = np.array(encoding.encode_ordinary(word.decode()), "<u4").tobytes()
-                ids.append(last_ids)
-            found = pa.array(ids, pa.binary()).take(coded.indices)
-            yield pa.record_batch({"block": rows.column("block"), "slot": rows.column("slot"), "ids": found})
+            found = []
+            for data in rows.column("pieces"):
+                offsets, letters = unpack_runs(data.as_py())
+                pieces = as_array(letters, offsets).to_pylist()
+                if len(known) > PIECES_KNOWN:
+                    known.clear()
+                for piece in pieces:
+                    if piece not in known:
+                        known[piece] = np.array(encoding.encode_ordinary(piece.decode()), "<u4").tobytes()
+                ids = [known[piece] for piece in pieces]
+                ends = np.cumsum([0, *map(len, ids)])
+                found.append(pack_runs(ends // 4, np.frombuffer(b"".join(ids), "<u4")))
+            yield pa.record_batch(
+                {"block": rows.column("block"), "part": rows.column("part"), "ids": pa.array(found, pa.binary())}
+            )
 
     def assemble(blocks: pa.Table, answers: pa.Table) -> pa.Table:
-        block = Block(blocks.select(["doc_ids", "flags", "bounds", "codes"]).to_pylist()[0])
-        answers = answers.sort_by("slot")
-        offsets, data = byte_buffer_of(answers.column("ids"))
-        ids, ends = gather(offsets // 4, data.view("<u4"), block.codes)
-        lists = pa.LargeListArray.from_arrays(ends[block.bounds], pa.array(ids.astype(np.int32)))
-        return pa.table({"doc_id": block.doc_ids, "token_ids": lists.cast(pa.list_(pa.int32()))})
-
-    rows = docs.select(
-        F.col(id_col).cast("long").alias("doc_id"), F.lit(False).alias("flag"), F.col(text_col).alias("text")
-    )
+        block = blocks.to_pylist()[0]
+        order = np.argsort(unpacked(block["parts"]), kind="stable")
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        runs = [unpack_runs(data, "<u4") for data in answers.sort_by("part").column("ids").to_pylist()]
+        sizes = np.concatenate([np.zeros(1, np.int64), *(np.diff(offsets) for offsets, _ in runs)])
+        data = np.concatenate([np.zeros(0, np.uint32), *(ids for _, ids in runs)])
+        ids, ends = gather(np.cumsum(sizes), data, place[unpacked(block["codes"])])
+        bounds = np.frombuffer(block["bounds"], "<i8")
+        lists = pa.LargeListArray.from_arrays(ends[bounds], pa.array(ids.astype(np.int32)))
+        return pa.table({"doc_id": pa.array(block["doc_ids"], pa.int64()), "token_ids": lists.cast(pa.list_(pa.int32()))})
+
     with Workspace(docs.sparkSession) as work:
-        blocks = work.result(word_blocks(rows, split_pieces), "pieces")
-    words = words_of(blocks).select("block", "slot", "word")
+        schema = (
+            "block long, doc_ids array<long>, bounds binary, codes binary, parts binary, "
+            "dealt array<struct<part: int, pieces: binary>>"
+        )
+        blocks = work.result(rows.mapInArrow(blocks_of, schema), "pieces")
     answers = (
-        words.repartition("word")
-        .sortWithinPartitions("word")
-        .mapInArrow(encode, "block long, slot int, ids binary")
+        blocks.select("block", F.inline("dealt"))
+        .repartition("part")
+        .mapInArrow(encode, "block long, part int, ids binary")
     )
-    texts = blocks.select("block", "doc_ids", "flags", "bounds", "codes")
+    texts = blocks.select("block", "doc_ids", "bounds", "codes", "parts")
     encoded = texts.groupBy("block").cogroup(answers.groupBy("block"))
     return encoded.applyInArrow(assemble, "doc_id long, token_ids array<int>")
 
 
-def byte_buffer_of(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """Offsets and bytes of a binary column."""
-    values = column.combine_chunks().cast(pa.large_binary())
-    if isinstance(values, pa.ChunkedArray):
-        values = pa.concat_arrays(values.chunks) if values.num_chunks else pa.array([], pa.large_binary())
+def pack_runs(offsets: np.ndarray, data: np.ndarray) -> bytes:
+    """Runs ``data[offsets[i]:offsets[i + 1]]`` as compressed bytes: their number, their sizes and their contents."""
+    sizes = np.diff(offsets).astype("<u4")
+    return zstandard.compress(np.array([len(sizes)], "<u4").tobytes() + sizes.tobytes() + data.tobytes(), 3)
+
+
+def unpack_runs(packed_runs: bytes, kind: str = "u1") -> tuple[np.ndarray, np.ndarray]:
+    """Offsets and contents of :func:`pack_runs`; ``kind`` is the type of the contents."""
+    data = zstandard.decompress(packed_runs)
+    count = int(np.frombuffer(data, "<u4", 1)[0])
+    sizes = np.frombuffer(data, "<u4", count, 4).astype(np.int64)
+    return np.concatenate(([0], np.cumsum(sizes))), np.frombuffer(data, kind, offset=4 + 4 * count)
+
+
+def byte_buffer_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Offsets and bytes of a binary column without nulls."""
     _, offsets, data = values.buffers()
-    if data is None:
-        return np.zeros(len(values) + 1, np.int64), np.zeros(0, np.uint8)
-    bounds = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
-    return bounds - bounds[0], np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]
+    bounds = np.frombuffer(offsets, np.int32)[values.offset : values.offset + len(values) + 1]
+    return bounds - bounds[0], np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]]
 
 
 def decode_documents(encoded: DataFrame, ranks_file: str) -> DataFrame:
