@@ -33,9 +33,10 @@ WIDE_SPACE = [
     chr(c).encode()
     for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 ]
-TOKENS_AT_ONCE = 4 << 20
+TOKENS_AT_ONCE = 1 << 20
+ITEMS_AT_ONCE = 1 << 18
 #: A task that has met this many distinct pieces forgets them and encodes anew what recurs.
-PIECES_KNOWN = 2_000_000
+PIECES_KNOWN = 500_000
 
 BLOCKS = pa.schema(
     {
@@ -92,10 +93,15 @@ def split_pieces(texts: pa.Array) -> Words:
 
 def gather(offsets: np.ndarray, data: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The runs ``data[offsets[i]:offsets[i + 1]]`` of all ``items`` joined, and where each begins."""
-    sizes = (offsets[1:] - offsets[:-1])[items]
+    sizes = np.diff(offsets)[items]
     ends = np.concatenate(([0], np.cumsum(sizes)))
-    places = np.arange(ends[-1]) + np.repeat(offsets[items] - ends[:-1], sizes)
-    return data[places], ends
+    found = np.empty(ends[-1], data.dtype)
+    for start in range(0, len(items), ITEMS_AT_ONCE):
+        stop = min(start + ITEMS_AT_ONCE, len(items))
+        shift = offsets[items[start:stop]] - ends[start:stop]
+        places = np.arange(ends[start], ends[stop]) + np.repeat(shift, sizes[start:stop])
+        found[ends[start] : ends[stop]] = data[places]
+    return found, ends
 
 
 def encode_documents(

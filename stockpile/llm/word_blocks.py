@@ -78,7 +78,7 @@ def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held.append(batch)
         size += batch.nbytes
         if size >= BLOCK_BYTES:
-            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            yield from held if len(held) == 1 else pa.Table.from_batches(held).combine_chunks().to_batches()
             held, size = [], 0
     if held:
         yield from pa.Table.from_batches(held).combine_chunks().to_batches()
