@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockpile.llm.word_blocks import BLOCK_BYTES, gathered, packed, unpacked
-from stockpile.llm.words import SPACE, Words, as_array, byte_buffer, hashes, text_slices
+from stockpile.llm.words import SPACE, Words, as_array, byte_buffer, hashes, release_memory, text_slices
 from stockpile.llm.workspace import Workspace
 
 #: The split pattern published with the rank files.
@@ -172,6 +172,8 @@ def encode_documents(
             yield pa.record_batch(
                 {"block": rows.column("block"), "part": rows.column("part"), "ids": pa.array(found, pa.binary())}
             )
+        known.clear()
+        release_memory()
 
     def assemble(blocks: pa.Table, answers: pa.Table) -> pa.Table:
         block = blocks.to_pylist()[0]
@@ -183,6 +185,8 @@ def encode_documents(
         data = np.concatenate([np.zeros(0, np.uint32), *(ids for _, ids in runs)])
         ids, ends = gather(np.cumsum(sizes), data, place[unpacked(block["codes"])])
         bounds = np.frombuffer(block["bounds"], "<i8")
+        del data, runs, place, order
+        release_memory()
         lists = pa.LargeListArray.from_arrays(ends[bounds], pa.array(ids.astype(np.int32)))
         return pa.table({"doc_id": pa.array(block["doc_ids"], pa.int64()), "token_ids": lists.cast(pa.list_(pa.int32()))})
 
@@ -243,6 +247,7 @@ def decode_documents(encoded: DataFrame, ranks_file: str) -> DataFrame:
                 texts = as_array(joined, ends[own])
                 yield pa.RecordBatch.from_arrays([*part.columns, texts], ["doc_id", "token_ids", "decoded"])
                 start += part.num_rows
+            release_memory()
 
     rows = encoded.select("doc_id", "token_ids")
     return rows.mapInArrow(decode, "doc_id long, token_ids array<int>, decoded binary")

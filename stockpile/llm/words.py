@@ -40,6 +40,13 @@ def text_slices(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[p
             stop = min(max(stop, start + 1), batch.num_rows)
             yield batch.slice(start, stop - start)
             start = stop
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system, as Python workers live on after their task."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def byte_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
