@@ -152,6 +152,8 @@ def encode_documents(
                 ],
                 BLOCKS,
             )
+            del pieces, part, often, by_count, slot, order, dealt, lists
+            release_memory()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = load_encoding(ranks_file, pattern)

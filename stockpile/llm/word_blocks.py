@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from stockpile.llm.words import Words, text_slices
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 12 << 20
 SCHEMA = "block long, doc_ids array<long>, flags binary, bounds binary, codes binary, words array<binary>, counts array<long>"
 
 
