@@ -112,6 +112,7 @@ def ngram_components(
         firsts = work.keep(equal.groupBy("digest").agg(F.min("doc_id").alias("same")), "first-of-equal")
         same = work.keep(equal.join(firsts, "digest").select("doc_id", "same", "n").distinct(), "equal-sets")
         copies = same.select(F.col("doc_id").alias("a"), F.col("same").alias("b"))
+        members = same.where("doc_id = same").select("doc_id", "n")
 
         def represented(pairs: DataFrame) -> DataFrame:
             """Pairs of documents as distinct pairs of the first documents with equal sets."""
@@ -122,9 +123,10 @@ def ngram_components(
 
         def linked(pairs: DataFrame, label: str) -> DataFrame:
             """The pairs that pass the filters of all orders and the exact comparison."""
-            short = sets.select("doc_id", F.size("grams").alias("n"), "second", "third")
-            one, other = renamed(short, "a"), renamed(short, "b")
-            passed = pairs.join(one, "a").join(other, "b").where(near_sizes("n_a", "n_b", percent))
+            sized = pairs.join(renamed(members, "a"), "a").join(renamed(members, "b"), "b")
+            sized = work.keep(sized.where(near_sizes("n_a", "n_b", percent)).select("a", "b"), f"{label}-near-sizes")
+            short = sets.select("doc_id", "second", "third")
+            passed = sized.join(renamed(short, "a"), "a").join(renamed(short, "b"), "b")
             passed = passed.where("arrays_overlap(second_a, second_b) and arrays_overlap(third_a, third_b)")
             passed = work.keep(passed.select("a", "b"), f"{label}-candidates")
             full = sets.select("doc_id", "grams")
@@ -136,7 +138,6 @@ def ngram_components(
             return work.keep(shared.where(f"100 * shared >= {percent} * (sizes - shared)").select("a", "b"), label)
 
         # The first and last document of each key lead: every other one is compared with both.
-        members = same.where("doc_id = same").select("doc_id", "n")
         big = work.keep(many.join(members, "doc_id"), "large-key-members")
         ends = work.keep(big.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")), "leaders")
         led = big.join(ends, "key")
