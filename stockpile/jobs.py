@@ -3,7 +3,8 @@
 Every job takes a SparkSession and the folder that holds the source
 tables as Parquet (``<source_dir>/<table>.parquet``: inventory,
 product_catalog, warehouse_layout, customer_data, store_transactions,
-sales_history, sales_events, price_list, execution_metrics, error_log)
+sales_history, sales_events, price_list, execution_metrics, error_log,
+store_directory, stock_archive)
 and returns a DataFrame. Jobs that write (sinks, tables, streams) write
 under a fresh folder inside the session's checkpoint directory and return
 what they wrote, read back.
@@ -27,7 +28,7 @@ from stockpile.functions.privacy import decrypt_column, encrypt_column, mask_pii
 from stockpile.functions.sales_json import decode_sales
 from stockpile.operators import catalog as catalog_ops
 from stockpile.operators import inventory as inv
-from stockpile.operators import joins, layout, pricing, quality, runlog, sales, transactions
+from stockpile.operators import history, joins, layout, planning, pricing, quality, runlog, sales, transactions
 from stockpile.operators.schema import conform_schema, union_evolved
 from stockpile.operators.events import late_messages, malformed_messages
 from stockpile.plans import daily
@@ -415,6 +416,75 @@ def customer_repeat_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     return transactions.customer_repeat_rate(_table(spark, source_dir, "store_transactions"))
 
 
+# --- planning and history -----------------------------------------------------------
+
+
+def abc_classes(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Products classed A, B or C by their share of the last year's revenue."""
+    return planning.abc_classes(sales_history_window(spark, source_dir, as_of))
+
+
+def inventory_valuation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Value of each warehouse's stock at current prices, with its unpriced units."""
+    return planning.inventory_valuation(_table(spark, source_dir, "inventory"), _table(spark, source_dir, "price_list"))
+
+
+def warehouse_sales_velocity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units sold per week by the stores that each warehouse supplies."""
+    return planning.warehouse_sales_velocity(
+        _table(spark, source_dir, "sales_history"), _table(spark, source_dir, "store_directory")
+    )
+
+
+def demand_forecast(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Units each product should sell in the next 30 days, with a backtest on the last 30."""
+    start = sales.as_of_date(_as_of(spark, as_of))
+    return planning.demand_forecast(_table(spark, source_dir, "sales_history"), start)
+
+
+def stream_history_reconciliation(spark: SparkSession, source_dir: str, as_of=None, days: int = 7) -> DataFrame:
+    """Streamed against booked units per day and product over the ``days`` days before as_of."""
+    end = sales.as_of_date(_as_of(spark, as_of))
+    streamed = sales_stream.first_deliveries(_table(spark, source_dir, "sales_events"))
+    booked = _table(spark, source_dir, "sales_history")
+    return planning.reconcile_sales(streamed, booked, end - dt.timedelta(days=days), end - dt.timedelta(days=1))
+
+
+def customer_history(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Every customer version with the time it was valid, merged twice into ``target``; reruns change nothing."""
+    target = target or f"{fresh_path(spark, 'customer_history')}/history"
+    versions = _table(spark, source_dir, "customer_data")
+    merge.merge_history(spark, versions, target)
+    return merge.merge_history(spark, versions, target)
+
+
+def snapshot_changes(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Change in stock and turnover between the last two mornings before as_of."""
+    end = sales.as_of_date(_as_of(spark, as_of))
+    return history.snapshot_changes(
+        _table(spark, source_dir, "stock_archive"),
+        _table(spark, source_dir, "sales_history"),
+        end - dt.timedelta(days=2),
+        end - dt.timedelta(days=1),
+    )
+
+
+def snapshot_backfill(
+    spark: SparkSession, source_dir: str, target: str | None = None, days: list[dt.date] | None = None
+) -> DataFrame:
+    """Turnover snapshots of ``days`` (all archived ones by default) rebuilt under ``target``, read back."""
+    archive = _table(spark, source_dir, "stock_archive")
+    if days is None:
+        days = [row.stock_date for row in archive.select("stock_date").distinct().collect()]
+    rebuilt = history.dated_turnover(
+        archive, _table(spark, source_dir, "product_catalog"), _table(spark, source_dir, "sales_history"), days
+    )
+    target = target or fresh_path(spark, "backfill")
+    parts = max(len(days), layout.estimated_parts(archive))
+    paths = writers.write_snapshots(rebuilt, target, "stock_date", days, fresh_path(spark, "rebuilt_days"), parts)
+    return spark.read.parquet(*paths) if paths else rebuilt
+
+
 # --- run logs ----------------------------------------------------------------------
 
 
@@ -1003,3 +1073,91 @@ FROM (SELECT CAST(date_trunc('month', CAST(timezone('UTC', "date") AS DATE)) AS
       GROUP BY 1, 2)
 GROUP BY month
 """
+
+# Sales, each counted once however often it was loaded.
+_SALES_ONCE = "(SELECT DISTINCT ON (sale_id) * FROM sales_history)"
+
+ABC_CLASSES_SQL = f"""
+WITH products AS (
+    SELECT product_id, CAST(SUM(CAST(quantity AS DECIMAL(10, 0)) * unit_price) AS DECIMAL(38, 2)) AS revenue
+    FROM {_SALES_ONCE}
+    WHERE transaction_date >= DATE '2025-07-01' AND product_id IS NOT NULL
+        AND quantity IS NOT NULL AND unit_price IS NOT NULL
+    GROUP BY product_id
+), shares AS (
+    SELECT product_id, revenue,
+        CAST(COALESCE(SUM(GREATEST(revenue, 0)) OVER (
+            ORDER BY revenue DESC GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS DOUBLE)
+            / NULLIF(CAST(SUM(GREATEST(revenue, 0)) OVER () AS DOUBLE), 0) AS share_above
+    FROM products
+)
+SELECT *, CASE WHEN share_above < 0.8 THEN 'A' WHEN share_above < 0.95 THEN 'B' ELSE 'C' END AS class FROM shares
+"""
+
+INVENTORY_VALUATION_SQL = """
+SELECT warehouse_id,
+    CAST(SUM(CAST(quantity AS DECIMAL(20, 0)) * current_price) AS DECIMAL(38, 2)) AS stock_value,
+    CAST(COALESCE(SUM(quantity) FILTER (current_price IS NULL), 0) AS BIGINT) AS unpriced_units
+FROM (SELECT DISTINCT * FROM inventory) LEFT JOIN price_list USING (product_id)
+GROUP BY warehouse_id
+"""
+
+WAREHOUSE_SALES_VELOCITY_SQL = f"""
+SELECT warehouse_id, CAST(DATE_TRUNC('week', transaction_date) AS DATE) AS week_start,
+    CAST(COALESCE(SUM(quantity), 0) AS BIGINT) AS units
+FROM {_SALES_ONCE} LEFT JOIN store_directory USING (store_id)
+WHERE transaction_date IS NOT NULL
+GROUP BY ALL
+"""
+
+STREAM_HISTORY_RECONCILIATION_SQL = f"""
+WITH sides AS (
+    SELECT CAST(timestamp AS DATE) AS day, TRIM(product_id) AS product_id, quantity AS streamed, 0 AS booked
+    FROM ({SALES_STREAM_DEDUP_SQL})
+    UNION ALL
+    SELECT transaction_date, TRIM(product_id), 0, quantity FROM {_SALES_ONCE}
+)
+SELECT day, product_id, CAST(COALESCE(SUM(streamed), 0) AS BIGINT) AS streamed_units,
+    CAST(COALESCE(SUM(booked), 0) AS BIGINT) AS booked_units, streamed_units - booked_units AS difference
+FROM sides WHERE day BETWEEN DATE '2026-06-24' AND DATE '2026-06-30'
+GROUP BY day, product_id
+"""
+
+CUSTOMER_HISTORY_SQL = """
+WITH versions AS (SELECT DISTINCT * FROM customer_data)
+SELECT *, valid_to IS NULL AS is_current
+FROM (
+    SELECT v.*, (SELECT MIN(later.updated_at) FROM versions later WHERE later.customer_id = v.customer_id
+        AND (later.updated_at > v.updated_at OR v.updated_at IS NULL)) AS valid_to
+    FROM versions v
+)
+"""
+
+_SOLD_BEFORE = """
+SELECT stock_date, product_id, CAST(SUM(quantity) AS BIGINT) AS total_sales
+FROM sales_history JOIN (SELECT DISTINCT stock_date FROM stock_archive)
+    ON transaction_date >= stock_date - 30 AND transaction_date < stock_date
+GROUP BY stock_date, product_id
+"""
+
+SNAPSHOT_BACKFILL_SQL = f"""
+SELECT a.*, c.product_id AS catalog_product_id, c.* EXCLUDE (id, product_id), total_sales,
+    CAST(total_sales AS DOUBLE) / NULLIF(a.quantity, 0) AS turnover_ratio
+FROM stock_archive a LEFT JOIN product_catalog c ON a.product_id = c.id
+LEFT JOIN ({_SOLD_BEFORE}) s ON s.stock_date = a.stock_date AND s.product_id = a.product_id
+"""
+
+SNAPSHOT_CHANGES_SQL = f"""
+WITH days AS (
+    SELECT stock_date, product_id, warehouse_id, CAST(SUM(quantity) AS BIGINT) AS quantity,
+        CAST(ANY_VALUE(total_sales) AS DOUBLE) / NULLIF(SUM(quantity), 0) AS turnover
+    FROM (SELECT DISTINCT * FROM stock_archive) LEFT JOIN ({_SOLD_BEFORE}) USING (stock_date, product_id)
+    WHERE product_id IS NOT NULL AND warehouse_id IS NOT NULL
+    GROUP BY ALL
+)
+SELECT product_id, warehouse_id, b.quantity AS quantity_before, a.quantity AS quantity_after,
+    a.quantity - b.quantity AS quantity_change, b.turnover AS turnover_before, a.turnover AS turnover_after,
+    a.turnover - b.turnover AS turnover_change
+FROM (FROM days WHERE stock_date = DATE '2026-06-29') b
+FULL JOIN (FROM days WHERE stock_date = DATE '2026-06-30') a USING (product_id, warehouse_id)
+"""

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from stockpile.operators.sales import sales_by_product
 
 
-def _ratio(numerator: Column, denominator: Column) -> Column:
+def ratio(numerator: Column, denominator: Column) -> Column:
     """numerator / denominator as double; NULL when either is NULL or the divisor is 0."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
 
@@ -65,7 +65,7 @@ def inventory_turnover(
     return joined.select(
         *[F.col(c) for c in inventory.columns],
         F.col("total_sales"),
-        _ratio(F.col("total_sales"), F.col("quantity")).alias("turnover_ratio"),
+        ratio(F.col("total_sales"), F.col("quantity")).alias("turnover_ratio"),
     )
 
 
@@ -122,7 +122,7 @@ def normalized_capacity(layout: DataFrame) -> DataFrame:
     over an empty partition spec, which would pull every row into one task.
     """
     top = layout.select(F.max("capacity")).scalar()
-    return layout.withColumn("normalized_capacity", _ratio(F.col("capacity"), top))
+    return layout.withColumn("normalized_capacity", ratio(F.col("capacity"), top))
 
 
 def warehouse_fill_rate(inventory: DataFrame, layout: DataFrame) -> DataFrame:
@@ -142,7 +142,7 @@ def warehouse_fill_rate(inventory: DataFrame, layout: DataFrame) -> DataFrame:
         "warehouse_id",
         "capacity",
         "stock_units",
-        _ratio(F.col("stock_units"), F.col("capacity")).alias("fill_ratio"),
+        ratio(F.col("stock_units"), F.col("capacity")).alias("fill_ratio"),
     )
 
 
@@ -202,5 +202,5 @@ def category_turnover(
         "top_category",
         "stock_units",
         "units_sold",
-        _ratio(F.col("units_sold"), F.col("stock_units")).alias("turnover_ratio"),
+        ratio(F.col("units_sold"), F.col("stock_units")).alias("turnover_ratio"),
     )

@@ -1,4 +1,4 @@
-"""Keyed upsert of customer versions into a customer master stored as Parquet.
+"""Keyed merges of customer versions into a customer master, or into a history of all versions, stored as Parquet.
 
 The master is a Parquet folder hash-partitioned into ``bucket=<n>``
 sub-folders by customer id. A merge:
@@ -20,8 +20,10 @@ never rewritten.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockpile.operators.layout import balanced_by_range, estimated_parts
@@ -87,6 +89,18 @@ def _bucket_count(spark: SparkSession, master_path: str, requested: int | None,
     return buckets
 
 
+def with_validity(versions: DataFrame, key: str = "customer_id", version_col: str = "updated_at") -> DataFrame:
+    """Distinct versions with the time until which each is valid.
+
+    ``valid_to`` is the next later ``version_col`` of the same key, NULL for
+    the latest version. A NULL ``version_col`` is earlier than any other.
+    """
+    order = F.coalesce(F.unix_micros(version_col), F.lit(-(2**62)))
+    later = Window.partitionBy(key).orderBy(order.desc()).rangeBetween(Window.unboundedPreceding, -1)
+    dated = versions.distinct().withColumn("valid_to", F.min(version_col).over(later))
+    return dated.withColumn("is_current", F.col("valid_to").isNull())
+
+
 def merge_customers(
     spark: SparkSession,
     changes: DataFrame,
@@ -95,25 +109,53 @@ def merge_customers(
     version_col: str = "updated_at",
     buckets: int | None = None,
 ) -> DataFrame:
-    """Merge ``changes`` into the master at ``master_path`` (created if absent); returns the master.
+    """Merge ``changes`` into the master at ``master_path`` (created if absent); returns the master."""
+    return _merge(spark, changes, master_path, key, lambda rows: newest_per_key(rows, key, version_col), buckets)
+
+
+def merge_history(
+    spark: SparkSession,
+    versions: DataFrame,
+    history_path: str,
+    key: str = "customer_id",
+    version_col: str = "updated_at",
+    buckets: int | None = None,
+) -> DataFrame:
+    """Add ``versions`` to the history at ``history_path`` (created if absent); returns the history.
+
+    Every version is kept once, with the time it was valid. Versions may
+    arrive in any order and more than once.
+    """
+    return _merge(spark, versions, history_path, key, lambda rows: with_validity(rows, key, version_col), buckets)
+
+
+def _merge(
+    spark: SparkSession,
+    changes: DataFrame,
+    master_path: str,
+    key: str,
+    resolve: Callable[[DataFrame], DataFrame],
+    buckets: int | None,
+) -> DataFrame:
+    """Rewrite the buckets that ``changes`` touch with what ``resolve`` makes of their old and new rows.
 
     The bucket count is fixed when the master is created and recorded
     beside it, so later merges always look in the right buckets.
     """
     buckets = _bucket_count(spark, master_path, buckets, changes)
-    newest = newest_per_key(changes, key, version_col).withColumn("bucket", _bucket(key, buckets))
+    incoming = resolve(changes).withColumn("bucket", _bucket(key, buckets))
     columns = changes.columns
     exists = _exists(spark, master_path)
     if exists:
         # At most one number per bucket: as literals they prune the master's folders.
-        touched = [row.bucket for row in newest.select("bucket").distinct().collect()]
+        touched = [row.bucket for row in incoming.select("bucket").distinct().collect()]
         current = spark.read.parquet(master_path).where(F.col("bucket").isin(touched))
-        combined = newest_per_key(
-            current.select(*columns).unionByName(newest.select(*columns)), key, version_col
-        ).withColumn("bucket", _bucket(key, buckets))
+        combined = resolve(current.select(*columns).unionByName(incoming.select(*columns))).withColumn(
+            "bucket", _bucket(key, buckets)
+        )
     else:
         touched = range(buckets)
-        combined = newest
+        combined = incoming
     # Contiguous ranges of (bucket, row hash): every task writes one or two
     # bucket folders, and a large bucket is written by several tasks.
     parts = max(1, len(touched), estimated_parts(combined))

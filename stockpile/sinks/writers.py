@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -41,6 +42,23 @@ def write_daily_snapshot(df: DataFrame, root: str, as_of, name: str = "inventory
     return write_parquet(df, snapshot_path(root, as_of, name), "overwrite")
 
 
+def write_snapshots(
+    df: DataFrame, root: str, date_col: str, days: Sequence[dt.date], staging_path: str, parts: int
+) -> list[str]:
+    """Write the rows of each of ``days`` as that day's snapshot; returns the snapshots' paths.
+
+    All days are computed in one pass of ``parts`` write tasks, into the new
+    folder ``staging_path``; each day is then copied from its own folder there. Snapshots of other days stay as they are.
+    """
+    spark = df.sparkSession
+    staged = balanced_by_range(df, parts, [date_col]).withColumn("_day", F.col(date_col))
+    write_parquet(staged, staging_path, "errorifexists", ["_day"])
+    rows = spark.read.schema(staged.schema).parquet(staging_path)
+    return [
+        write_daily_snapshot(rows.where(F.col("_day") == F.lit(day)).drop("_day"), root, day) for day in sorted(days)
+    ]
+
+
 def save_bucketed(
     df: DataFrame, table: str, num_buckets: int, columns: Sequence[str]
 ) -> None:

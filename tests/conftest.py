@@ -23,6 +23,8 @@ SOURCE_TABLES = (
     "price_list",
     "execution_metrics",
     "error_log",
+    "store_directory",
+    "stock_archive",
 )
 
 

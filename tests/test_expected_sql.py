@@ -76,6 +76,13 @@ CASES = {
     "customer_spend": (jobs.customer_spend, jobs.CUSTOMER_SPEND_SQL),
     "category_turnover": (jobs.category_turnover, jobs.CATEGORY_TURNOVER_SQL),
     "customer_repeat_rate": (jobs.customer_repeat_rate, jobs.CUSTOMER_REPEAT_RATE_SQL),
+    "abc_classes": (jobs.abc_classes, jobs.ABC_CLASSES_SQL),
+    "inventory_valuation": (jobs.inventory_valuation, jobs.INVENTORY_VALUATION_SQL),
+    "warehouse_sales_velocity": (jobs.warehouse_sales_velocity, jobs.WAREHOUSE_SALES_VELOCITY_SQL),
+    "stream_history_reconciliation": (jobs.stream_history_reconciliation, jobs.STREAM_HISTORY_RECONCILIATION_SQL),
+    "customer_history": (jobs.customer_history, jobs.CUSTOMER_HISTORY_SQL),
+    "snapshot_changes": (jobs.snapshot_changes, jobs.SNAPSHOT_CHANGES_SQL),
+    "snapshot_backfill": (jobs.snapshot_backfill, jobs.SNAPSHOT_BACKFILL_SQL),
 }
 
 ORDERED = {"execution_metrics_summary"}
