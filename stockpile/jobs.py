@@ -353,7 +353,12 @@ def realtime_stock(spark: SparkSession, source_dir: str) -> DataFrame:
     paths = sales_stream.StreamPaths(fresh_path(spark, "realtime_stock"))
     output = f"{paths.root}/real_time/inventory"
     query = stock.start_realtime_stock(
-        spark, _events_stream(spark, source_dir), _stock_loader(spark, source_dir), paths, output
+        spark,
+        _events_stream(spark, source_dir),
+        _stock_loader(spark, source_dir),
+        paths,
+        output,
+        trigger=sales_stream.DRAIN,
     )
     _drain(query)
     return stock.read_stock(spark, output)
@@ -370,6 +375,7 @@ def micro_batch_sink(spark: SparkSession, source_dir: str) -> DataFrame:
         paths,
         output,
         mode="per_batch",
+        trigger=sales_stream.DRAIN,
     )
     _drain(query)
     return stock.read_stock(spark, output)
@@ -595,6 +601,7 @@ def main_entry_run(spark: SparkSession, source_dir: str, as_of=None) -> DataFram
         _as_of(spark, as_of),
         error_table=f"{db}.pipeline_error_log",
         metrics_table=f"{db}.pipeline_execution_metrics",
+        trigger=sales_stream.DRAIN,
     )
 
 

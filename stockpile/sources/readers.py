@@ -143,14 +143,22 @@ def warehouse_layout(
 
 
 def topic_stream(
-    spark: SparkSession, bootstrap_servers: str, topic: str, starting_offsets: str = "earliest"
+    spark: SparkSession,
+    bootstrap_servers: str,
+    topic: str,
+    starting_offsets: str = "earliest",
+    batch_records: int = 10_000_000,
 ) -> DataFrame:
-    """Broker records of ``topic`` as a stream (needs the Kafka connector on the classpath)."""
+    """Broker records of ``topic`` as a stream (needs the Kafka connector on the classpath).
+
+    A backlog is taken in micro-batches of at most ``batch_records``.
+    """
     return (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
+        .option("maxOffsetsPerTrigger", str(batch_records))
         .load()
     )
 

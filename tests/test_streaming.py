@@ -12,8 +12,8 @@ from pyspark.sql import SparkSession
 from stockpile.sources.readers import recorded_topic_stream
 from stockpile.storage import fresh_path
 from stockpile.streaming import sales_stream
-from stockpile.streaming.sales_stream import StreamPaths
-from stockpile.streaming.stock import read_stock, start_realtime_stock
+from stockpile.streaming.sales_stream import DRAIN, StreamPaths
+from stockpile.streaming.stock import read_stock, start_realtime_stock, starting_stock
 
 UTC = dt.timezone.utc
 BASE = dt.datetime(2026, 6, 24, tzinfo=UTC)
@@ -46,7 +46,7 @@ def stock_table(spark: SparkSession, rows):
 
 def run_stock(spark, inbox, paths, output, stock, mode="cumulative"):
     records = recorded_topic_stream(spark, f"{inbox}/*", max_files_per_trigger=1)
-    query = start_realtime_stock(spark, records, lambda: stock, paths, output, mode=mode)
+    query = start_realtime_stock(spark, records, lambda: stock, paths, output, mode=mode, trigger=DRAIN)
     query.awaitTermination()
     return {(r.product_id, r.warehouse_id): r.quantity for r in read_stock(spark, output).collect()}
 
@@ -190,3 +190,11 @@ def test_cumulative_stock_ignores_batch_boundaries(spark, sales, cuts):
     got = run_stock(spark, inbox, paths, f"{paths.root}/out", stock)
     sold_p = sum(q for p, q in sales if p == "p")
     assert got == {("p", 1): 10 - sold_p, ("q", 2): None}
+
+
+def test_unfinished_starting_stock_is_made_anew(spark):
+    paths = StreamPaths(fresh_path(spark, "unfinished"))
+    spark.range(1).write.parquet(f"{paths.root}/starting_stock")
+    for first_start in (True, False):
+        stock, saved_now = starting_stock(spark, paths, lambda: spark.range(5))
+        assert (stock.count(), saved_now) == (5, first_start)
