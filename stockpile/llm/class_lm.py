@@ -133,26 +133,39 @@ def score_documents(
                 yield pa.record_batch({"pair": known, "n": n.astype(np.int64)})
 
     def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """How often each word without a class follows each class, by block."""
         for batch in batches:
             for row in rows_of(batch):
                 block, places = Block(row), pa.array(row["words"]).cast(pa.binary())
-                index = positions(places, frequent)
-                own = np.where(index >= 0, own_class[index], -1)
-                before = own[block.codes][:-1]
+                own = classes_of(places)
+                before, after = own[block.codes][:-1], own[block.codes][1:]
                 inside = np.repeat(block.flags, np.diff(block.bounds))
                 inside[np.minimum(block.bounds[:-1], len(inside) - 1)] = False
-                use = inside[1:] & (before >= 0)
+                use = inside[1:] & (before >= 0) & (after < 0)
                 pair, n = np.unique(block.codes[1:][use].astype(np.int64) * classes + before[use], return_counts=True)
-                vote = np.full(len(places), -1, np.int64)
-                np.maximum.at(vote, pair // classes, n * classes + pair % classes)
+                yield pa.record_batch(
+                    {
+                        "word": places.take(pa.array(pair // classes)),
+                        "class": (pair % classes).astype(np.int32),
+                        "votes": n.astype(np.int64),
+                    }
+                )
+
+    def classes_of(places: pa.Array) -> np.ndarray:
+        index = positions(places, frequent)
+        return np.where(index >= 0, own_class[index], -1)
+
+    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in rows_of(batch):
+                places = pa.array(row["words"]).cast(pa.binary())
                 yield pa.record_batch(
                     {
                         "block": np.full(len(places), row["block"]),
                         "slot": np.arange(len(places), dtype=np.int32),
                         "word": places,
                         "n": np.array(row["counts"], np.int64),
-                        "own": own.astype(np.int32),
-                        "vote": vote,
+                        "own": classes_of(places).astype(np.int32),
                     }
                 )
 
@@ -219,11 +232,14 @@ def score_documents(
         own_class = np.append(exchange_clusters(follows, classes), -1)
 
         word = Window.partitionBy("word")
-        placed = F.when(F.col("top") >= 0, classes + F.col("top") % classes).otherwise(unplaced)
+        most = F.max(F.struct("votes", (-F.col("class")).alias("other")))
+        summed = blocks.mapInArrow(votes, "word binary, class int, votes long").groupBy("word", "class")
+        leaders = summed.agg(F.sum("votes").alias("votes")).groupBy("word").agg((-most["other"]).alias("leader"))
+        placed = F.coalesce(classes + F.col("leader"), F.lit(unplaced))
         answers = work.keep(
-            blocks.mapInArrow(votes, "block long, slot int, word binary, n long, own int, vote long")
+            blocks.mapInArrow(slots, "block long, slot int, word binary, n long, own int")
+            .join(leaders, "word", "left")
             .withColumn("total", F.sum("n").over(word))
-            .withColumn("top", F.max("vote").over(word))
             .withColumn("first", F.col("block") == F.min("block").over(word))
             .withColumn(
                 "kind",

@@ -158,6 +158,16 @@ def test_class_model_beats_word_frequencies_on_held_out_text(spark):
     assert score_documents(docs.limit(0)).count() == 0
 
 
+def test_class_model_does_not_depend_on_how_documents_are_dealt(spark):
+    texts = [" ".join(t.split() + [f"rare{i % 5}"] + t.split()[:9] + [f"rare{i % 3}"]) for i, t in enumerate(texts_of(5, 90))]
+    docs = documents(spark, texts).withColumn("held_out", F.col("doc_id") % 5 == 1)
+    one, many = (
+        {r.doc_id: r.score for r in score_documents(x, classes=4, clustered=20).collect()}
+        for x in (docs.coalesce(1), docs.repartition(12, "doc_id"))
+    )
+    assert one == pytest.approx(many)
+
+
 def test_identity_terms_hardly_change_toxicity():
     # made-up sets of words: one group is mostly named in toxic texts
     rude, named, other = bucket_of("vile"), bucket_of("muslims"), bucket_of("christians")
