@@ -15,7 +15,7 @@ from stockpile.llm.ngram_join import ngram_components
 from stockpile.llm.quality import fit_quality, score_quality
 from stockpile.llm.token_counts import count_tokens
 from stockpile.llm.toxicity import fit_toxicity, score_toxicity
-from stockpile.llm.url_filter import Rule, fit_url_model, judge_urls, longest_rule, url_parts
+from stockpile.llm.url_filter import Rule, fit_url_model, judge_urls, labelled_urls
 from stockpile.llm.warc import assemble_captures, read_records, write_archives
 from stockpile.storage import fresh_path
 
@@ -58,10 +58,9 @@ def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Which page URLs to block: by rule, else by a classifier taught by the URLs that the rules decide."""
+    """Which page URLs to block: by rule, else by a classifier taught by the library's labelled URLs."""
     pages = table(spark, folder, "pages").select("page_id", "url")
-    labelled = pages.select("url", longest_rule(*url_parts(F.col("url")), URL_RULES, "verdict").alias("verdict"))
-    return judge_urls(pages, URL_RULES, fit_url_model(labelled))
+    return judge_urls(pages, URL_RULES, fit_url_model(labelled_urls(spark)))
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:

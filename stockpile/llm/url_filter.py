@@ -6,17 +6,20 @@ and path, trained from a small table of labelled URLs.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Iterator, Sequence
+from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpile.llm.linear import Sparse, fit_logistic
 from stockpile.llm.words import byte_buffer, mixed
 
+LABELS = Path(__file__).with_name("url_labels.csv")
 BUCKETS = 1 << 16
 SIZES = (2, 3, 4, 5)
 CAPITALS, SMALLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -77,6 +80,18 @@ def url_ngrams(hosts: pa.Array, paths: pa.Array) -> Sparse:
     return Sparse(pairs // BUCKETS, pairs % BUCKETS, 1 / np.sqrt(count[pairs // BUCKETS]), len(hosts))
 
 
+def labelled_urls(spark: SparkSession) -> DataFrame:
+    """``url, verdict``: made-up URLs of the kinds of site to block and of ordinary ones.
+
+    To block are gambling, pills, adult content, advertising and tracking,
+    link farms, scams and cracked software. Languages, top-level domains and
+    subdomains are spread alike over both verdicts, so they decide nothing.
+    """
+    with LABELS.open(encoding="utf-8", newline="") as file:
+        rows = [(row["url"], row["verdict"]) for row in csv.DictReader(file)]
+    return spark.createDataFrame(rows, "url string, verdict string")
+
+
 def fit_url_model(labelled: DataFrame, sample: int = 20_000) -> UrlModel:
     """Fit to ``labelled (url, verdict)``, whose verdicts are ``block`` or ``allow``.
 

@@ -6,11 +6,13 @@ import hashlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from stockpile.llm.embedding_dedup import near_duplicates
-from stockpile.llm.queries import URL_RULES
-from stockpile.llm.url_filter import fit_url_model, judge_urls
+from stockpile.llm.queries import URL_RULES, url_verdicts
+from stockpile.llm.url_filter import fit_url_model, judge_urls, labelled_urls, url_parts
 from stockpile.llm.warc import assemble_captures, read_records, write_archives
+from tests.conftest import data_dir
 
 
 @pytest.mark.parametrize("bucket_rows", [16_384, 20])
@@ -51,6 +53,27 @@ def test_urls_are_judged_by_the_longest_rule_then_by_the_model(spark):
     assert {r.page_id: r.verdict for r in judge_urls(new, URL_RULES, model).collect()} == {1: "block", 2: "allow"}
 
 
+def test_unseen_sites_without_a_rule_are_judged_by_their_kind(spark):
+    site = F.regexp_extract(url_parts(F.col("url"))[0], r"([^.]+)\.example", 1)
+    labelled = labelled_urls(spark).withColumn("fold", F.crc32(site.cast("binary")) % 4).cache()
+    right = {"block": [], "allow": []}
+    for fold in range(4):
+        pages = labelled.where(F.col("fold") == fold).withColumn("page_id", F.monotonically_increasing_id())
+        judged = judge_urls(pages, URL_RULES, fit_url_model(labelled.where(F.col("fold") != fold)))
+        judged = judged.where("rule is null").withColumnRenamed("verdict", "got")
+        for row in judged.join(pages, "page_id").collect():
+            right[row.verdict].append(row.got == row.verdict)
+    assert np.mean(right["block"]) > 0.65 and np.mean(right["allow"]) > 0.9
+
+
+def test_pages_without_a_rule_are_blocked_for_their_site_not_their_language(spark):
+    judged = url_verdicts(spark, data_dir("sf0.1")).where("rule is null")
+    unwanted = F.col("host").rlike("casino|bets|pills|adult|ads-|spam").alias("unwanted")
+    shares = judged.groupBy(unwanted).agg(F.avg((F.col("verdict") == "block").cast("int")).alias("blocked"))
+    blocked = {r.unwanted: r.blocked for r in shares.collect()}
+    assert blocked[True] > 0.95 and blocked[False] < 0.05
+
+
 def test_archives_give_back_every_payload(spark, tmp_path):
     large = "<p>é\r\n\r\nWARC/1.1\r\n</p>" * 60
     html = [None, "", "small", "small", large, large, large, large[:-1], "x" * 300_000]
