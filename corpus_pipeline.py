@@ -32,9 +32,15 @@ def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group that shares 80 % or more of its 5-word shingles."""
+    """The document with the smallest id of each group that shares 80 % or more of its 5-word shingles.
+
+    Rows that repeat an id are the same document, and one of them stays. Rows
+    without an id all stay.
+    """
     copies = ngram_components(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    unnamed = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    return kept.withColumn("unnamed", unnamed).dropDuplicates(["doc_id", "unnamed"]).drop("unnamed")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
