@@ -1,17 +1,19 @@
 """Brown class-based bigram language model, trained and scored over whole corpora.
 
 The probability of a word is that of its class after the previous word's
-class, times that of the word within its class. Exchange clustering assigns
-the most frequent words to classes: each word in turn moves to the class that
-raises the likelihood of the training text most. A rarer word joins the
-companion class of the clustered class it follows most often. Transitions are
+class, times that of the word within its class. Exchange clustering starts with
+the most frequent words: each in turn moves to the class that raises the
+likelihood of the training text most. A rarer word starts in the companion
+class of the class it follows most often. Then all words of the training text
+take part: in each round every word moves to the class that suits its
+neighbours best, for as long as the likelihood rises. Transitions are
 smoothed towards the classes' overall shares, so the model falls back to
 smoothed word frequencies where a class has little history.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +21,8 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockpile.llm.word_blocks import Block, word_blocks, words_of
-from stockpile.llm.words import split_words
+from stockpile.llm.word_blocks import Block, packed, unpacked, word_blocks, words_of
+from stockpile.llm.words import hashes, split_words
 from stockpile.llm.workspace import Workspace
 
 EPOCHS = 6
@@ -94,6 +96,27 @@ def exchange_clusters(follows: np.ndarray, classes: int, epochs: int = EPOCHS) -
     return own
 
 
+def likelihood(table: np.ndarray) -> float:
+    """The part of the training text's log likelihood that depends on the classes, given their transitions."""
+    return float(xlogx(table).sum() - xlogx(table.sum(0)).sum() - xlogx(table.sum(1)).sum())
+
+
+def best_classes(after: np.ndarray, before: np.ndarray, own: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """The class that makes each word's neighbours likeliest under the transitions in ``table``.
+
+    ``after`` and ``before`` count the classes of each word's neighbours. The
+    last class is for words without neighbours: none moves there.
+    """
+    seen = table + 0.5
+    moves = np.log(seen / seen.sum(1, keepdims=True))
+    gain = after @ moves.T + before @ (moves - np.log(seen.sum(0)))
+    gain = gain[:, :-1]
+    best = gain.argmax(1)
+    rows = np.arange(len(own))
+    stay = (own < gain.shape[1]) & (gain[rows, best] <= gain[rows, np.minimum(own, gain.shape[1] - 1)] + 1e-9)
+    return np.where(stay | (after.sum(1) + before.sum(1) == 0), own, best)
+
+
 def score_documents(
     docs: DataFrame,
     held_out: str = "held_out",
@@ -109,8 +132,8 @@ def score_documents(
     ``base_score`` is the smoothed word-frequency model, ``score`` the class
     model. A null or empty text is its end token alone; a null ``held_out``
     counts as held out. Repeated rows are learnt and scored each. Without
-    training rows every token is unknown. ``clustered`` bounds the table of
-    word pairs that the clustering reads; all words are counted and classed.
+    training rows every token is unknown. ``clustered`` says how many words the
+    clustering starts with; all words take part in its later rounds.
     """
     wide = 2 * classes
     unplaced, end, unknown, kinds = wide, wide + 1, wide + 2, wide + 3
@@ -169,11 +192,92 @@ def score_documents(
                     }
                 )
 
-    def assemble(blocks: pa.Table, answers: pa.Table) -> pa.Table:
-        block = Block(blocks.select(["doc_ids", "flags", "bounds", "codes"]).to_pylist()[0])
+    def by_block(answers: pa.Table) -> pa.Table:
         answers = answers.sort_by("slot")
-        total = answers.column("total").to_numpy()
-        kind = answers.column("kind").to_numpy()
+        packs = {"totals": ("total", "<i8"), "firsts": ("first", "?"), "kinds": ("kind", "<u2")}
+        return pa.table(
+            {"block": answers.column("block").slice(0, 1)}
+            | {
+                name: pa.array([zstandard.compress(answers.column(c).to_numpy().astype(kind).tobytes(), 1)], pa.binary())
+                for name, (c, kind) in packs.items()
+            }
+        )
+
+    def placed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Placed, pa.RecordBatch]]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1)
+                yield Placed(row, parts), row
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """By part of the vocabulary, how often each class stands beside each word; in part -1 the transitions."""
+        near = wide + 1
+        for block, row in placed_rows(batches):
+            text = np.repeat(np.arange(len(block.flags)), np.diff(block.bounds))
+            use = (text[1:] == text[:-1]) & block.flags[text[1:]]
+            first, second = block.codes[:-1][use].astype(np.int64), block.codes[1:][use].astype(np.int64)
+            kind, place = block.kind, np.zeros(len(block.kind), np.int64)
+            place[block.order] = np.arange(len(block.order))
+            beside = (place[first] * 2 * near + kind[second], place[second] * 2 * near + near + kind[first])
+            pairs, n = np.unique(np.concatenate(beside), return_counts=True)
+            cuts = np.searchsorted(pairs, block.ends * 2 * near)
+            words = row.column("words")[0].values.take(pa.array(block.order)).to_pylist()
+            table = np.bincount(kind[first] * near + kind[second], minlength=near * near)
+            found = [(-1, b"", b"", b"", packed(table))]
+            for k in np.flatnonzero(np.diff(block.ends)).tolist():
+                start, stop, low, high = block.ends[k], block.ends[k + 1], cuts[k], cuts[k + 1]
+                spelt = zstandard.compress(b"\n".join(words[start:stop]), 3)
+                own = kind[block.order[start:stop]].astype("<u2").tobytes()
+                found.append((k, spelt, own, packed(pairs[low:high] - start * 2 * near), packed(n[low:high])))
+            names = ("part", "words", "own", "pairs", "n")
+            columns = dict(zip(names, map(list, zip(*found))))
+            yield pa.record_batch(
+                {"block": pa.array([block.number] * len(found), pa.int64()), "part": pa.array(columns["part"], pa.int32())}
+                | {c: pa.array(columns[c], pa.binary()) for c in names[1:]}
+            )
+
+    def transitions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((wide + 1) ** 2, np.int64)
+        for batch in batches:
+            for data in batch.column("n").to_pylist():
+                total += unpacked(data)
+        found = np.flatnonzero(total)
+        yield pa.record_batch({"pair": found, "n": total[found]})
+
+    def moved(table: np.ndarray) -> Callable[[pa.Table], pa.Table]:
+        def move(rows: pa.Table) -> pa.Table:
+            near = wide + 1
+            lists = [zstandard.decompress(x).split(b"\n") for x in rows.column("words").to_pylist()]
+            starts = np.cumsum([0, *map(len, lists)])
+            coded = pa.array([w for words in lists for w in words], pa.binary()).dictionary_encode()
+            codes, size = coded.indices.to_numpy().astype(np.int64), len(coded.dictionary)
+            own = np.zeros(size, np.int64)
+            own[codes] = np.frombuffer(b"".join(rows.column("own").to_pylist()), "<u2")
+            counts = np.zeros(size * 2 * near)
+            for start, pairs, n in zip(starts, rows.column("pairs").to_pylist(), rows.column("n").to_pylist()):
+                at = unpacked(pairs).astype(np.int64)
+                counts[codes[start + at // (2 * near)] * 2 * near + at % (2 * near)] += unpacked(n)
+            counts = counts.reshape(size, 2 * near)
+            kind = best_classes(counts[:, :near], counts[:, near:], own, table)[codes].astype("<u2")
+            kinds = [kind[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:])]
+            return pa.table({"block": rows.column("block"), "part": rows.column("part"), "kinds": pa.array(kinds, pa.binary())})
+
+        return move
+
+    def tallied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Tokens and distinct words of each class."""
+        tokens, types = np.zeros(kinds, np.int64), np.zeros(kinds, np.int64)
+        for block, row in placed_rows(batches):
+            np.add.at(tokens, block.kind, row.column("counts")[0].values.to_numpy())
+            np.add.at(types, block.kind, block.firsts)
+        yield pa.record_batch({"kind": np.arange(kinds), "tokens": tokens, "types": types})
+
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, _ in placed_rows(batches):
+            yield assembled(block)
+
+    def assembled(block: Placed) -> pa.RecordBatch:
+        total, kind = block.totals, block.kind
         sizes = np.diff(block.bounds)
         base = np.log10((total + 0.5) / (n_train + 0.5 * (n_types + 1)))
         within = np.where(kind == unknown, 0.0, np.log10((total + 0.5) / (kind_tokens + 0.5 * kind_types)[kind]))
@@ -184,7 +288,7 @@ def score_documents(
 
         sequence = kind[block.codes].astype("<u2")
         cuts = zip(block.bounds[:-1], block.bounds[1:])
-        return pa.table(
+        return pa.record_batch(
             {
                 "doc_id": block.doc_ids,
                 "held_out": ~block.flags,
@@ -248,26 +352,49 @@ def score_documents(
             .select("block", "slot", "n", "total", "kind", "first"),
             "word-classes",
         )
+        packs = "block long, totals binary, firsts binary, kinds binary"
+        texts = work.keep(blocks.join(answers.groupBy("block").applyInArrow(by_block, packs), "block", "left"), "texts")
+        parts = 2 * max(texts.count(), 1)
+        start = texts.withColumn("moved", F.lit(None).cast("array<struct<part: int, kinds: binary>>"))
+        current, best, chosen = start, -np.inf, start
+        for turn in range(EPOCHS + 1):
+            sides = "block long, part int, words binary, own binary, pairs binary, n binary"
+            beside = work.keep(current.mapInArrow(neighbours, sides), "neighbours")
+            table = np.zeros((wide + 1) ** 2)
+            seen = beside.where("part < 0").select("n").mapInArrow(transitions, "pair long, n long")
+            for row in seen.groupBy("pair").agg(F.sum("n")).collect():
+                table[row[0]] = row[1]
+            table = table.reshape(wide + 1, wide + 1)
+            reached = likelihood(table)
+            if reached <= best:
+                break
+            best, chosen = reached, current
+            if turn < EPOCHS:
+                found = beside.where("part >= 0").groupBy("part")
+                found = found.applyInArrow(moved(table), "block long, part int, kinds binary").groupBy("block")
+                found = found.agg(F.sort_array(F.collect_list(F.struct("part", "kinds"))).alias("moved"))
+                current = texts.join(work.keep(found, "moves"), "block", "left")
+            work.drop(beside)
+
         kind_tokens, kind_types = np.zeros(kinds), np.zeros(kinds)
-        for row in answers.groupBy("kind").agg(F.sum("n"), F.sum(F.col("first").cast("long"))).collect():
+        tallies = chosen.mapInArrow(tallied, "kind long, tokens long, types long").groupBy("kind")
+        for row in tallies.agg(F.sum("tokens"), F.sum("types")).collect():
             kind_tokens[row[0]], kind_types[row[0]] = row[1], row[2]
         kind_tokens[end], kind_types[end] = n_ends, int(n_ends > 0)
         kind_tokens[unknown], kind_types[unknown] = 0, 0
         n_train, n_types = int(kind_tokens.sum()), int(kind_types.sum())
         kind_types[unknown] = 1
 
-        texts = blocks.select("block", "doc_ids", "flags", "bounds", "codes").groupBy("block")
         partial = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, within double, kinds binary"
-        answered = answers.select("block", "slot", "total", "kind").groupBy("block")
-        parts = work.keep(texts.cogroup(answered).applyInArrow(assemble, partial), "class-sequences")
+        sequences = work.keep(chosen.mapInArrow(assemble, partial), "class-sequences")
         moves = np.zeros(kinds * kinds)
-        learnt = parts.where("not held_out").select("kinds").mapInArrow(counted_steps, "pair long, n long")
+        learnt = sequences.where("not held_out").select("kinds").mapInArrow(counted_steps, "pair long, n long")
         for row in learnt.groupBy("pair").agg(F.sum("n")).collect():
             moves[row[0]] = row[1]
         moves = moves.reshape(kinds, kinds)
         log_move = np.log10(smoothed(moves, kind_tokens + 0.5 * kind_types, unknown)).ravel()
         return work.result(
-            parts.mapInArrow(
+            sequences.mapInArrow(
                 scored,
                 "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                 "base_score double, score double",
@@ -276,6 +403,30 @@ def score_documents(
         )
 
 
+class Placed(Block):
+    """A block whose words have classes, with its training words dealt by spelling into ``parts``.
+
+    ``order`` holds the slots part by part, and ``ends`` where each part begins and ends in it.
+    """
+
+    def __init__(self, batch: pa.RecordBatch, parts: int):
+        row = {c: batch.column(c)[0].as_py() for c in batch.schema.names if c not in ("words", "counts")}
+        super().__init__(row)
+        self.number = row["block"]
+
+        def values(name: str, kind: str) -> np.ndarray:
+            return np.frombuffer(zstandard.decompress(row[name]) if row[name] else b"", kind)
+
+        self.totals, self.firsts = values("totals", "<i8"), values("firsts", "?")
+        self.kind = values("kinds", "<u2").astype(np.int64)
+        known = np.flatnonzero(self.totals > 0)
+        part = (hashes(batch.column("words")[0].values.take(pa.array(known))) % np.uint64(parts)).astype(np.int64)
+        by_part = np.argsort(part, kind="stable")
+        self.order, self.ends = known[by_part], np.searchsorted(part[by_part], np.arange(parts + 1))
+        if row["moved"]:
+            self.kind[self.order] = np.frombuffer(b"".join(x["kinds"] for x in row["moved"]), "<u2")
+
+
 def rows_of(batch: pa.RecordBatch) -> Iterator[dict]:
     """The rows of a batch of blocks, each with its lists as Arrow arrays."""
     for i in range(batch.num_rows):

@@ -9,8 +9,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stockpile.llm import class_lm
 from stockpile.llm.byte_pair_codec import PATTERN, decode_documents, encode_documents, load_encoding
-from stockpile.llm.class_lm import exchange_clusters, score_documents, xlogx
+from stockpile.llm.class_lm import exchange_clusters, likelihood, score_documents, xlogx
 from stockpile.llm.decontamination import find_leaks, tiled
 from stockpile.llm.ngram_join import ngram_components
 from stockpile.llm.quality import fit_quality, score_quality
@@ -168,6 +169,17 @@ def test_class_model_does_not_depend_on_how_documents_are_dealt(spark):
     assert one == pytest.approx(many)
 
 
+def test_words_outside_the_first_clustering_move_too(spark, monkeypatch):
+    # made-up words of twelve kinds take turns; the start sees only six words
+    pick = random.Random(3)
+    texts = [" ".join(pick.choice(WORDS[k % 12 :: 12]) for k in range(80)) for _ in range(60)]
+    docs = documents(spark, texts).withColumn("held_out", F.col("doc_id") % 5 == 1)
+    reached = []
+    monkeypatch.setattr(class_lm, "likelihood", lambda table: reached.append(likelihood(table)) or reached[-1])
+    held = score_documents(docs, classes=4, clustered=6).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
+    assert max(reached) > reached[0] + 100 and held[0] > held[1] + 100
+
+
 def test_identity_terms_hardly_change_toxicity():
     # made-up sets of words: one group is mostly named in toxic texts
     rude, named, other = bucket_of("vile"), bucket_of("muslims"), bucket_of("christians")
