@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,11 +12,13 @@ from stockpile.llm.byte_pair_codec import decode_documents, encode_documents
 from stockpile.llm.class_lm import score_documents
 from stockpile.llm.decontamination import find_leaks
 from stockpile.llm.embedding_dedup import near_duplicates
+from stockpile.llm.exact_dedup import equal_texts
 from stockpile.llm.ngram_join import ngram_components
 from stockpile.llm.quality import fit_quality, score_quality
 from stockpile.llm.token_counts import count_tokens
 from stockpile.llm.toxicity import fit_toxicity, score_toxicity
 from stockpile.llm.url_filter import Rule, fit_url_model, judge_urls, labelled_urls
+from stockpile.llm.vector_codes import compress_vectors
 from stockpile.llm.warc import assemble_captures, read_records, write_archives
 from stockpile.storage import fresh_path
 
@@ -114,3 +117,18 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         F.col("response.type").alias("record_type"),
         F.when(F.col("response.type") == "revisit", original.cast("long")).alias("refers_to"),
     )
+
+
+def compressed_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Product-quantised code and error of every embedding, the error of its label, and a digest of the codebooks."""
+    vectors, codebooks = compress_vectors(table(spark, folder, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    errors = vectors.groupBy(F.col("label").alias("name")).agg(F.sum("error").alias("label_error"))
+    return vectors.join(errors, F.col("label").eqNullSafe(F.col("name"))).select(
+        "vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def equal_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose texts are equal but for white space, and the one that stays of each."""
+    return equal_texts(table(spark, folder, "documents"))
