@@ -28,7 +28,22 @@ from stockpile.functions.privacy import decrypt_column, encrypt_column, mask_pii
 from stockpile.functions.sales_json import decode_sales
 from stockpile.operators import catalog as catalog_ops
 from stockpile.operators import inventory as inv
-from stockpile.operators import history, joins, layout, planning, pricing, quality, runlog, sales, transactions
+from stockpile.operators import (
+    baskets,
+    codes,
+    customers,
+    history,
+    joins,
+    layout,
+    planning,
+    pricing,
+    quality,
+    reports,
+    runlog,
+    sales,
+    transactions,
+    transfers,
+)
 from stockpile.operators.schema import conform_schema, union_evolved
 from stockpile.operators.events import late_messages, malformed_messages
 from stockpile.plans import daily
@@ -388,7 +403,7 @@ def reorder_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dead_stock(spark: SparkSession, source_dir: str, as_of=None, days: int = 90) -> DataFrame:
     """Stock rows holding units of products with no sale in the last ``days`` days."""
-    recent = sales.sales_since(_table(spark, source_dir, "sales_history"), _as_of(spark, as_of), days)
+    recent = sales.sales_before(_table(spark, source_dir, "sales_history"), _as_of(spark, as_of), days)
     return inv.dead_stock(_table(spark, source_dir, "inventory"), recent)
 
 
@@ -409,7 +424,7 @@ def customer_spend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def category_turnover(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     """Units held against units sold in the last 30 days, per top-level catalog category."""
-    recent = sales.sales_since(
+    recent = sales.sales_before(
         _table(spark, source_dir, "sales_history"), _as_of(spark, as_of), daily.TURNOVER_DAYS
     )
     return inv.category_turnover(
@@ -491,6 +506,45 @@ def snapshot_backfill(
     return spark.read.parquet(*paths) if paths else rebuilt
 
 
+def stock_transfers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units to send between warehouses so that spare stock covers what others lack."""
+    return transfers.stock_transfers(_table(spark, source_dir, "inventory"))
+
+
+# --- reading sales ------------------------------------------------------------------
+
+
+def sales_with_customer_of_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every sale with its customer's segment and state on the day of the sale."""
+    return customers.sales_with_customer_of_day(
+        _table(spark, source_dir, "sales_history"), _table(spark, source_dir, "customer_data")
+    )
+
+
+def unknown_code_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catalog codes that the unknown codes in stock and sales were most likely mistyped from."""
+    held, sold = (_table(spark, source_dir, name).select("product_id").distinct() for name in ("inventory", "sales_history"))
+    return codes.closest_codes(held.union(sold).toDF("code"), _table(spark, source_dir, "product_catalog"))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products that customers bought on one day, with support and lift."""
+    return baskets.products_bought_together(_table(spark, source_dir, "sales_history"))
+
+
+def category_sales_subtotals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales by category, month and channel, with subtotals at every level."""
+    return reports.category_sales_subtotals(
+        _table(spark, source_dir, "sales_history"), _table(spark, source_dir, "product_catalog")
+    )
+
+
+def unusual_sales_days(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Days before as_of on which a product sold far more or less than usual for that weekday."""
+    last_day = sales.as_of_date(_as_of(spark, as_of)) - dt.timedelta(days=1)
+    return reports.unusual_sales_days(_table(spark, source_dir, "sales_history"), last_day)
+
+
 # --- run logs ----------------------------------------------------------------------
 
 
@@ -1025,13 +1079,14 @@ DEAD_STOCK_SQL = """
 SELECT i.* FROM inventory i
 WHERE i.quantity > 0 AND NOT EXISTS (
   SELECT 1 FROM sales_history s
-  WHERE s.product_id = i.product_id AND s.quantity > 0 AND s.transaction_date >= DATE '2026-04-02')
+  WHERE s.product_id = i.product_id AND s.quantity > 0
+    AND s.transaction_date >= DATE '2026-04-02' AND s.transaction_date < DATE '2026-07-01')
 """
 
 PAYMENT_METHOD_TOTALS_SQL = """
 SELECT lower(trim(payment_method)) AS payment_method, count(*) AS transactions,
        CAST(sum(amount) AS DECIMAL(22, 2)) AS amount, count(*) FILTER (WHERE amount < 0) AS refunds
-FROM store_transactions GROUP BY 1
+FROM store_transactions WHERE coalesce(lower(trim(status)), '') NOT IN ('voided', 'pending') GROUP BY 1
 """
 
 MONTHLY_CHANNEL_SALES_SQL = """
@@ -1058,7 +1113,8 @@ WITH categories AS (
   FROM product_catalog GROUP BY id),
 held AS (SELECT product_id, sum(quantity) AS held FROM (SELECT DISTINCT * FROM inventory) GROUP BY product_id),
 sold AS (SELECT product_id, sum(quantity) AS sold
-         FROM (SELECT DISTINCT ON (sale_id) * FROM sales_history WHERE transaction_date >= DATE '2026-06-01')
+         FROM (SELECT DISTINCT ON (sale_id) * FROM sales_history
+               WHERE transaction_date >= DATE '2026-06-01' AND transaction_date < DATE '2026-07-01')
          GROUP BY product_id),
 per_code AS (
   SELECT coalesce(h.product_id, s.product_id) AS product_id, h.held, s.sold
@@ -1092,13 +1148,14 @@ WITH products AS (
         AND quantity IS NOT NULL AND unit_price IS NOT NULL
     GROUP BY product_id
 ), shares AS (
-    SELECT product_id, revenue,
-        CAST(COALESCE(SUM(GREATEST(revenue, 0)) OVER (
-            ORDER BY revenue DESC GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS DOUBLE)
-            / NULLIF(CAST(SUM(GREATEST(revenue, 0)) OVER () AS DOUBLE), 0) AS share_above
+    SELECT product_id, revenue, SUM(GREATEST(revenue, 0)) OVER () AS total,
+        COALESCE(SUM(GREATEST(revenue, 0)) OVER (
+            ORDER BY revenue DESC GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS above
     FROM products
 )
-SELECT *, CASE WHEN share_above < 0.8 THEN 'A' WHEN share_above < 0.95 THEN 'B' ELSE 'C' END AS class FROM shares
+SELECT product_id, revenue, CAST(above AS DOUBLE) / NULLIF(CAST(total AS DOUBLE), 0) AS share_above,
+    CASE WHEN 5 * above < 4 * total THEN 'A' WHEN 20 * above < 19 * total THEN 'B' ELSE 'C' END AS class
+FROM shares
 """
 
 INVENTORY_VALUATION_SQL = """
@@ -1168,3 +1225,97 @@ SELECT product_id, warehouse_id, b.quantity AS quantity_before, a.quantity AS qu
 FROM (FROM days WHERE stock_date = DATE '2026-06-29') b
 FULL JOIN (FROM days WHERE stock_date = DATE '2026-06-30') a USING (product_id, warehouse_id)
 """
+
+STOCK_TRANSFERS_SQL = """
+WITH pairs AS (
+    SELECT product_id, warehouse_id, SUM(quantity) - MAX(reorder_point) AS spare
+    FROM (SELECT DISTINCT * FROM inventory) WHERE product_id IS NOT NULL AND warehouse_id IS NOT NULL
+    GROUP BY ALL HAVING spare <> 0
+), spans AS (
+    SELECT *, SUM(ABS(spare)) OVER (PARTITION BY product_id, spare > 0 ORDER BY ABS(spare) DESC, warehouse_id
+        ROWS UNBOUNDED PRECEDING) AS stop, stop - ABS(spare) AS start
+    FROM pairs
+)
+SELECT s.product_id, s.warehouse_id AS from_warehouse_id, r.warehouse_id AS to_warehouse_id,
+    CAST(LEAST(s.stop, r.stop) - GREATEST(s.start, r.start) AS BIGINT) AS units
+FROM spans s JOIN spans r ON s.product_id = r.product_id AND s.spare > 0 AND r.spare < 0
+    AND s.start < r.stop AND r.start < s.stop
+"""
+
+SALES_WITH_CUSTOMER_OF_DAY_SQL = f"""
+SELECT s.*, v.segment, v.is_active, v.updated_at AS version_since
+FROM {_SALES_ONCE} s LEFT JOIN LATERAL (
+    SELECT segment, is_active, updated_at FROM customer_data c
+    WHERE c.customer_id = s.customer_id AND s.transaction_date IS NOT NULL
+        AND (c.updated_at IS NULL OR CAST(c.updated_at AS DATE) <= s.transaction_date)
+    ORDER BY updated_at DESC NULLS LAST, segment NULLS LAST, is_active NULLS LAST LIMIT 1
+) v ON TRUE
+"""
+
+UNKNOWN_CODE_MATCHES_SQL = """
+WITH unknown AS (
+    SELECT product_id AS unknown_code FROM inventory UNION SELECT product_id FROM sales_history
+), unlisted AS (
+    SELECT unknown_code FROM unknown
+    WHERE unknown_code IS NOT NULL AND unknown_code NOT IN (SELECT id FROM product_catalog)
+), measured AS (
+    SELECT unknown_code, id AS catalog_id, CAST(levenshtein(unknown_code, id) AS INTEGER) AS distance,
+        MIN(distance) OVER (PARTITION BY unknown_code) AS smallest
+    FROM unlisted, (SELECT DISTINCT id FROM product_catalog)
+)
+SELECT unknown_code, catalog_id, distance
+FROM unlisted LEFT JOIN (SELECT * FROM measured WHERE distance = smallest AND distance <= 2) USING (unknown_code)
+"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH items AS (
+    SELECT DISTINCT customer_id, transaction_date, product_id FROM sales_history
+    WHERE quantity > 0 AND customer_id IS NOT NULL AND transaction_date IS NOT NULL AND product_id IS NOT NULL
+), total AS (SELECT COUNT(*) AS n FROM (SELECT DISTINCT customer_id, transaction_date FROM items)
+), products AS (SELECT product_id, COUNT(*) AS n FROM items GROUP BY product_id
+), pairs AS (
+    SELECT a.product_id AS product_a, b.product_id AS product_b, COUNT(*) AS baskets
+    FROM items a JOIN items b USING (customer_id, transaction_date) WHERE a.product_id < b.product_id GROUP BY ALL
+)
+SELECT product_a, product_b, baskets, baskets / total.n AS support,
+    CAST(baskets AS DOUBLE) * total.n / (CAST(a.n AS DOUBLE) * b.n) AS lift
+FROM pairs JOIN products a ON a.product_id = product_a JOIN products b ON b.product_id = product_b, total
+"""
+
+CATEGORY_SALES_SUBTOTALS_SQL = f"""
+WITH categories AS (
+    SELECT DISTINCT ON (id) id AS product_id, category FROM product_catalog
+    ORDER BY id, updated_at DESC NULLS LAST, category NULLS LAST
+), sold AS (
+    SELECT level, CASE WHEN level > 0 THEN array_to_string(string_split(category, ' > ')[:level], ' > ') END AS category,
+        CAST(date_trunc('month', transaction_date) AS DATE) AS month, channel, quantity,
+        CAST(quantity AS DECIMAL(18, 0)) * unit_price AS revenue
+    FROM {_SALES_ONCE} LEFT JOIN categories USING (product_id), (SELECT unnest([0, 1, 2, 3]) AS level)
+)
+SELECT CAST(level AS INTEGER) AS level, category, month, channel, GROUPING(month) = 1 AS all_months,
+    GROUPING(channel) = 1 AS all_channels, CAST(COALESCE(SUM(quantity), 0) AS BIGINT) AS units,
+    CAST(COALESCE(SUM(revenue), 0) AS DECIMAL(38, 2)) AS revenue
+FROM sold
+GROUP BY GROUPING SETS ((level, category, month, channel), (level, category, month), (level, category, channel), (level, category))
+"""
+
+UNUSUAL_SALES_DAYS_SQL = f"""
+WITH sold AS (
+    SELECT product_id, transaction_date AS day, COALESCE(SUM(quantity), 0) AS units FROM {_SALES_ONCE}
+    WHERE product_id IS NOT NULL AND transaction_date <= DATE '2026-06-30' GROUP BY ALL
+), calendar AS (
+    SELECT product_id, CAST(unnest(generate_series(MIN(day), DATE '2026-06-30', INTERVAL 1 DAY)) AS DATE) AS day,
+        MIN(day) AS first FROM sold GROUP BY product_id
+), daily AS (
+    SELECT product_id, day, first, COALESCE(units, 0) AS units FROM calendar LEFT JOIN sold USING (product_id, day)
+), usual AS (
+    SELECT *, list(units) OVER (PARTITION BY product_id, dayofweek(day) ORDER BY day
+        ROWS BETWEEN 9 PRECEDING AND 1 PRECEDING) AS weeks FROM daily
+), judged AS (
+    SELECT *, list_sort(weeks)[5] AS expected, list_sort([abs(w - list_sort(weeks)[5]) FOR w IN weeks])[5] AS spread
+    FROM usual WHERE day >= first + 63
+)
+SELECT product_id, day, CAST(units AS BIGINT) AS units, CAST(expected AS BIGINT) AS expected_units,
+    CAST(spread AS BIGINT) AS spread
+FROM judged WHERE abs(units - expected) >= 10 AND abs(units - expected) > 5 * spread
+"""

@@ -34,15 +34,15 @@ def abc_classes(sales: DataFrame) -> DataFrame:
     better = Window.partitionBy("band").orderBy(F.desc("revenue")).rowsBetween(Window.unboundedPreceding, -1)
     above = levels.join(bands, "band").select(
         "revenue",
-        (
-            F.coalesce("above_band", F.lit(0)) + F.coalesce(F.sum("earned").over(better), F.lit(0))
-        ).cast("double").alias("above"),
+        (F.coalesce("above_band", F.lit(0)) + F.coalesce(F.sum("earned").over(better), F.lit(0))).alias("above"),
+    )
+    total = levels.select(F.sum("earned")).scalar()
+    share = F.when(F.col("revenue") > 0, F.col("above").cast("double") / total.cast("double")).when(total > 0, F.lit(1.0))
+    # The limits are compared in exact decimals, as a quotient just at a limit may be rounded to either side.
+    grade = F.when(5 * F.col("above") < 4 * total, "A").when(20 * F.col("above") < 19 * total, "B").otherwise("C")
+    return products.join(above, "revenue", "left").select(
+        "product_id", "revenue", share.alias("share_above"), grade.alias("class")
     )
-    total = levels.select(F.sum("earned").cast("double")).scalar()
-    share = F.when(F.col("revenue") > 0, F.col("above") / total).when(total > 0, F.lit(1.0))
-    shares = products.join(above, "revenue", "left").select("product_id", "revenue", share.alias("share_above"))
-    grade = F.when(F.col("share_above") < 0.8, "A").when(F.col("share_above") < 0.95, "B").otherwise("C")
-    return shares.withColumn("class", grade)
 
 
 def inventory_valuation(inventory: DataFrame, prices: DataFrame) -> DataFrame:

@@ -56,6 +56,11 @@ def sales_since(
     return sales.where(F.col(date_col) >= F.lit(start))
 
 
+def sales_before(sales: DataFrame, as_of, days: int, date_col: str = "transaction_date") -> DataFrame:
+    """Sales of the ``days`` days before ``as_of``; those of that day and later are left out."""
+    return sales_since(sales, as_of, days, date_col).where(F.col(date_col) < F.lit(as_of_date(as_of)))
+
+
 def transactions_since(
     transactions: DataFrame, as_of, days: int = 30, ts_col: str = "date"
 ) -> DataFrame:

@@ -17,10 +17,10 @@ def payment_method_totals(transactions: DataFrame) -> DataFrame:
     Payment methods arrive with mixed case and trailing spaces (``card``,
     ``CARD``, ``Card ``); they are folded to one spelling before grouping.
     ``amount`` sums every amount, refunds (negative amounts) included;
-    ``refunds`` counts the negative ones.
+    ``refunds`` counts the negative ones. Voided and pending transactions are left out.
     """
     method = F.lower(F.trim(F.col("payment_method"))).alias("payment_method")
-    return transactions.groupBy(method).agg(
+    return settled(transactions).groupBy(method).agg(
         F.count(F.lit(1)).alias("transactions"),
         F.sum("amount").alias("amount"),
         F.count_if(F.col("amount") < 0).alias("refunds"),

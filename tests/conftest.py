@@ -25,6 +25,7 @@ SOURCE_TABLES = (
     "error_log",
     "store_directory",
     "stock_archive",
+    "sale_dispatches",
 )
 
 

@@ -83,6 +83,12 @@ CASES = {
     "customer_history": (jobs.customer_history, jobs.CUSTOMER_HISTORY_SQL),
     "snapshot_changes": (jobs.snapshot_changes, jobs.SNAPSHOT_CHANGES_SQL),
     "snapshot_backfill": (jobs.snapshot_backfill, jobs.SNAPSHOT_BACKFILL_SQL),
+    "stock_transfers": (jobs.stock_transfers, jobs.STOCK_TRANSFERS_SQL),
+    "sales_with_customer_of_day": (jobs.sales_with_customer_of_day, jobs.SALES_WITH_CUSTOMER_OF_DAY_SQL),
+    "unknown_code_matches": (jobs.unknown_code_matches, jobs.UNKNOWN_CODE_MATCHES_SQL),
+    "products_bought_together": (jobs.products_bought_together, jobs.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "category_sales_subtotals": (jobs.category_sales_subtotals, jobs.CATEGORY_SALES_SUBTOTALS_SQL),
+    "unusual_sales_days": (jobs.unusual_sales_days, jobs.UNUSUAL_SALES_DAYS_SQL),
 }
 
 ORDERED = {"execution_metrics_summary"}

@@ -6,7 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 from stockpile import jobs
-from stockpile.operators import history, planning
+from stockpile.operators import history, planning, transactions
 from stockpile.sinks import merge, writers
 from stockpile.storage import fresh_path
 
@@ -36,6 +36,33 @@ def test_abc_classes_without_revenue(spark):
     assert [(r.share_above, r["class"]) for r in classes.collect()] == [(None, "C")]
 
 
+def test_abc_classes_do_not_depend_on_the_currency(spark):
+    """The second product has exactly 80 % of revenue above it, whose quotient may round to either side."""
+    for price in ("0.02", "2.00", "7.77"):
+        sold = [sale(1, 1, "top", 4, price), sale(2, 1, "next", 1, price)]
+        classes = planning.abc_classes(spark.createDataFrame(sold, SALES))
+        assert {r.product_id: r["class"] for r in classes.collect()} == {"top": "A", "next": "B"}, price
+
+
+def test_sales_dated_after_the_business_day_do_not_count(spark):
+    folder = fresh_path(spark, "late-dated")
+    sold = [sale(1, 0, "a", 4), sale(2, -3, "b", 4), sale(3, 1, "c", 4), sale(4, 90, "d", 4), sale(5, 91, "e", 4)]
+    spark.createDataFrame(sold, SALES).write.parquet(f"{folder}/sales_history.parquet")
+    stock = spark.createDataFrame([(p, 1, 5) for p in "abcde"], "product_id string, warehouse_id long, quantity int")
+    stock.write.parquet(f"{folder}/inventory.parquet")
+    catalog = spark.createDataFrame([(p, p) for p in "abcde"], "id string, category string")
+    catalog.write.parquet(f"{folder}/product_catalog.parquet")
+    assert {r.product_id for r in jobs.dead_stock(spark, folder, JULY).collect()} == {"a", "b", "e"}
+    sold = {r.top_category: r.units_sold for r in jobs.category_turnover(spark, folder, JULY).collect()}
+    assert sold == {"a": None, "b": None, "c": 4, "d": None, "e": None}
+
+
+def test_payment_totals_leave_out_what_was_never_paid(spark):
+    paid = [("Card ", "completed", 5), ("card", "voided", 7), ("CARD", "Pending", 9), ("card", None, -1)]
+    rows_of = spark.createDataFrame(paid, "payment_method string, status string, amount int")
+    assert rows(transactions.payment_method_totals(rows_of)) == {("card", 2, 4, 1)}
+
+
 def test_valuation_keeps_unpriced_units_apart(spark):
     stock = [("a", 1, 2), ("a", 1, 2), ("b", 1, 5), (None, 1, 7), ("a", 2, None), ("free", None, 3)]
     inventory = spark.createDataFrame(stock, "product_id string, warehouse_id long, quantity int")
