@@ -48,10 +48,11 @@ from stockpile.operators.schema import conform_schema, union_evolved
 from stockpile.operators.events import late_messages, malformed_messages
 from stockpile.plans import daily
 from stockpile.plans.adhoc import run_sql
-from stockpile.sinks import merge, writers
+from stockpile.sinks import erasure, merge, summaries, writers
 from stockpile.sources import readers
 from stockpile.storage import fresh_path
-from stockpile.streaming import sales_stream, stock
+from stockpile.streaming import purchase_spells as spell_stream
+from stockpile.streaming import sales_stream, stock, warehouse_stock
 
 AS_OF_VARIABLE = "STOCKPILE_AS_OF"
 
@@ -396,6 +397,35 @@ def micro_batch_sink(spark: SparkSession, source_dir: str) -> DataFrame:
     return stock.read_stock(spark, output)
 
 
+def warehouse_stock_live(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stock per warehouse once every streamed sale has left the warehouse that dispatched it."""
+    paths = sales_stream.StreamPaths(fresh_path(spark, "warehouse_stock"))
+    dispatches = readers.recorded_topic_stream(
+        spark, f"{source_dir.rstrip('/')}/sale_dispatches.parquet", 1, schema=warehouse_stock.DISPATCH_SCHEMA
+    )
+    query = warehouse_stock.start_warehouse_stock(
+        spark,
+        _events_stream(spark, source_dir),
+        dispatches,
+        _stock_loader(spark, source_dir),
+        paths,
+        trigger=sales_stream.DRAIN,
+    )
+    _drain(query)
+    return stock.read_stock(spark, paths.output)
+
+
+def purchase_spells(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Each customer's store purchases in spells without a gap of over 30 days, from the transaction stream."""
+    paths = sales_stream.StreamPaths(fresh_path(spark, "purchase_spells"))
+    transactions = readers.recorded_topic_stream(
+        spark, f"{source_dir.rstrip('/')}/store_transactions.parquet", 1, schema=spell_stream.TRANSACTION_SCHEMA
+    )
+    _drain(spell_stream.start_purchase_days(transactions, paths, sales_stream.DRAIN))
+    open_since = sales.as_of_instant(_as_of(spark, as_of)) - spell_stream.LONGEST_GAP
+    return spell_stream.read_spells(spark, paths, open_since)
+
+
 def reorder_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stock rows at or below their reorder point once every streamed sale is applied."""
     return inv.below_reorder_point(adjust_inventory(spark, source_dir))
@@ -506,6 +536,18 @@ def snapshot_backfill(
     return spark.read.parquet(*paths) if paths else rebuilt
 
 
+def stock_movement_audit(spark: SparkSession, source_dir: str, as_of=None, days: int = 6) -> DataFrame:
+    """What dispatched sales leave unexplained of each day's change in stock, up to the last two mornings before as_of."""
+    last = sales.as_of_date(_as_of(spark, as_of)) - dt.timedelta(days=2)
+    return history.stock_movements(
+        _table(spark, source_dir, "stock_archive"),
+        sales_stream.first_deliveries(_table(spark, source_dir, "sales_events")),
+        _table(spark, source_dir, "sale_dispatches"),
+        last - dt.timedelta(days=days - 1),
+        last,
+    )
+
+
 def stock_transfers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Units to send between warehouses so that spare stock covers what others lack."""
     return transfers.stock_transfers(_table(spark, source_dir, "inventory"))
@@ -545,6 +587,23 @@ def unusual_sales_days(spark: SparkSession, source_dir: str, as_of=None) -> Data
     return reports.unusual_sales_days(_table(spark, source_dir, "sales_history"), last_day)
 
 
+def active_buyers(spark: SparkSession, source_dir: str, target: str | None = None, as_of=None) -> DataFrame:
+    """Distinct buyers of the 7, 30 and 365 days up to each day of the last year, from summaries under ``target``."""
+    target = target or fresh_path(spark, "buyer_summaries")
+    summaries.write_buyer_summaries(_table(spark, source_dir, "sales_history"), target)
+    end = sales.as_of_date(_as_of(spark, as_of))
+    periods = [(end - dt.timedelta(days=ago), days) for ago in range(1, 366) for days in (7, 30, 365)]
+    return summaries.active_buyers(spark.createDataFrame(periods, "last_day date, days int"), target)
+
+
+def customer_erasure(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Customers, sales and transactions written to ``target`` without those who have left; returns the sales."""
+    target = target or fresh_path(spark, "erased")
+    naming = {name: _table(spark, source_dir, name) for name in ("sales_history", "store_transactions")}
+    erasure.erase_departed(_table(spark, source_dir, "customer_data"), naming, target)
+    return _table(spark, target, "sales_history")
+
+
 # --- run logs ----------------------------------------------------------------------
 
 
@@ -1319,3 +1378,55 @@ SELECT product_id, day, CAST(units AS BIGINT) AS units, CAST(expected AS BIGINT)
     CAST(spread AS BIGINT) AS spread
 FROM judged WHERE abs(units - expected) >= 10 AND abs(units - expected) > 5 * spread
 """
+
+WAREHOUSE_STOCK_LIVE_SQL = f"""
+WITH opening AS (
+    SELECT product_id, warehouse_id, CAST(SUM(quantity) AS BIGINT) AS opening_quantity
+    FROM (SELECT DISTINCT * FROM inventory) WHERE product_id IS NOT NULL AND warehouse_id IS NOT NULL GROUP BY ALL
+), sent AS (
+    SELECT product_id, warehouse_id, SUM(quantity) AS units
+    FROM ({SALES_STREAM_DEDUP_SQL}) JOIN sale_dispatches USING (transaction_id) GROUP BY ALL
+)
+SELECT product_id, warehouse_id, opening_quantity, CAST(COALESCE(units, 0) AS BIGINT) AS units_dispatched,
+    CAST(opening_quantity - COALESCE(units, 0) AS BIGINT) AS quantity
+FROM opening LEFT JOIN sent USING (product_id, warehouse_id)
+"""
+
+PURCHASE_SPELLS_SQL = """
+WITH bought AS (
+    SELECT customer_id, "date", amount FROM store_transactions
+    WHERE customer_id IS NOT NULL AND "date" IS NOT NULL AND status = 'completed' AND amount > 0
+), paused AS (
+    SELECT *, COALESCE("date" - LAG("date") OVER (PARTITION BY customer_id ORDER BY "date") > INTERVAL 720 HOURS, TRUE) AS begins
+    FROM bought
+), numbered AS (
+    SELECT *, SUM(CAST(begins AS INTEGER)) OVER (PARTITION BY customer_id ORDER BY "date" ROWS UNBOUNDED PRECEDING) AS spell
+    FROM paused
+)
+SELECT customer_id, MIN("date") AS first_purchase, MAX("date") AS last_purchase, COUNT(*) AS purchases,
+    CAST(SUM(amount) AS DECIMAL(38, 2)) AS amount, MAX("date") >= TIMESTAMPTZ '2026-06-01 00:00:00+00' AS is_open
+FROM numbered GROUP BY customer_id, spell
+"""
+
+CUSTOMER_ERASURE_SQL = """
+SELECT s.* REPLACE (CASE WHEN gone THEN NULL ELSE s.customer_id END AS customer_id)
+FROM sales_history s LEFT JOIN (
+    SELECT customer_id, BOOL_AND(COALESCE(NOT is_active, FALSE)) AS gone FROM customer_data GROUP BY customer_id
+) c ON s.customer_id = c.customer_id
+"""
+
+STOCK_MOVEMENT_AUDIT_SQL = f"""
+WITH held AS (
+    SELECT stock_date, product_id, warehouse_id, CAST(SUM(quantity) AS BIGINT) AS quantity
+    FROM (SELECT DISTINCT * FROM stock_archive) WHERE product_id IS NOT NULL AND warehouse_id IS NOT NULL GROUP BY ALL
+), sent AS (
+    SELECT CAST(dispatched_at AS DATE) AS stock_date, product_id, warehouse_id, CAST(SUM(quantity) AS BIGINT) AS units
+    FROM ({SALES_STREAM_DEDUP_SQL}) JOIN sale_dispatches USING (transaction_id) GROUP BY ALL
+)
+SELECT a.stock_date, a.product_id, a.warehouse_id, a.quantity, b.quantity AS next_quantity,
+    COALESCE(units, 0) AS units_dispatched, b.quantity - a.quantity + COALESCE(units, 0) AS unexplained
+FROM held a JOIN held b
+    ON b.stock_date = a.stock_date + 1 AND a.product_id = b.product_id AND a.warehouse_id = b.warehouse_id
+LEFT JOIN sent s ON s.stock_date = a.stock_date AND s.product_id = a.product_id AND s.warehouse_id = a.warehouse_id
+WHERE a.stock_date BETWEEN DATE '2026-06-24' AND DATE '2026-06-29' AND a.quantity IS NOT NULL AND b.quantity IS NOT NULL
+"""

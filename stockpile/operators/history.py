@@ -8,6 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockpile.operators.customers import utc_day
 from stockpile.operators.inventory import inventory_with_products, ratio
 
 
@@ -85,3 +86,31 @@ def snapshot_changes(archive: DataFrame, sales: DataFrame, before: dt.date, afte
         "turnover_after",
         (F.col("turnover_after") - F.col("turnover_before")).alias("turnover_change"),
     )
+
+
+def stock_movements(archive: DataFrame, sales: DataFrame, dispatches: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Each day's stock, the next morning's and the units dispatched in between; ``unexplained`` is the rest.
+
+    ``sales`` holds one row per transaction, and ``dispatches`` names its
+    warehouse and time. Equal archive rows count once. Pairs without a quantity on
+    either morning are left out. All three figures are summed in one aggregation.
+    """
+    key = ["product_id", "warehouse_id"]
+    none = F.lit(None).cast("bigint")
+    quantity = F.col("quantity").cast("bigint")
+    held = archive.where(F.col("product_id").isNotNull() & F.col("warehouse_id").isNotNull()).distinct()
+    sent = sales.join(dispatches, "transaction_id").select(
+        utc_day("dispatched_at").alias("stock_date"), *key, none.alias("held"), none.alias("next"), quantity.alias("units")
+    )
+    figures = (
+        held.select("stock_date", *key, quantity.alias("held"), none.alias("next"), none.alias("units"))
+        .union(held.select(F.date_sub("stock_date", 1), *key, none, quantity, none))
+        .union(sent)
+        .where(F.col("stock_date").between(F.lit(first), F.lit(last)))
+        .groupBy("stock_date", *key)
+        .agg(F.sum("held").alias("held"), F.sum("next").alias("next"), F.coalesce(F.sum("units"), F.lit(0)).alias("units"))
+    )
+    return figures.where("held is not null and next is not null").select(
+        "stock_date", *key, F.col("held").alias("quantity"), F.col("next").alias("next_quantity"),
+        F.col("units").alias("units_dispatched"), (F.col("next") - F.col("held") + F.col("units")).alias("unexplained"),
+    )

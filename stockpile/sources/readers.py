@@ -175,13 +175,14 @@ def recorded_topic_stream(
     path: str,
     max_files_per_trigger: int | None = None,
     fmt: str = "parquet",
+    schema: T.StructType = BROKER_RECORD_SCHEMA,
 ) -> DataFrame:
-    """Broker records captured to files (same layout as a topic read), replayed as a stream.
+    """Records captured to files, replayed as a stream; by default broker records, laid out as a topic read.
 
     The schema is fixed, never inferred. New files dropped into the folder
     are picked up by later triggers, in file order.
     """
-    reader = spark.readStream.format(fmt).schema(BROKER_RECORD_SCHEMA)
+    reader = spark.readStream.format(fmt).schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(_stream_path(path))

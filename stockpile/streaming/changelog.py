@@ -30,10 +30,14 @@ BASE_FOLDER = "_base"
 class ChangeLog:
     """Per-batch folders of changed keys under ``path``, with periodic snapshots."""
 
-    def __init__(self, path: str, keys: Sequence[str], compact_every: int | None = None):
+    def __init__(
+        self, path: str, keys: Sequence[str], compact_every: int | None = None, live: str | None = None
+    ):
+        """``live`` names a boolean column; snapshots leave out the keys where it is false."""
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.compact_every = compact_every
+        self.live = live
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` callback: write this batch's changed rows (idempotent on replay)."""
@@ -41,11 +45,14 @@ class ChangeLog:
         if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
             self.compact(batch.sparkSession, batch_id)
 
-    def _base(self, spark: SparkSession) -> tuple[int | None, DataFrame | None]:
+    def _base(self, spark: SparkSession, through: int | None) -> tuple[int | None, DataFrame | None]:
+        """The newest snapshot, or the newest of those made by batch ``through``, and its batch."""
         try:
             snapshots = spark.read.parquet(f"{self.path}/{BASE_FOLDER}")
         except AnalysisException:
             return None, None
+        if through is not None:
+            snapshots = snapshots.where(F.col("snapshot") <= through)
         newest = snapshots.agg(F.max("snapshot")).first()[0]
         return newest, snapshots.where(F.col("snapshot") == newest).drop("snapshot")
 
@@ -54,7 +61,7 @@ class ChangeLog:
         log = spark.read.parquet(self.path)
         if through is not None:
             log = log.where(F.col("batch") <= through)
-        base_id, base = self._base(spark)
+        base_id, base = self._base(spark, through)
         if base_id is None:
             return log
         later = log.where(F.col("batch") > base_id)
@@ -86,4 +93,6 @@ class ChangeLog:
     def compact(self, spark: SparkSession, through: int) -> None:
         """Write the current values as of batch ``through`` as the newest snapshot."""
         current = self.latest(spark, through=through)
+        if self.live:
+            current = current.where(F.col(self.live))
         current.write.mode("overwrite").parquet(f"{self.path}/{BASE_FOLDER}/snapshot={through}")

@@ -83,6 +83,10 @@ CASES = {
     "customer_history": (jobs.customer_history, jobs.CUSTOMER_HISTORY_SQL),
     "snapshot_changes": (jobs.snapshot_changes, jobs.SNAPSHOT_CHANGES_SQL),
     "snapshot_backfill": (jobs.snapshot_backfill, jobs.SNAPSHOT_BACKFILL_SQL),
+    "warehouse_stock_live": (jobs.warehouse_stock_live, jobs.WAREHOUSE_STOCK_LIVE_SQL),
+    "purchase_spells": (jobs.purchase_spells, jobs.PURCHASE_SPELLS_SQL),
+    "customer_erasure": (jobs.customer_erasure, jobs.CUSTOMER_ERASURE_SQL),
+    "stock_movement_audit": (jobs.stock_movement_audit, jobs.STOCK_MOVEMENT_AUDIT_SQL),
     "stock_transfers": (jobs.stock_transfers, jobs.STOCK_TRANSFERS_SQL),
     "sales_with_customer_of_day": (jobs.sales_with_customer_of_day, jobs.SALES_WITH_CUSTOMER_OF_DAY_SQL),
     "unknown_code_matches": (jobs.unknown_code_matches, jobs.UNKNOWN_CODE_MATCHES_SQL),

@@ -8,7 +8,14 @@ import random
 from collections import Counter, defaultdict
 from decimal import Decimal
 
-from stockpile.operators import baskets, codes, customers, reports, transfers
+from stockpile import jobs
+from stockpile.operators import baskets, codes, customers, history, reports, transfers
+from stockpile.sinks import summaries
+from stockpile.sources.readers import recorded_topic_stream
+from stockpile.storage import fresh_path
+from stockpile.streaming.purchase_spells import TRANSACTION_SCHEMA, purchase_days, read_spells, spells, start_purchase_days
+from stockpile.streaming.sales_stream import DRAIN, StreamPaths
+from tests.conftest import duck
 
 DAY = dt.date(2026, 6, 30)
 SALES = (
@@ -152,3 +159,103 @@ def test_jumps_and_gaps_stand_out_and_weekly_patterns_do_not(spark):
         ("jump", DAY - dt.timedelta(days=20), 90, 5, 0),
         ("gap", DAY - dt.timedelta(days=10), 0, 30, 0),
     }
+
+
+def test_movements_explain_stock_by_dispatches(spark):
+    day = [DAY - dt.timedelta(days=n) for n in (2, 1, 0)]
+    held = [(day[0], "a", 1, 10), (day[0], "a", 1, 10), (day[1], "a", 1, 6), (day[2], "a", 1, 9), (day[0], "b", 1, 5), (day[1], "b", 1, None)]
+    archive = spark.createDataFrame(held, "stock_date date, product_id string, warehouse_id long, quantity int")
+    sold = spark.createDataFrame([("t1", "a", 3), ("t2", "a", 2), ("t3", "a", 9), ("t4", "a", 1)], "transaction_id string, product_id string, quantity int")
+    evening = [dt.datetime.combine(d, dt.time(23, 30), dt.timezone.utc) for d in day]
+    sent = [("t1", 1, evening[0]), ("t2", 1, evening[1]), ("t3", 2, evening[0]), ("t4", None, evening[0])]
+    dispatches = spark.createDataFrame(sent, "transaction_id string, warehouse_id long, dispatched_at timestamp")
+    found = history.stock_movements(archive, sold, dispatches, day[0], day[1])
+    assert rows(found) == {(day[0], "a", 1, 10, 6, 3, -1), (day[1], "a", 1, 6, 9, 2, 5)}
+
+
+def test_erasure_keeps_all_sales_and_can_be_repeated(spark):
+    folder = fresh_path(spark, "erasure")
+    people = [(1, False), (1, False), (2, False), (2, True), (3, None), (4, True)]
+    spark.createDataFrame(people, "customer_id long, is_active boolean").write.parquet(f"{folder}/customer_data.parquet")
+    sold = sales_table(spark, [(1, "a", 2, 1), (1, "b", 3, 2), (1, "c", 4, 3), (1, "d", 5, None), (1, "e", 6, 99)])
+    sold.write.parquet(f"{folder}/sales_history.parquet")
+    sold.write.parquet(f"{folder}/store_transactions.parquet")
+    for _ in range(2):
+        target = fresh_path(spark, "erased")
+        found = jobs.customer_erasure(spark, folder, target)
+        assert Counter((r.product_id, r.customer_id) for r in found.collect()) == Counter(
+            [("a", None), ("a", None), ("b", 2), ("b", 2), ("c", 3), ("d", None), ("e", 99)]
+        )
+        assert {r.customer_id for r in spark.read.parquet(f"{target}/customer_data.parquet").collect()} == {2, 3, 4}
+        assert found.columns == sold.columns
+        folder = target
+
+
+def test_buyer_summaries_answer_any_period(spark, sf001):
+    """All periods of the job within 3 % of the exact count, or two buyers."""
+    con = duck(sf001)
+    exact = con.sql(
+        """SELECT last_day, days, COUNT(DISTINCT customer_id) FROM (
+            SELECT CAST(unnest(generate_series(DATE '2025-07-01', DATE '2026-06-30', INTERVAL 1 DAY)) AS DATE) AS last_day
+        ), (SELECT unnest([7, 30, 365]) AS days) LEFT JOIN sales_history
+            ON transaction_date <= last_day AND transaction_date > last_day - CAST(days AS INTEGER) GROUP BY ALL"""
+    ).fetchall()
+    target = fresh_path(spark, "buyers")
+    found = {(r.last_day, r.days): r.buyers for r in jobs.active_buyers(spark, sf001, target).collect()}
+    assert len(found) == len(exact) == 365 * 3
+    for last_day, days, buyers in exact:
+        assert abs(found[last_day, days] - buyers) <= max(2, 0.03 * buyers)
+    # a corrected day replaces its own summary only, and a day may lose all its sales
+    sold = sales_table(spark, [(0, "a", 1, c) for c in range(50)])
+    summaries.write_buyer_summaries(sold, target, [DAY, DAY - dt.timedelta(days=1)])
+    periods = spark.createDataFrame([(DAY, 1), (DAY, 2), (DAY - dt.timedelta(days=1), 1), (dt.date(1999, 1, 1), 9)], "last_day date, days int")
+    assert {r.buyers for r in summaries.active_buyers(periods.limit(2), target).collect()} == {50}
+    assert {r.buyers for r in summaries.active_buyers(periods.where("last_day < '2026-06-30'"), target).collect()} == {0}
+    earlier = summaries.active_buyers(spark.createDataFrame([(DAY - dt.timedelta(days=2), 7)], "last_day date, days int"), target)
+    assert earlier.first().buyers == found[DAY - dt.timedelta(days=2), 7]
+
+
+def test_totals_refresh_touches_changed_days_only(spark):
+    target = fresh_path(spark, "totals")
+
+    def refreshed(sold):
+        found = summaries.refresh_daily_totals(sales_table(spark, sold), target)
+        return {(r.transaction_date and (DAY - r.transaction_date).days, r.product_id): (r.sales, r.units) for r in found.collect()}
+
+    def written():
+        versions = spark.read.parquet(f"{target}/totals")
+        return {(r.version, r.transaction_date and (DAY - r.transaction_date).days) for r in versions.collect()}
+
+    first = [(1, "a", 1, 1), (1, "a", 2, 1), (2, "a", 4, 1), (None, None, 8, 1), (3, "b", 5, 1)]
+    assert refreshed(first) == {(1, "a"): (2, 3), (2, "a"): (1, 4), (None, None): (1, 8), (3, "b"): (1, 5)}
+    corrected = [*first[:2], (2, "a", 7, 1), (None, None, 8, 1)]
+    for _ in range(2):
+        assert refreshed(corrected) == {(1, "a"): (2, 3), (2, "a"): (1, 7), (None, None): (1, 8)}
+        assert written() == {(1, 1), (1, 2), (1, 3), (1, None), (2, 2)}
+    assert refreshed([]) == {}
+    assert refreshed(first[:1]) == {(1, "a"): (1, 1)}
+
+
+def test_spells_join_when_a_purchase_arrives_late(spark):
+    root = fresh_path(spark, "spells")
+    paths = StreamPaths(f"{root}/job")
+    start = dt.datetime(2026, 1, 1, 12, tzinfo=dt.timezone.utc)
+
+    def arrive(name, bought):
+        full = [(i, c, 1, Decimal(a), start + dt.timedelta(hours=h), "card", s) for i, (c, h, a, s) in enumerate(bought)]
+        spark.createDataFrame(full, TRANSACTION_SCHEMA).coalesce(1).write.parquet(f"{root}/inbox/{name}")
+
+    def current():
+        stream = recorded_topic_stream(spark, f"{root}/inbox/*", 1, schema=TRANSACTION_SCHEMA)
+        start_purchase_days(stream, paths, DRAIN, compact_every=2).awaitTermination()
+        found = read_spells(spark, paths, start + dt.timedelta(hours=1500)).collect()
+        at_once = spells(purchase_days(spark.read.parquet(f"{root}/inbox/*")), start + dt.timedelta(hours=1500)).collect()
+        assert {tuple(r) for r in at_once} == {tuple(r) for r in found}
+        hours = [round((r.last_purchase.astimezone(dt.timezone.utc) - start).total_seconds() / 3600) for r in found]
+        return {(r.customer_id, last, r.purchases, int(r.amount), r.is_open) for r, last in zip(found, hours)}
+
+    arrive("1", [(1, 0, 5, "completed"), (1, 720, 7, "completed"), (1, 1441, 9, "completed"), (2, 0, 1, "voided"), (None, 0, 1, "completed")])
+    assert current() == {(1, 720, 2, 12, False), (1, 1441, 1, 9, False)}
+    arrive("2", [(1, 721, 1, "completed"), (1, 800, -5, "completed")])
+    arrive("3", [(3, 1600, 2, "completed")])
+    assert current() == {(1, 1441, 4, 22, False), (3, 1600, 1, 2, True)}

@@ -12,8 +12,10 @@ from pyspark.sql import SparkSession
 from stockpile.sources.readers import recorded_topic_stream
 from stockpile.storage import fresh_path
 from stockpile.streaming import sales_stream
+from stockpile.streaming.changelog import ChangeLog
 from stockpile.streaming.sales_stream import DRAIN, StreamPaths
 from stockpile.streaming.stock import read_stock, start_realtime_stock, starting_stock
+from stockpile.streaming.warehouse_stock import DISPATCH_SCHEMA, read_open_sales, start_warehouse_stock
 
 UTC = dt.timezone.utc
 BASE = dt.datetime(2026, 6, 24, tzinfo=UTC)
@@ -198,3 +200,50 @@ def test_unfinished_starting_stock_is_made_anew(spark):
     for first_start in (True, False):
         stock, saved_now = starting_stock(spark, paths, lambda: spark.range(5))
         assert (stock.count(), saved_now) == (5, first_start)
+
+
+def dispatch(txn, warehouse, minute=0):
+    return txn, warehouse, BASE + dt.timedelta(minutes=minute)
+
+
+def run_warehouses(spark, root, stock, compact_every=2):
+    """Drain what lies in the inboxes under ``root``, one file of each stream per batch."""
+    paths = StreamPaths(f"{root}/job")
+    records = recorded_topic_stream(spark, f"{root}/sales/*", 1)
+    dispatches = recorded_topic_stream(spark, f"{root}/dispatches/*", 1, schema=DISPATCH_SCHEMA)
+    start_warehouse_stock(spark, records, dispatches, lambda: stock, paths, DRAIN, compact_every).awaitTermination()
+    current = {(r.product_id, r.warehouse_id): (r.units_dispatched, r.quantity) for r in read_stock(spark, paths.output).collect()}
+    return current, {r.transaction_id for r in read_open_sales(spark, paths).collect()}
+
+
+def test_sales_leave_the_warehouse_that_sent_them_across_a_restart(spark):
+    root = fresh_path(spark, "warehouses")
+
+    def dispatch_file(name, rows):
+        spark.createDataFrame(rows, DISPATCH_SCHEMA).coalesce(1).write.parquet(f"{root}/dispatches/{name}")
+
+    stock = stock_table(spark, [("p", 1, 10, BASE, "b", 1), ("p", 2, 4, BASE, "c", 1), ("q", 1, None, BASE, None, None)] + [("p", 1, 10, BASE, "b", 1)])
+    late = BASE + dt.timedelta(hours=9)
+    # t1 is sent before the restart, t2 after it; t3's dispatch comes before its sale; t4 is never sent
+    drop_batch(spark, f"{root}/sales", "b1", [record(1, "p", 2, txn="t1"), record(2, "p", 3, txn="t2", broker_at=late)])
+    dispatch_file("d1", [dispatch("t1", 1), dispatch("t3", 2), dispatch("t5", None)])
+    assert run_warehouses(spark, root, stock) == ({("p", 1): (2, 8), ("p", 2): (0, 4), ("q", 1): (0, None)}, {"t2"})
+
+    dispatch_file("d2", [dispatch("t2", 2)])
+    drop_batch(spark, f"{root}/sales", "b2", [record(3, "p", 1, txn="t3"), record(4, "p", 7, txn="t4"), record(5, "q", 1, txn="t5")])
+    changed = stock_table(spark, [("p", 1, 1000, BASE, "b", 1)])
+    assert run_warehouses(spark, root, changed) == ({("p", 1): (2, 8), ("p", 2): (4, 0), ("q", 1): (0, None)}, {"t4", "t5"})
+
+    # t1 is delivered again, and an earlier delivery of t2 names another quantity
+    drop_batch(spark, f"{root}/sales", "b3", [record(6, "p", 2, txn="t1", broker_at=late), record(7, "p", 1, txn="t2")])
+    drop_batch(spark, f"{root}/sales", "b4", [record(8, "z", 1, txn="t6")])
+    dispatch_file("d3", [dispatch("t6", 1)])
+    assert run_warehouses(spark, root, changed) == ({("p", 1): (2, 8), ("p", 2): (2, 2), ("q", 1): (0, None)}, {"t4", "t5"})
+
+
+def test_a_repeated_batch_reads_no_snapshot_of_its_own(spark):
+    log = ChangeLog(fresh_path(spark, "log"), ["k"], compact_every=2, live="live")
+    for batch in range(4):
+        log.write_batch(spark.createDataFrame([("a", batch, True), (f"b{batch}", batch, batch % 2 == 0)], "k string, v int, live boolean"), batch)
+    assert {(r.k, r.v) for r in log.latest(spark, through=1).collect()} == {("a", 1), ("b0", 0), ("b1", 1)}
+    assert {(r.k, r.v) for r in log.latest(spark).collect()} == {("a", 3), ("b0", 0), ("b2", 2), ("b3", 3)}
