@@ -29,7 +29,9 @@ def write_buyer_summaries(sales: DataFrame, target: str, days: Sequence[dt.date]
     daily = dated.groupBy(F.col("transaction_date").alias("day")).agg(buyers)
     if days is not None:
         daily = sales.sparkSession.createDataFrame([(day,) for day in set(days)], "day date").join(daily, "day", "left")
-    writer = daily.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Sketches are small but every day is a folder of its own, so the days are dealt over all cores.
+    cores = sales.sparkSession.sparkContext.defaultParallelism
+    writer = daily.repartitionByRange(cores, "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("day").parquet(target)
 
 
