@@ -3,8 +3,9 @@
 If two sets have a Jaccard similarity of at least t, then under any order of
 all n-grams they share one among the first n - ceil(t * n) + 1 of each set.
 The first order puts n-grams that very many documents hold last, so texts
-that only share common passages don't meet. Pairs that meet there must pass
-the filter under two further orders before their sets are compared exactly.
+that only share common passages don't meet. A short signature of each set then
+rules out pairs that differ too much, and those left must pass the filter under
+two further orders before their sets are compared exactly.
 
 Not every pair of a large group of similar documents is formed. Pairs are
 tried with a few leading documents first; after that only pairs whose
@@ -18,6 +19,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +45,29 @@ def prefix(grams: np.ndarray, common: np.ndarray, percent: int, order: int) -> n
     return np.partition(keys, length - 1)[:length]
 
 
+def signature(grams: np.ndarray) -> bytes:
+    """About as many bits as there are n-grams, each telling whether an odd number of them falls on it.
+
+    An n-gram that only one of two sets holds changes one bit. So the sets
+    differ in at least as many n-grams as their signatures do in bits.
+    """
+    size = 64
+    while size < len(grams):
+        size *= 2
+    places = (grams & np.uint64(size - 1)).astype(np.int64)
+    return np.packbits(np.bincount(places, minlength=size) & 1, bitorder="little").tobytes()
+
+
+def may_link(one: bytes, other: bytes, sizes: int, percent: int) -> bool:
+    """Whether sets with these signatures, and this many n-grams in all, can be similar enough."""
+    short, long = sorted((one, other), key=len)
+    a, b, length = int.from_bytes(short, "little"), int.from_bytes(long, "little"), len(long)
+    while length > len(short):
+        length //= 2
+        b = (b >> 8 * length) ^ (b & ((1 << 8 * length) - 1))
+    return (100 + percent) * (a ^ b).bit_count() <= (100 - percent) * sizes
+
+
 def ngram_components(
     docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -63,13 +89,17 @@ def ngram_components(
             yield part.column("doc_id"), list(shingles(split_words(part.column("text")), size))
 
     def sizes_and_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["doc_id", "gram", "n", "digest", "signature"]
         for ids, sets in gram_sets(batches):
-            lengths = np.array([len(s) for s in sets], np.int64)
-            yield pa.record_batch({"doc_id": ids, "gram": pa.nulls(len(ids), pa.int64()), "n": lengths})
+            lengths = pa.array([len(s) for s in sets], pa.int64())
+            digests = pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary())
+            signatures = pa.array(map(signature, sets), pa.binary())
+            yield pa.RecordBatch.from_arrays([ids, pa.nulls(len(ids), pa.int64()), lengths, digests, signatures], names)
             grams, often = np.unique(np.concatenate(sets), return_counts=True)
             often_here = often >= max(3, COMMON_SHARE * len(sets))
             grams, often = grams[often_here].view(np.int64), often[often_here].astype(np.int64)
-            yield pa.record_batch({"doc_id": pa.nulls(len(grams), pa.int64()), "gram": grams, "n": often})
+            none = pa.nulls(len(grams), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.nulls(len(grams), pa.int64()), pa.array(grams), pa.array(often), none, none], names)
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, sets in gram_sets(batches):
@@ -85,34 +115,36 @@ def ngram_components(
             columns = [pa.array(x, pa.list_(t)) for x, t in zip(lists, (pa.int64(), pa.int32(), pa.int32()))]
             yield pa.RecordBatch.from_arrays([ids, *columns], ["doc_id", "grams", "second", "third"])
 
+    def similar_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pairs in batches:
+            one, other = pairs.column("signature_a").to_pylist(), pairs.column("signature_b").to_pylist()
+            sizes = pc.add(pairs.column("n_a"), pairs.column("n_b")).to_pylist()
+            kept = pa.array([may_link(a, b, n, percent) for a, b, n in zip(one, other, sizes)], pa.bool_())
+            yield pairs.select(["a", "b"]).filter(kept)
+
     spark = docs.sparkSession
     with Workspace(spark) as work:
-        counted = work.keep(rows.mapInArrow(sizes_and_counts, "doc_id long, gram long, n long"), "set-sizes")
+        columns = "doc_id long, gram long, n long, digest binary, signature binary"
+        counted = work.keep(rows.mapInArrow(sizes_and_counts, columns), "set-sizes")
         lengths = counted.where("doc_id is not null").select("doc_id", F.col("n").alias("n_shingles"))
         often = counted.where("gram is not null").groupBy("gram").agg(F.sum("n").alias("n"))
         least = max(3, COMMON_SHARE * lengths.count())
         table = often.where(F.col("n") >= least).select("gram").toArrow()
         common = spark.sparkContext.broadcast(np.sort(table.column("gram").to_numpy().view(np.uint64)))
 
-        keyed = rows.mapInArrow(keys, "key long, doc_id long")
+        keyed = work.keep(rows.mapInArrow(keys, "key long, doc_id long"), "keys")
         met = keyed.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
         met = work.keep(met.where("low < high"), "shared-keys")
         many = work.keep(keyed.join(met.where("n > 2").select("key"), "key").distinct(), "large-keys")
-        ids = met.select(F.col("low").alias("doc_id")).union(met.select("high")).union(many.select("doc_id")).distinct()
-        sets = work.keep(
-            rows.join(ids, "doc_id", "left_semi").mapInArrow(
-                full_sets, "doc_id long, grams array<long>, second array<int>, third array<int>"
-            ),
-            "sets",
-        )
+        work.drop(keyed)
 
         # Documents with equal sets are one document from here on.
-        digest = F.md5(F.concat_ws(",", F.col("grams").cast("array<string>")))
-        equal = work.keep(sets.select("doc_id", digest.alias("digest"), F.size("grams").alias("n")), "set-digests")
+        equal = counted.where("doc_id is not null and n > 0").select("doc_id", "digest", "n")
         firsts = work.keep(equal.groupBy("digest").agg(F.min("doc_id").alias("same")), "first-of-equal")
         same = work.keep(equal.join(firsts, "digest").select("doc_id", "same", "n").distinct(), "equal-sets")
         copies = same.select(F.col("doc_id").alias("a"), F.col("same").alias("b"))
         members = same.where("doc_id = same").select("doc_id", "n")
+        signatures = counted.where("doc_id is not null").select("doc_id", "n", "signature")
 
         def represented(pairs: DataFrame) -> DataFrame:
             """Pairs of documents as distinct pairs of the first documents with equal sets."""
@@ -123,10 +155,14 @@ def ngram_components(
 
         def linked(pairs: DataFrame, label: str) -> DataFrame:
             """The pairs that pass the filters of all orders and the exact comparison."""
-            sized = pairs.join(renamed(members, "a"), "a").join(renamed(members, "b"), "b")
-            sized = work.keep(sized.where(near_sizes("n_a", "n_b", percent)).select("a", "b"), f"{label}-near-sizes")
+            sized = pairs.join(renamed(signatures, "a"), "a").join(renamed(signatures, "b"), "b")
+            near = sized.where(near_sizes("n_a", "n_b", percent)).mapInArrow(similar_signatures, "a long, b long")
+            near = work.keep(near, f"{label}-near")
+            ids = near.select(F.col("a").alias("doc_id")).union(near.select("b")).distinct()
+            schema = "doc_id long, grams array<long>, second array<int>, third array<int>"
+            sets = work.keep(rows.join(ids, "doc_id", "left_semi").mapInArrow(full_sets, schema), f"{label}-sets")
             short = sets.select("doc_id", "second", "third")
-            passed = sized.join(renamed(short, "a"), "a").join(renamed(short, "b"), "b")
+            passed = near.join(renamed(short, "a"), "a").join(renamed(short, "b"), "b")
             passed = passed.where("arrays_overlap(second_a, second_b) and arrays_overlap(third_a, third_b)")
             passed = work.keep(passed.select("a", "b"), f"{label}-candidates")
             full = sets.select("doc_id", "grams")
@@ -135,7 +171,9 @@ def ngram_components(
                 "a", "b", F.size(F.array_intersect("grams_a", "grams_b")).alias("shared"),
                 (F.size("grams_a") + F.size("grams_b")).alias("sizes"),
             )
-            return work.keep(shared.where(f"100 * shared >= {percent} * (sizes - shared)").select("a", "b"), label)
+            links = work.keep(shared.where(f"100 * shared >= {percent} * (sizes - shared)").select("a", "b"), label)
+            work.drop(sets)
+            return links
 
         # The first and last document of each key lead: every other one is compared with both.
         big = work.keep(many.join(members, "doc_id"), "large-key-members")
