@@ -2,7 +2,7 @@
 
 If two sets have a Jaccard similarity of at least t, then under any order of
 all n-grams they share one among the first n - ceil(t * n) + 1 of each set.
-The first order puts n-grams that very many documents hold last, so texts
+All orders put common n-grams last, the most common at the end, so texts
 that only share common passages don't meet. A short signature of each set then
 rules out pairs that differ too much, and those left must pass the filter under
 two further orders before their sets are compared exactly.
@@ -16,6 +16,7 @@ The groups are therefore those of all links.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,19 +30,42 @@ from stockpile.llm.words import mixed, shingles, split_words, text_slices
 from stockpile.llm.workspace import Workspace
 
 SLICE_BYTES = 8 << 20
-#: An n-gram is common if this share of all documents holds it; so at most (n-grams per document) / share are.
-COMMON_SHARE = 1 / 500
+#: An n-gram is common if this share of all documents has it among its first; so at most (first n-grams per document) / share are.
+COMMON_SHARE = 1 / 5000
+#: The first bits of a key tell how common the n-gram is.
+FREQUENCY_BITS = 6
+#: N-grams of one task that are counted together.
+COUNTED_AT_ONCE = 4 << 20
 
 
-def prefix(grams: np.ndarray, common: np.ndarray, percent: int, order: int) -> np.ndarray:
-    """The first n-grams of a set under one of the orders, each as a 64-bit key."""
+def order_keys(grams: np.ndarray, order: int) -> np.ndarray:
+    """The places of n-grams in one of the random orders; the first bits are left free."""
+    return mixed(grams, order + 1) >> np.uint64(FREQUENCY_BITS)
+
+
+def prefix_length(size: int, percent: int) -> int:
+    """Of how many first n-grams a set shares one with every similar set."""
+    return size - -(-percent * size // 100) + 1
+
+
+class Common(NamedTuple):
+    """First-order keys of common n-grams, ascending, and how common each is, in steps of two."""
+
+    keys: np.ndarray
+    steps: np.ndarray
+
+
+def prefix(grams: np.ndarray, common: Common, percent: int, order: int) -> np.ndarray:
+    """The first n-grams of a set under one of the orders, each as a 64-bit key. The rarer come first."""
     if not len(grams):
         return grams
-    keys = mixed(grams, order + 1) >> np.uint64(1)
-    if len(common):
-        place = np.minimum(np.searchsorted(common, grams), len(common) - 1)
-        keys |= (common[place] == grams).astype(np.uint64) << np.uint64(63)
-    length = len(grams) - -(-percent * len(grams) // 100) + 1
+    keys = order_keys(grams, order)
+    if len(common.keys):
+        first = keys if order == 0 else order_keys(grams, 0)
+        place = np.minimum(np.searchsorted(common.keys, first), len(common.keys) - 1)
+        steps = np.where(common.keys[place] == first, common.steps[place], 0).astype(np.uint64)
+        keys = keys | steps << np.uint64(64 - FREQUENCY_BITS)
+    length = prefix_length(len(grams), percent)
     return np.partition(keys, length - 1)[:length]
 
 
@@ -90,16 +114,28 @@ def ngram_components(
 
     def sizes_and_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "gram", "n", "digest", "signature"]
+        held, size = [], 0
         for ids, sets in gram_sets(batches):
             lengths = pa.array([len(s) for s in sets], pa.int64())
             digests = pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary())
             signatures = pa.array(map(signature, sets), pa.binary())
             yield pa.RecordBatch.from_arrays([ids, pa.nulls(len(ids), pa.int64()), lengths, digests, signatures], names)
-            grams, often = np.unique(np.concatenate(sets), return_counts=True)
-            often_here = often >= max(3, COMMON_SHARE * len(sets))
-            grams, often = grams[often_here].view(np.int64), often[often_here].astype(np.int64)
-            none = pa.nulls(len(grams), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.nulls(len(grams), pa.int64()), pa.array(grams), pa.array(often), none, none], names)
+            # Common n-grams only matter if they come among the first, or just after them.
+            for grams in sets:
+                length = min(2 * prefix_length(len(grams), percent), len(grams))
+                held.append(np.partition(order_keys(grams, 0), length - 1)[:length] if length else grams)
+                size += length
+            if size >= COUNTED_AT_ONCE:
+                yield often_held(held)
+                held, size = [], 0
+        if held:
+            yield often_held(held)
+
+    def often_held(held: list[np.ndarray]) -> pa.RecordBatch:
+        grams, often = np.unique(np.concatenate(held), return_counts=True)
+        grams, often = (pa.array(x[often > 2].astype(np.int64)) for x in (grams, often))
+        missing = [pa.nulls(len(grams), kind) for kind in (pa.int64(), pa.binary(), pa.binary())]
+        return pa.RecordBatch.from_arrays([missing[0], grams, often, *missing[1:]], ["doc_id", "gram", "n", "digest", "signature"])
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, sets in gram_sets(batches):
@@ -129,8 +165,9 @@ def ngram_components(
         lengths = counted.where("doc_id is not null").select("doc_id", F.col("n").alias("n_shingles"))
         often = counted.where("gram is not null").groupBy("gram").agg(F.sum("n").alias("n"))
         least = max(3, COMMON_SHARE * lengths.count())
-        table = often.where(F.col("n") >= least).select("gram").toArrow()
-        common = spark.sparkContext.broadcast(np.sort(table.column("gram").to_numpy().view(np.uint64)))
+        table = often.where(F.col("n") >= least).orderBy("gram").toArrow()
+        steps = 1 + np.log2(table.column("n").to_numpy() / least).astype(np.uint8)
+        common = spark.sparkContext.broadcast(Common(table.column("gram").to_numpy().view(np.uint64), steps))
 
         keyed = work.keep(rows.mapInArrow(keys, "key long, doc_id long"), "keys")
         met = keyed.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
