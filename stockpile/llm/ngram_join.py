@@ -34,6 +34,9 @@ SLICE_BYTES = 8 << 20
 COMMON_SHARE = 1 / 5000
 #: The first bits of a key tell how common the n-gram is.
 FREQUENCY_BITS = 6
+#: Documents of a key whose pairs are formed by a join; those of more are compared in blocks.
+FEW = 32
+BLOCK_ROWS = 2048
 #: N-grams of one task that are counted together.
 COUNTED_AT_ONCE = 4 << 20
 
@@ -84,12 +87,9 @@ def signature(grams: np.ndarray) -> bytes:
 
 def may_link(one: bytes, other: bytes, sizes: int, percent: int) -> bool:
     """Whether sets with these signatures, and this many n-grams in all, can be similar enough."""
-    short, long = sorted((one, other), key=len)
-    a, b, length = int.from_bytes(short, "little"), int.from_bytes(long, "little"), len(long)
-    while length > len(short):
-        length //= 2
-        b = (b >> 8 * length) ^ (b & ((1 << 8 * length) - 1))
-    return (100 + percent) * (a ^ b).bit_count() <= (100 - percent) * sizes
+    length = min(len(one), len(other))
+    differ = int(np.bitwise_count(folded(one, length) ^ folded(other, length)).sum())
+    return (100 + percent) * differ <= (100 - percent) * sizes
 
 
 def ngram_components(
@@ -237,10 +237,16 @@ def ngram_components(
 
         # Last, all pairs of a key whose documents are still in different groups.
         shares = work.keep(big.groupBy("key", "component_id").agg(F.count("*").alias("size")), "groups-of-keys")
-        main = shares.groupBy("key").agg(F.max(F.struct("size", "component_id")).alias("main"), F.count("*").alias("groups"))
-        main = work.keep(main.where("groups > 1").select("key", F.col("main.component_id").alias("main")), "main-groups")
+        main = shares.groupBy("key").agg(
+            F.max(F.struct("size", "component_id")).alias("main"), F.count("*").alias("groups"), F.sum("size").alias("size")
+        )
+        main = work.keep(main.where("groups > 1").select("key", F.col("main.component_id").alias("main"), "size"), "main-groups")
         if not main.isEmpty():
-            groups = merged(work, groups, linked(work.keep(open_pairs(big.join(main, "key"), percent), "last-pairs"), "last-links"))
+            apart = work.keep(big.join(main, "key"), "open-keys")
+            pairs = open_pairs(apart.where(F.col("size") <= FEW), percent)
+            crowded = apart.where(F.col("size") > FEW).join(signatures.select("doc_id", "signature"), "doc_id")
+            pairs = work.keep(pairs.union(pairs_of_blocks(crowded, percent)).distinct(), "last-pairs")
+            groups = merged(work, groups, linked(pairs, "last-links"))
 
         found = lengths.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         found = found.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
@@ -292,3 +298,46 @@ def open_pairs(members: DataFrame, percent: int) -> DataFrame:
     return pairs.select(
         F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b")
     ).distinct()
+
+
+def pairs_of_blocks(members: DataFrame, percent: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Pairs of documents that share a key but no group and whose signatures are close enough.
+
+    The members of a key are dealt into blocks, and each two blocks are compared
+    by one task. Only pairs that pass become rows.
+    """
+    blocks = F.ceil(F.col("size") / block_rows).cast("int")
+    own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int").alias("own")
+    dealt = members.select("key", "doc_id", "n", "component_id", "signature", own, F.explode(F.sequence(F.lit(0), blocks - 1)).alias("met"))
+    paired = dealt.select(
+        "key", F.least("own", "met").alias("low"), F.greatest("own", "met").alias("high"), "own", "doc_id", "n", "component_id", "signature"
+    )
+
+    def compare(group: pa.Table) -> pa.Table:
+        own, ids, sizes, component = (group.column(c).to_numpy() for c in ("own", "doc_id", "n", "component_id"))
+        signatures = group.column("signature").to_pylist()
+        lengths = np.fromiter(map(len, signatures), np.int64, len(signatures))
+        low, high = group.column("low")[0].as_py(), group.column("high")[0].as_py()
+        found = [np.zeros((0, 2), np.int64)]
+        for length in np.unique(lengths):
+            # Sets of near sizes have signatures of equal length, or one has twice that of the other.
+            near = np.flatnonzero((lengths == length) | (lengths == 2 * length))
+            bits = np.stack([folded(signatures[i], length) for i in near])
+            for i in near[lengths[near] == length]:
+                fits = (own[near] == (high if own[i] == low else low)) & (component[near] != component[i])
+                fits &= (lengths[near] > length) | (near > i)
+                fits &= 100 * np.minimum(sizes[near], sizes[i]) >= percent * np.maximum(sizes[near], sizes[i])
+                others = np.flatnonzero(fits)
+                differ = np.bitwise_count(bits[others] ^ folded(signatures[i], length)).sum(1, dtype=np.int64)
+                others = near[others[(100 + percent) * differ <= (100 - percent) * (sizes[near[others]] + sizes[i])]]
+                found.append(np.stack([np.minimum(ids[others], ids[i]), np.maximum(ids[others], ids[i])], 1))
+        pairs = np.concatenate(found)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    return paired.groupBy("key", "low", "high").applyInArrow(compare, "a long, b long")
+
+
+def folded(signature: bytes, length: int) -> np.ndarray:
+    """A signature as 64-bit words, brought to ``length`` bytes."""
+    words = np.frombuffer(signature, np.uint64)
+    return np.bitwise_xor.reduce(words.reshape(-1, length // 8), 0)

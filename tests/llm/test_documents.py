@@ -13,7 +13,7 @@ from stockpile.llm import class_lm
 from stockpile.llm.byte_pair_codec import PATTERN, decode_documents, encode_documents, load_encoding
 from stockpile.llm.class_lm import exchange_clusters, likelihood, score_documents, xlogx
 from stockpile.llm.decontamination import find_leaks, tiled
-from stockpile.llm.ngram_join import ngram_components
+from stockpile.llm.ngram_join import may_link, ngram_components, pairs_of_blocks, signature
 from stockpile.llm.quality import fit_quality, score_quality
 from stockpile.llm.token_counts import count_tokens, load_tokenizer, spliced_count
 from stockpile.llm.toxicity import bucket_of, fit_toxicity, fitted, score_toxicity
@@ -107,6 +107,31 @@ def test_similar_documents_form_the_groups_of_all_links(spark):
     assert got == groups_of(texts, 4, 85)
 
 
+def test_crowded_keys_lose_no_link_when_compared_in_blocks(spark):
+    """Copies that differ too much from most others, but not from all, under one key made up for the test."""
+    draw = np.random.default_rng(4)
+    base = draw.integers(0, 2**63, 200, dtype=np.uint64)
+    sets = []
+    for i in range(150):
+        changed = base.copy()
+        changed[: draw.integers(0, 40)] = draw.integers(0, 2**63, 1, dtype=np.uint64)
+        sets.append(np.unique(np.append(changed, draw.integers(0, 2**63, draw.integers(0, 120), dtype=np.uint64))))
+    rows = [(7, i, len(s), i % 50, signature(s), len(sets)) for i, s in enumerate(sets)]
+    schema = "key long, doc_id long, n long, component_id long, signature binary, size long"
+    for block_rows in (2048, 40):
+        found = pairs_of_blocks(spark.createDataFrame(rows, schema), 85, block_rows).collect()
+        got = {(r.a, r.b) for r in found}
+        assert len(got) == len(found)
+        for a in range(150):
+            for b in range(a + 1, 150):
+                shared = len(np.intersect1d(sets[a], sets[b]))
+                links = 100 * shared >= 85 * (len(sets[a]) + len(sets[b]) - shared)
+                if a % 50 == b % 50:
+                    assert (a, b) not in got
+                elif links:
+                    assert (a, b) in got and may_link(signature(sets[a]), signature(sets[b]), len(sets[a]) + len(sets[b]), 85)
+
+
 def test_similar_documents_of_an_empty_table(spark, odd_docs):
     assert ngram_components(odd_docs.limit(0)).count() == 0
 
