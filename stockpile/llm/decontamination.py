@@ -58,7 +58,7 @@ def seeds_of(items: list[tuple[int, str]], size: int) -> Seeds:
     item = np.searchsorted(bounds, use, "right") - 1
     sieve = np.zeros(1 << SIEVE_BITS, bool)
     sieve[runs >> np.uint64(64 - SIEVE_BITS)] = True
-    ids = np.array([i for i, _ in items], np.int64)
+    ids = pa.array([i for i, _ in items], pa.int64())
     return Seeds(sieve, runs[order], item[order], (use - bounds[item])[order], ids, np.diff(bounds))
 
 
@@ -93,7 +93,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 5, coverage: f
     A leak is a document whose tiles of ``size`` or more words hold at least
     the share ``coverage`` of the item's words. Case and the punctuation
     around words don't count. Null texts and items of fewer than ``size`` words
-    match nothing; items or documents that repeat are reported each. The
+    match nothing; items or documents that repeat, or have no id, are reported each. The
     benchmark goes to the tasks in blocks of bounded size, one pass each.
     """
     found = None
@@ -150,7 +150,7 @@ def leaks_of_block(docs: DataFrame, seeds: Seeds, size: int, coverage: float) ->
             yield pa.record_batch(
                 {
                     "doc_id": rows.column("doc_id").take(pa.array(held["doc"], pa.int64())),
-                    "item_id": known.ids[items],
+                    "item_id": known.ids.take(pa.array(items)),
                     "coverage": np.array(held["coverage"], float),
                     "tiles": np.array(held["tiles"], np.int32),
                     "item_words": known.sizes[items].astype(np.int32),

@@ -21,6 +21,18 @@ class Sparse(NamedTuple):
     def transposed_times(self, by_row: np.ndarray, n_columns: int) -> np.ndarray:
         return np.bincount(self.columns, by_row[self.rows] * self.values, n_columns)
 
+    def taken(self, rows: np.ndarray) -> Sparse:
+        """The matrix of these rows, given in ascending order."""
+        place = np.full(self.n_rows, -1)
+        place[rows] = np.arange(len(rows))
+        kept = place[self.rows] >= 0
+        return Sparse(place[self.rows[kept]], self.columns[kept], self.values[kept], len(rows))
+
+    def stacked(self, below: Sparse) -> Sparse:
+        """This matrix with the rows of another one below it."""
+        rows = np.append(self.rows, below.rows + self.n_rows)
+        return Sparse(rows, np.append(self.columns, below.columns), np.append(self.values, below.values), self.n_rows + below.n_rows)
+
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(0.5 * x))

@@ -1,10 +1,11 @@
 """Quality classifier that two views of a document teach each other.
 
-One logistic regression sees only what the text looks like, the other only the
-metadata of its page: source, language and length. Over several rounds each
-view labels the unlabelled documents it is surest about, in the proportions of
-the labelled ones, and the other view learns from them. Both scores are then
-calibrated and combined on labelled documents that neither view was fitted to.
+One logistic regression sees only the text, by its words and its form, the other
+only the metadata of its page: source and language. In every round both
+views score all documents on Spark. Each labels the unlabelled ones it is surest
+about, in the proportions of the labelled ones, and the other view learns from
+them. Both scores are then calibrated and combined on labelled documents that
+neither view was fitted to.
 """
 
 from __future__ import annotations
@@ -14,15 +15,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockpile.llm.linear import Sparse, fit_logistic, sigmoid
 from stockpile.llm.words import byte_buffer, hashes, split_words, text_slices
+from stockpile.llm.workspace import Workspace
 
 SLICE_BYTES = 8 << 20
 METADATA_BUCKETS = 4096
-TEXT_FEATURES = 12
+FORM_FEATURES = 12
+WORD_BUCKETS = 1 << 14
+STEPS = 150
+#: Scores beyond this are sure enough to teach the other view: odds of 19 to 1.
+SURE = float(np.log(19))
 #: Classes of bytes: capitals, small letters, digits, symbols and line ends.
 CAPITAL = np.isin(np.arange(256), np.arange(65, 91))
 SMALL = np.isin(np.arange(256), np.arange(97, 123))
@@ -31,8 +37,8 @@ SYMBOL = np.isin(np.arange(256), np.frombuffer(b"!#$%&*+/<=>?@[\\]^_`{|}~", np.u
 LINE_END = np.arange(256) == 10
 
 
-def text_features(texts: pa.Array) -> np.ndarray:
-    """Shares and rates that describe each text's form, a row per text; all 0 but the first for an empty one."""
+def text_features(texts: pa.Array) -> Sparse:
+    """Shares and rates that describe each text's form, then its distinct words in buckets, a row per text."""
     bounds, data = byte_buffer(texts)
     size = np.maximum(np.diff(bounds), 1)
 
@@ -68,16 +74,22 @@ def text_features(texts: pa.Array) -> np.ndarray:
         np.minimum(np.diff(bounds) / some / 10, 3),
         np.log1p(n_words) / 10,
     ]
-    return np.column_stack(columns).astype(float)
+    form = np.column_stack(columns).astype(float)
+    rows, filled = np.nonzero(form)
+    bucket = (hashes(words.distinct) % np.uint64(WORD_BUCKETS)).astype(np.int64)[pairs % (len(words.distinct) + 1)]
+    return Sparse(
+        np.append(rows, of),
+        np.append(filled, FORM_FEATURES + bucket),
+        np.append(form[rows, filled], 1 / np.sqrt(distinct[of])),
+        len(texts),
+    )
 
 
 def metadata_features(rows: pa.RecordBatch) -> np.ndarray:
-    """The buckets of each row's source, language and length, three per row; a null is a value of its own."""
-    size = np.log2(np.diff(byte_buffer(rows.column("text"))[0]) + 1).astype(int)
+    """The buckets of each row's source and language; a null is a value of its own."""
     columns = [
         [f"source {x}" for x in rows.column("source").to_pylist()],
         [f"lang {x}" for x in rows.column("lang").to_pylist()],
-        [f"size {x}" for x in size],
     ]
     named = [pa.array([x.encode() for x in column], pa.binary()).dictionary_encode() for column in columns]
     found = [(hashes(x.dictionary) % np.uint64(METADATA_BUCKETS))[x.indices.to_numpy()] for x in named]
@@ -90,6 +102,9 @@ class View(NamedTuple):
     weights: np.ndarray
     bias: float
 
+    def of(self, x: Sparse) -> np.ndarray:
+        return x.times(self.weights) + self.bias
+
 
 class QualityModel(NamedTuple):
     """Both views and the weights that combine their calibrated scores."""
@@ -100,12 +115,10 @@ class QualityModel(NamedTuple):
     page_scale: View
     mix: View
 
-    def views(self, text: np.ndarray, page: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def views(self, text: Sparse, page: Sparse) -> tuple[np.ndarray, np.ndarray]:
         """The calibrated score of each view."""
-        by_text = (text @ self.text.weights + self.text.bias) * self.text_scale.weights[0] + self.text_scale.bias
-        by_page = (
-            self.page.weights[page].sum(1) + self.page.bias
-        ) * self.page_scale.weights[0] + self.page_scale.bias
+        by_text = self.text.of(text) * self.text_scale.weights[0] + self.text_scale.bias
+        by_page = self.page.of(page) * self.page_scale.weights[0] + self.page_scale.bias
         return sigmoid(by_text), sigmoid(by_page)
 
     def score(self, by_text: np.ndarray, by_page: np.ndarray) -> np.ndarray:
@@ -128,91 +141,113 @@ def one_hot(buckets: np.ndarray) -> Sparse:
     return Sparse(rows, buckets.ravel(), np.ones(buckets.size), len(buckets))
 
 
-def co_train(
-    text: np.ndarray, page: np.ndarray, marks: np.ndarray, rounds: int = 4, share: float = 0.1
-) -> QualityModel:
-    """Fit to rows of both views; ``marks`` is 0, 1 or NaN where a row has no label.
+class Examples(NamedTuple):
+    """Documents as both views see them, with the marks that each view learns from; NaN where it has none."""
+
+    text: Sparse
+    page: Sparse
+    for_text: np.ndarray
+    for_page: np.ndarray
+
+    def joined(self, more: Examples) -> Examples:
+        return Examples(*(a.stacked(b) if isinstance(a, Sparse) else np.append(a, b) for a, b in zip(self, more)))
+
+
+def examples_of(docs: DataFrame, chosen: DataFrame) -> Examples:
+    """The documents of ``chosen (doc_id, for_text, for_page)``, a bounded number, in the order of their ids."""
+
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_slices(batches, SLICE_BYTES):
+            text, page = text_features(rows.column("text")), metadata_features(rows)
+            order = np.argsort(text.rows, kind="stable")
+            bounds = np.searchsorted(text.rows[order], np.arange(1, rows.num_rows))
+            packed = {
+                "columns": [x.astype("<i4").tobytes() for x in np.split(text.columns[order], bounds)],
+                "shares": [x.astype("<f4").tobytes() for x in np.split(text.values[order], bounds)],
+                "page": [x.astype("<i4").tobytes() for x in page],
+            }
+            kept = {name: rows.column(name) for name in ("doc_id", "for_text", "for_page")}
+            yield pa.record_batch(kept | {name: pa.array(x, pa.binary()) for name, x in packed.items()})
+
+    rows = docs.select("doc_id", "text", "source", "lang").join(F.broadcast(chosen), "doc_id")
+    schema = "doc_id long, for_text double, for_page double, columns binary, shares binary, page binary"
+    table = rows.mapInArrow(features, schema).toArrow().sort_by("doc_id")
+    columns = [np.frombuffer(x, "<i4") for x in table.column("columns").to_pylist()]
+    number = np.repeat(np.arange(len(columns)), [len(x) for x in columns])
+    shares = np.frombuffer(b"".join(table.column("shares").to_pylist()), "<f4").astype(float)
+    page = np.frombuffer(b"".join(table.column("page").to_pylist()), "<i4").reshape(len(columns), 2)
+    text = Sparse(number, np.concatenate([*columns, np.zeros(0, np.int64)]).astype(np.int64), shares, len(columns))
+    return Examples(text, one_hot(page), *(table.column(name).to_numpy() for name in ("for_text", "for_page")))
+
+
+def fitted_views(examples: Examples) -> tuple[View, View]:
+    text, page = (np.flatnonzero(~np.isnan(marks)) for marks in examples[2:])
+    by_text = fit_logistic(
+        examples.text.taken(text), examples.for_text[text], FORM_FEATURES + WORD_BUCKETS, ridge=1e-5, steps=STEPS
+    )
+    return View(*by_text), View(*fit_logistic(examples.page.taken(page), examples.for_page[page], METADATA_BUCKETS, ridge=1e-3))
 
-    Every fifth labelled row is kept for calibration. Each round a view passes
-    on up to ``share`` of the unlabelled rows, those it is surest about.
+
+def lessons(scored: DataFrame, good: float, share: float) -> DataFrame:
+    """``doc_id, for_text, for_page``: marks that each view gives the other, for documents it is among the surest of.
+
+    The limits are found over all rows of ``scored (doc_id, by_text, by_page)``.
     """
-    labelled = np.flatnonzero(~np.isnan(marks))
-    kept = labelled[::5] if len(labelled) >= 10 else labelled
-    fit = np.setdiff1d(labelled, kept) if len(labelled) >= 10 else labelled
-    own = {"text": np.full(len(marks), np.nan), "page": np.full(len(marks), np.nan)}
-    for taught in own.values():
-        taught[fit] = marks[fit]
-    unlabelled = np.flatnonzero(np.isnan(marks))
-    good = marks[fit].mean() if len(fit) else 0.5
-
-    def fitted(view: str) -> View:
-        use = np.flatnonzero(~np.isnan(own[view]))
-        if view == "text":
-            return View(*fit_logistic(dense(text[use]), own[view][use], TEXT_FEATURES))
-        return View(*fit_logistic(one_hot(page[use]), own[view][use], METADATA_BUCKETS, ridge=1e-3))
-
-    for turn in range(rounds + 1):
-        by_text, by_page = fitted("text"), fitted("page")
-        if turn == rounds or not len(unlabelled):
-            break
-        size = int(share * len(unlabelled))
-        for learner, scores in (
-            ("page", text[unlabelled] @ by_text.weights + by_text.bias),
-            ("text", by_page.weights[page[unlabelled]].sum(1) + by_page.bias),
-        ):
-            order = np.argsort(scores, kind="stable")
-            low, high = order[: int(size * (1 - good))], order[len(order) - int(size * good) :]
-            sure = sigmoid(scores)
-            own[learner][unlabelled[low[sure[low] < 0.05]]] = 0
-            own[learner][unlabelled[high[sure[high] > 0.95]]] = 1
-
-    raw_text = text[kept] @ by_text.weights + by_text.bias
-    raw_page = by_page.weights[page[kept]].sum(1) + by_page.bias
-    text_scale = View(*fit_logistic(dense(raw_text[:, None]), marks[kept], 1, ridge=1e-3))
-    page_scale = View(*fit_logistic(dense(raw_page[:, None]), marks[kept], 1, ridge=1e-3))
-    model = QualityModel(by_text, by_page, text_scale, page_scale, View(np.zeros(2), 0.0))
-    both = np.column_stack([odds(x) for x in model.views(text[kept], page[kept])])
-    return model._replace(mix=View(*fit_logistic(dense(both), marks[kept], 2, ridge=1e-3)))
+    ends = [share * (1 - good), 1 - share * good]
+    limits = scored.agg(*(F.percentile_approx(view, ends, 10_000).alias(view) for view in ("by_text", "by_page"))).first()
+
+    def marks(view: str) -> Column:
+        low, high = limits[view] or (0.0, 0.0)
+        return F.when(F.col(view) <= min(low, -SURE), 0.0).when(F.col(view) >= max(high, SURE), 1.0)
+
+    given = scored.select("doc_id", marks("by_page").alias("for_text"), marks("by_text").alias("for_page"))
+    return given.where("for_text is not null or for_page is not null")
 
 
 def fit_quality(
-    docs: DataFrame, labels: DataFrame, labelled_sample: int = 20_000, unlabelled_sample: int = 20_000
+    docs: DataFrame, labels: DataFrame, sample: int = 10_000, taught_sample: int = 5_000, rounds: int = 2, share: float = 0.1
 ) -> QualityModel:
     """Fit to ``docs (doc_id, text, source, lang)``, some of which ``labels (doc_id, quality)`` marks 0 or 1.
 
-    The two bounds say how many labelled and how many other documents the
-    fitting reads, picked by a hash of their id. Without labels every document
-    scores 0.5.
+    All unlabelled documents take part in every round. The two bounds say how
+    many labelled documents, and how many of those that the views have labelled,
+    a fit reads; they are picked by a hash of their id. Every fifth labelled one is kept for
+    calibration. Without labels every document scores 0.5. Documents without an id teach nothing.
     """
     order = (F.xxhash64("doc_id"), "doc_id")
-    marked = labels.where("quality in (0, 1)").select("doc_id", F.col("quality").cast("double").alias("mark"))
-    picked = marked.orderBy(*order).limit(labelled_sample)
-    ids = docs.select("doc_id").join(marked, "doc_id", "left_anti").orderBy(*order).limit(unlabelled_sample)
-    chosen = picked.unionByName(ids.withColumn("mark", F.lit(None).cast("double")))
+    mark = F.col("quality").cast("double")
+    marked = labels.where("quality in (0, 1)").select("doc_id", mark.alias("for_text"), mark.alias("for_page"))
+    labelled = examples_of(docs, marked.orderBy(*order).limit(sample))
+    numbers = np.arange(len(labelled.for_text))
+    kept = numbers[::5] if len(numbers) >= 10 else numbers
+    fit = np.setdiff1d(numbers, kept) if len(numbers) >= 10 else numbers
+    known = Examples(labelled.text.taken(fit), labelled.page.taken(fit), labelled.for_text[fit], labelled.for_page[fit])
+    by_text, by_page = fitted_views(known)
 
-    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches, SLICE_BYTES):
-            text, page = text_features(rows.column("text")), metadata_features(rows)
-            yield pa.record_batch(
-                {
-                    "doc_id": rows.column("doc_id"),
-                    "mark": rows.column("mark"),
-                    "text": pa.array(list(text), pa.list_(pa.float64())),
-                    "page": pa.array(list(page), pa.list_(pa.int64())),
-                }
-            )
+            text, page = by_text.of(text_features(rows.column("text"))), by_page.of(one_hot(metadata_features(rows)))
+            yield pa.record_batch({"doc_id": rows.column("doc_id"), "by_text": text, "by_page": page})
 
-    rows = docs.select("doc_id", "text", "source", "lang").join(F.broadcast(chosen), "doc_id")
-    table = rows.mapInArrow(features, "doc_id long, mark double, text array<double>, page array<long>").toArrow()
-    table = table.sort_by("doc_id")
-    text = np.array(table.column("text").to_pylist(), float).reshape(-1, TEXT_FEATURES)
-    page = np.array(table.column("page").to_pylist(), np.int64).reshape(-1, 3)
-    return co_train(text, page, table.column("mark").to_numpy())
+    rows = docs.select(F.col("doc_id").cast("long"), "text", "source", "lang")
+    with Workspace(docs.sparkSession) as work:
+        for _ in range(rounds if len(fit) else 0):
+            scored = work.keep(rows.mapInArrow(score, "doc_id long, by_text double, by_page double"), "view-scores")
+            unlabelled = scored.join(marked, "doc_id", "left_anti")
+            given = lessons(unlabelled, known.for_text.mean(), share).orderBy(*order).limit(taught_sample)
+            by_text, by_page = fitted_views(known.joined(examples_of(docs, given.dropDuplicates(["doc_id"]))))
+            work.drop(scored)
+
+    text, page, marks = labelled.text.taken(kept), labelled.page.taken(kept), labelled.for_text[kept]
+    scales = [View(*fit_logistic(dense(view.of(x)[:, None]), marks, 1, ridge=1e-3)) for view, x in ((by_text, text), (by_page, page))]
+    model = QualityModel(by_text, by_page, *scales, View(np.zeros(2), 0.0))
+    both = np.column_stack([odds(x) for x in model.views(text, page)])
+    return model._replace(mix=View(*fit_logistic(dense(both), marks, 2, ridge=1e-3)))
 
 
 def quality_scores(rows: pa.RecordBatch, model: QualityModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The score of each row by its text, by its metadata and by both."""
-    by_text, by_page = model.views(text_features(rows.column("text")), metadata_features(rows))
+    by_text, by_page = model.views(text_features(rows.column("text")), one_hot(metadata_features(rows)))
     return by_text, by_page, model.score(by_text, by_page)
 
 

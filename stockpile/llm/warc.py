@@ -28,9 +28,9 @@ RECORDS = (
 )
 
 
-def record_id(kind: str, page_id: Column) -> Column:
-    """A record's identifier, made from the page's."""
-    return F.concat(F.lit(f"<urn:capture:{kind}:"), page_id.cast("string"), F.lit(">"))
+def record_id(kind: str, name: Column) -> Column:
+    """A record's identifier."""
+    return F.concat(F.lit(f"<urn:capture:{kind}:"), name.cast("string"), F.lit(">"))
 
 
 def lines(*fields: tuple[str, Column | str]) -> Column:
@@ -51,7 +51,8 @@ def write_archives(pages: DataFrame, path: str, captured: str = "1970-01-01T00:0
     Of pages with equal payloads of at least ``smallest`` bytes, that with the
     largest ``page_id`` is stored as a response and the others revisit it. A
     null html is an empty payload, a null url an empty target. ``captured`` is
-    the capture time to record.
+    the capture time to record. Every row is a capture with an identifier of its
+    own, also if it repeats a page or has no ``page_id``; pages without one are always stored.
     """
     html = F.coalesce(F.col("html"), F.lit(""))
     keyed = pages.select(
@@ -60,20 +61,22 @@ def write_archives(pages: DataFrame, path: str, captured: str = "1970-01-01T00:0
         html.alias("html"),
         F.octet_length(html).alias("size"),
         F.sha1(html.cast("binary")).alias("digest"),
+        F.uuid().alias("capture"),
     )
     with Workspace(pages.sparkSession) as work:
         large = keyed.where(F.col("size") >= smallest)
         shared = large.groupBy("digest").agg(F.max("page_id").alias("original"), F.count("*").alias("n"))
         twice = work.keep(shared.where("n > 1").select("digest", "original"), "equal-payloads")
         copies = work.keep(
-            large.select("page_id", "digest").join(twice, "digest").where("page_id < original").select("page_id", "original"),
+            large.select("page_id", "digest").join(twice, "digest").where("page_id < original").select("page_id", "digest", "original").distinct(),
             "revisits",
         )
-        found = keyed.join(copies, "page_id", "left")
+        found = keyed.join(copies, ["page_id", "digest"], "left")
+        capture = F.col("capture")
         page, again = F.col("page_id"), F.col("original").isNotNull()
         common = (("WARC-Date", captured), ("WARC-Target-URI", F.col("url")))
         request = record(
-            lines(("WARC-Type", "request"), ("WARC-Record-ID", record_id("request", page)), *common),
+            lines(("WARC-Type", "request"), ("WARC-Record-ID", record_id("request", capture)), *common),
             F.lit("GET / HTTP/1.1\r\n\r\n"),
         )
         reply = F.concat(
@@ -85,8 +88,8 @@ def write_archives(pages: DataFrame, path: str, captured: str = "1970-01-01T00:0
         response = record(
             lines(
                 ("WARC-Type", F.when(again, "revisit").otherwise("response")),
-                ("WARC-Record-ID", record_id("response", page)),
-                ("WARC-Concurrent-To", record_id("request", page)),
+                ("WARC-Record-ID", record_id("response", F.coalesce(page.cast("string"), capture))),
+                ("WARC-Concurrent-To", record_id("request", capture)),
                 ("WARC-Refers-To", record_id("response", F.col("original"))),
                 ("WARC-Profile", F.when(again, PROFILE)),
                 ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
@@ -97,11 +100,11 @@ def write_archives(pages: DataFrame, path: str, captured: str = "1970-01-01T00:0
         about = record(
             lines(
                 ("WARC-Type", "metadata"),
-                ("WARC-Record-ID", record_id("metadata", page)),
-                ("WARC-Concurrent-To", record_id("request", page)),
+                ("WARC-Record-ID", record_id("metadata", capture)),
+                ("WARC-Concurrent-To", record_id("request", capture)),
                 *common,
             ),
-            F.concat(F.lit("capture-id: "), page.cast("string")),
+            F.concat_ws("", F.lit("capture-id: "), page.cast("string")),
         )
         found.select(F.explode(F.array(request, response, about)).alias("value")).write.option(
             "lineSep", RECORD_END
@@ -137,13 +140,11 @@ def read_records(spark: SparkSession, path: str, payloads: bool = True) -> DataF
 
 def records(archive: memoryview) -> Iterator[dict]:
     """The records of one gzip archive, inflated a piece at a time."""
-    inflate, held, place = zlib.decompressobj(31), bytearray(), 0
+    pieces, held = inflated(archive), bytearray()
 
     def filled(enough: int) -> bool:
-        nonlocal place
-        while len(held) < enough and place < len(archive):
-            held.extend(inflate.decompress(archive[place : place + CHUNK]))
-            place += CHUNK
+        while len(held) < enough and (piece := next(pieces, None)) is not None:
+            held.extend(piece)
         return len(held) >= enough
 
     while filled(1):
@@ -158,6 +159,18 @@ def records(archive: memoryview) -> Iterator[dict]:
         yield described(fields, block)
 
 
+def inflated(archive: memoryview) -> Iterator[bytes]:
+    """The content of a gzip file piece by piece; archives often hold one gzip member for each record."""
+    inflate, rest, place = zlib.decompressobj(31), b"", 0
+    while rest or place < len(archive):
+        if not rest:
+            rest, place = archive[place : place + CHUNK], place + CHUNK
+        yield inflate.decompress(rest)
+        rest = inflate.unused_data
+        if inflate.eof:
+            inflate = zlib.decompressobj(31)
+
+
 def headers_of(head: bytes) -> dict[str, str]:
     pairs = (line.partition(": ") for line in head.decode().split("\r\n")[1:])
     return {name.lower(): value for name, _, value in pairs}
@@ -174,7 +187,8 @@ def described(fields: dict[str, str], block: bytes) -> dict:
         "target_uri": fields.get("warc-target-uri"),
     }
     if kind == "metadata":
-        row["capture_id"] = int(block.partition(b": ")[2])
+        page = block.partition(b": ")[2]
+        row["capture_id"] = int(page) if page else None
     elif kind == "response":
         payload = block.partition(b"\r\n\r\n")[2]
         digest = hashlib.sha1(payload).hexdigest()
@@ -189,19 +203,19 @@ def described(fields: dict[str, str], block: bytes) -> dict:
 def assemble_captures(found: DataFrame) -> DataFrame:
     """One nested row per capture: ``capture_id, request, response, metadata``.
 
-    Responses, revisits and metadata join their request through the record
-    that they name as concurrent. A request without one of them has a null in
-    its place; a record whose request is missing forms no capture.
+    Responses, revisits and metadata meet their request through the record
+    that they name as concurrent, in one aggregation that reads the archives
+    once. A request without one of them has a null in its place; a record whose
+    request is missing forms no capture.
     """
-    request = found.where("type = 'request'").select(
-        F.col("record_id").alias("transaction"), F.struct("record_id", "target_uri").alias("request")
-    )
-    response = found.where("type in ('response', 'revisit')").select(
-        F.col("concurrent_to").alias("transaction"),
-        F.struct("record_id", "type", "refers_to", "payload_bytes", "payload_digest", "payload").alias("response"),
-    )
-    about = found.where("type = 'metadata'").select(
-        F.col("concurrent_to").alias("transaction"), F.struct("record_id", "capture_id").alias("metadata")
+
+    def part(kinds: str, *fields: str) -> Column:
+        return F.first(F.when(F.expr(f"type in ({kinds})"), F.struct(*fields)), ignorenulls=True)
+
+    transaction = F.coalesce("concurrent_to", "record_id").alias("transaction")
+    captures = found.groupBy(transaction).agg(
+        part("'request'", "record_id", "target_uri").alias("request"),
+        part("'response', 'revisit'", "record_id", "type", "refers_to", "payload_bytes", "payload_digest", "payload").alias("response"),
+        part("'metadata'", "record_id", "capture_id").alias("metadata"),
     )
-    joined = request.join(response, "transaction", "left").join(about, "transaction", "left")
-    return joined.select(F.col("metadata.capture_id").alias("capture_id"), "request", "response", "metadata")
+    return captures.where("request is not null").select(F.col("metadata.capture_id").alias("capture_id"), "request", "response", "metadata")

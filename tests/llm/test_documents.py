@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from stockpile.llm.byte_pair_codec import PATTERN, decode_documents, encode_docu
 from stockpile.llm.class_lm import exchange_clusters, likelihood, score_documents, xlogx
 from stockpile.llm.decontamination import find_leaks, tiled
 from stockpile.llm.ngram_join import may_link, ngram_components, pairs_of_blocks, signature
-from stockpile.llm.quality import fit_quality, score_quality
+from stockpile.llm.quality import fit_quality, metadata_features, score_quality
 from stockpile.llm.token_counts import count_tokens, load_tokenizer, spliced_count
 from stockpile.llm.toxicity import bucket_of, fit_toxicity, fitted, score_toxicity
 
@@ -241,3 +242,15 @@ def test_quality_views_learn_from_each_other(spark):
     got = score_quality(docs, fit_quality(docs, labels)).collect()
     assert all(r.predicted == int(r.doc_id % 3 > 0) for r in got if r.doc_id < 240) and len(got) == 253
     assert {r.score for r in score_quality(docs, fit_quality(docs, labels.limit(0))).collect()} == {0.5}
+
+
+def test_a_source_without_labels_is_learnt_from_its_texts(spark):
+    """Made-up documents: those of source "ads" have no labels, but their texts look like poor ones."""
+    poor, good = " ".join(["buy now cheap pills"] * 9), texts_of(32, 300)
+    rows = [(i, poor if i % 3 == 0 else good[i], "en", "ads" if i % 3 == 0 and i >= 150 else f"s{i % 2}") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(150)], "doc_id long, quality int")
+    model = fit_quality(docs, labels)
+    batch = pa.record_batch({"source": ["ads", "never seen"], "lang": ["en", "en"]})
+    ads, unseen = model.page.weights[metadata_features(batch)[:, 0]]
+    assert ads < -0.1 and unseen == 0

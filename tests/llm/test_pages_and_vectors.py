@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from stockpile.llm.embedding_dedup import near_duplicates
 from stockpile.llm.queries import URL_RULES, url_verdicts
 from stockpile.llm.url_filter import fit_url_model, judge_urls, labelled_urls, url_parts
-from stockpile.llm.warc import assemble_captures, read_records, write_archives
+from stockpile.llm.warc import assemble_captures, read_records, records, write_archives
 from tests.conftest import data_dir
 
 
@@ -89,3 +90,22 @@ def test_archives_give_back_every_payload(spark, tmp_path):
             assert (reply.type, reply.refers_to, reply.payload) == ("revisit", "<urn:capture:response:18>", None)
         else:
             assert reply.type == "response" and bytes(reply.payload) == payload
+
+
+def test_repeated_and_unnamed_pages_are_captures_of_their_own(spark, tmp_path):
+    text = "z" * 2000
+    rows = [(1, "http://a/1", text), (1, "http://a/1", text), (2, "http://a/2", text), (None, None, text), (None, None, None), (2, "b", "s")]
+    write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{tmp_path}/archives")
+    found = assemble_captures(read_records(spark, f"{tmp_path}/archives")).collect()
+    kinds = sorted((r.capture_id or 0, r.response.type, r.response.payload_bytes) for r in found)
+    assert kinds == [(0, "response", 0), (0, "response", 2000), (1, "revisit", 2000), (1, "revisit", 2000), (2, "response", 1), (2, "response", 2000)]
+    write_archives(spark.createDataFrame([], "page_id long, url string, html string"), f"{tmp_path}/none")
+    assert assemble_captures(read_records(spark, f"{tmp_path}/none")).count() == 0
+
+
+def test_archives_with_a_gzip_member_for_each_record():
+    """Records made up for the test, one of them longer than a piece that is inflated at once."""
+    blocks = [b"a: 1", b"", bytes(range(256)) * 9000]
+    heads = [f"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: {i}\r\nContent-Length: {len(b)}\r\n\r\n" for i, b in enumerate(blocks)]
+    members = [gzip.compress(h.encode() + b + b"\r\n\r\n") for h, b in zip(heads, blocks)]
+    assert [r["record_id"] for r in records(memoryview(b"".join(members)))] == ["0", "1", "2"]
