@@ -20,13 +20,19 @@ from stockpile.llm.workspace import Workspace
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the toxicity classifier scores below 0.5."""
+    """Documents that the toxicity classifier scores below 0.5.
+
+    Every row is judged by its own text, so repeated rows share their fate. A null or empty text counts as one without words.
+    """
     model = fit_toxicity(docs, table(spark, folder, "labels"))
     return keep_where(docs, lambda rows: model.scores(rows.column("text")) < 0.5)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the quality classifier scores 0.5 or more."""
+    """Documents that the quality classifier scores 0.5 or more.
+
+    Every row is judged by itself. A null text counts as empty, and null metadata is a value of its own.
+    """
     model = fit_quality(docs, table(spark, folder, "labels"))
     return keep_where(docs, lambda rows: quality_scores(rows, model)[2] >= 0.5)
 
@@ -35,24 +41,24 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     """The document with the smallest id of each group that shares 80 % or more of its 5-word shingles.
 
     Rows that repeat an id are the same document, and one of them stays. Rows
-    without an id all stay.
+    without an id, a text or words all stay.
     """
     copies = ngram_components(docs).where("doc_id <> component_id").select("doc_id")
     kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
-    unnamed = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    return kept.withColumn("unnamed", unnamed).dropDuplicates(["doc_id", "unnamed"]).drop("unnamed")
+    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).union(docs.where("doc_id is null"))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
+    """Documents that hold no benchmark item. Those without a text stay; those without an id are told apart by their text."""
+    name = F.coalesce("doc_id", F.xxhash64("text"))
     with Workspace(spark) as work:
-        leaks = find_leaks(docs, table(spark, folder, "benchmark"))
+        leaks = find_leaks(docs.withColumn("doc_id", name), table(spark, folder, "benchmark"))
         found = work.result(leaks.select("doc_id").distinct(), "leaks")
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(found, F.coalesce(docs["doc_id"], F.xxhash64(docs["text"])) == found["doc_id"], "left_anti")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The token ids of every document."""
+    """The token ids of every document; a null or empty text has none, and repeated rows are encoded each."""
     encoded = encode_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
     return encoded.withColumn("n_tokens", F.size("token_ids"))
 
