@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockpile.storage import fresh_path
 
+#: Whether Spark removes a query's shuffle files when the query ends, not at some later garbage collection.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class Workspace:
     """Writes intermediate tables and removes them when the operator ends.
@@ -15,8 +18,9 @@ class Workspace:
     A written table cuts the lineage: when an executor is lost, later steps
     reread the table instead of recomputing it, and every executor sees the
     same rows. Joins that read two written tables shuffle both sides, so
-    adaptive execution can split a hot key. The table returned to the caller
-    is written with :meth:`result` and stays.
+    adaptive execution can split a hot key. While the workspace is open,
+    the shuffle files of each finished query are removed at once. The table
+    returned to the caller is written with :meth:`result` and stays.
     """
 
     def __init__(self, spark: SparkSession):
@@ -47,11 +51,17 @@ class Workspace:
         jvm_path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(jvm_path, True)
 
     def __enter__(self) -> Workspace:
+        self._free_shuffles = self.spark.conf.get(FREE_SHUFFLES, None)
+        self.spark.conf.set(FREE_SHUFFLES, "true")
         return self
 
     def __exit__(
         self, kind: type[BaseException] | None, error: BaseException | None, trace: TracebackType | None
     ) -> None:
+        if self._free_shuffles is None:
+            self.spark.conf.unset(FREE_SHUFFLES)
+        else:
+            self.spark.conf.set(FREE_SHUFFLES, self._free_shuffles)
         for path in self._paths.values():
             self._remove(path)
         self._paths.clear()
