@@ -14,14 +14,15 @@ smoothed word frequencies where a class has little history.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockpile.llm.word_blocks import Block, packed, unpacked, word_blocks, words_of
+from stockpile.llm.word_blocks import Block, packed, unpacked, word_blocks
 from stockpile.llm.words import hashes, split_words
 from stockpile.llm.workspace import Workspace
 
@@ -29,6 +30,10 @@ EPOCHS = 6
 #: The classes' overall shares make up this part of each transition, and more where fewer than about PRIOR were seen.
 OVERALL = 0.3
 PRIOR = 20.0
+#: A part of the vocabulary holds about this many words, each counted once for every block it occurs in.
+WORDS_IN_PART = 1 << 19
+WORDS_AT_ONCE = 1 << 14
+HEADS = pa.list_(pa.struct({"word": pa.binary(), "n": pa.int64(), "id": pa.int64()}))
 
 
 def smoothed(moves: np.ndarray, sizes: np.ndarray, unknown: int) -> np.ndarray:
@@ -144,92 +149,125 @@ def score_documents(
         F.col(text_col).alias("text"),
     )
 
-    def counted_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in rows_of(batch):
-                block, places = Block(row), pa.array(row["words"]).cast(pa.binary())
-                index = positions(places, frequent)[block.codes]
-                pair = index[:-1] * len(frequent) + index[1:]
-                inside = np.repeat(block.flags, np.diff(block.bounds))
-                inside[np.minimum(block.bounds[:-1], len(inside) - 1)] = False
-                known, n = np.unique(pair[inside[1:] & (index[:-1] >= 0) & (index[1:] >= 0)], return_counts=True)
-                yield pa.record_batch({"pair": known, "n": n.astype(np.int64)})
-
-    def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """How often each word without a class follows each class, by block."""
-        for batch in batches:
-            for row in rows_of(batch):
-                block, places = Block(row), pa.array(row["words"]).cast(pa.binary())
-                own = classes_of(places)
-                before, after = own[block.codes][:-1], own[block.codes][1:]
-                inside = np.repeat(block.flags, np.diff(block.bounds))
-                inside[np.minimum(block.bounds[:-1], len(inside) - 1)] = False
-                use = inside[1:] & (before >= 0) & (after < 0)
-                pair, n = np.unique(block.codes[1:][use].astype(np.int64) * classes + before[use], return_counts=True)
-                yield pa.record_batch(
-                    {
-                        "word": places.take(pa.array(pair // classes)),
-                        "class": (pair % classes).astype(np.int32),
-                        "votes": n.astype(np.int64),
-                    }
-                )
-
-    def classes_of(places: pa.Array) -> np.ndarray:
-        index = positions(places, frequent)
-        return np.where(index >= 0, own_class[index], -1)
-
-    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each block's distinct words and their counts, by part of the vocabulary."""
         for batch in batches:
-            for row in rows_of(batch):
-                places = pa.array(row["words"]).cast(pa.binary())
+            for i in range(batch.num_rows):
+                words, counts = batch.column("words")[i].values, batch.column("counts")[i].values.to_numpy()
+                part = part_of(words, parts)
+                order = np.argsort(part, kind="stable")
+                ends = np.searchsorted(part[order], np.arange(parts + 1))
+                spelt = words.take(pa.array(order)).to_pylist()
+                used = np.flatnonzero(np.diff(ends)).tolist()
+                lists = [zstandard.compress(b"\n".join(spelt[ends[k] : ends[k + 1]]), 3) for k in used]
+                often = [packed(counts[order[ends[k] : ends[k + 1]]]) for k in used]
+                block = pa.repeat(batch.column("block")[i], len(used))
                 yield pa.record_batch(
                     {
-                        "block": np.full(len(places), row["block"]),
-                        "slot": np.arange(len(places), dtype=np.int32),
-                        "word": places,
-                        "n": np.array(row["counts"], np.int64),
-                        "own": classes_of(places).astype(np.int32),
+                        "block": block,
+                        "part": pa.array(used, pa.int32()),
+                        "words": pa.array(lists, pa.binary()),
+                        "counts": pa.array(often, pa.binary()),
                     }
                 )
 
-    def by_block(answers: pa.Table) -> pa.Table:
-        answers = answers.sort_by("slot")
-        packs = {"totals": ("total", "<i8"), "firsts": ("first", "?"), "kinds": ("kind", "<u2")}
+    def numbered(rows: pa.Table) -> pa.Table:
+        """One part of the vocabulary: a number and a total for each word, and the most frequent words."""
+        rows = rows.sort_by("block")
+        lists = [zstandard.decompress(x).split(b"\n") for x in rows.column("words").to_pylist()]
+        cuts = np.cumsum([0, *map(len, lists)])
+        coded = pa.array([w for words in lists for w in words], pa.binary()).dictionary_encode()
+        codes, size = coded.indices.to_numpy(), len(coded.dictionary)
+        counts = np.concatenate([unpacked(x) for x in rows.column("counts").to_pylist()])
+        totals = np.bincount(codes, counts, size).astype(np.int64)
+        firsts = np.zeros(len(codes), bool)
+        firsts[np.unique(codes, return_index=True)[1]] = True
+        least = max(np.partition(totals, -clustered)[-clustered] if size > clustered else 1, 1)
+        heads = np.flatnonzero(totals >= least)
+        heads = pa.table({"word": coded.dictionary.take(pa.array(heads)), "n": totals[heads], "id": heads})
+        heads = heads.sort_by([("n", "descending"), ("word", "ascending")]).slice(0, clustered).to_pylist()
+        runs = list(zip(cuts[:-1], cuts[1:]))
         return pa.table(
-            {"block": answers.column("block").slice(0, 1)}
-            | {
-                name: pa.array([zstandard.compress(answers.column(c).to_numpy().astype(kind).tobytes(), 1)], pa.binary())
-                for name, (c, kind) in packs.items()
+            {
+                "block": rows.column("block"),
+                "part": rows.column("part"),
+                "ids": pa.array([packed(codes[a:b]) for a, b in runs], pa.binary()),
+                "totals": pa.array([zstandard.compress(totals[codes[a:b]].tobytes(), 1) for a, b in runs], pa.binary()),
+                "firsts": pa.array([firsts[a:b].tobytes() for a, b in runs], pa.binary()),
+                "heads": pa.array([heads, *[None] * (len(runs) - 1)], HEADS),
             }
         )
 
+    def united(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Blocks whose words are given by part and number, no longer by spelling."""
+        for batch in batches:
+            for i in range(batch.num_rows):
+                part = part_of(batch.column("words")[i].values, parts)
+                order = np.argsort(part, kind="stable")
+                found = batch.column("found")[i].as_py() or []
+
+                def by_slot(name: str, kind: str, read: Callable[[bytes], bytes | np.ndarray]) -> np.ndarray:
+                    values = np.zeros(len(part), kind)
+                    if found:
+                        values[order] = np.concatenate([np.frombuffer(read(x[name]), kind) for x in found])
+                    return values
+
+                totals = by_slot("totals", "<i8", zstandard.decompress)
+                new = {
+                    "parts": packed(part),
+                    "ids": packed(by_slot("ids", "<u4", unpacked)),
+                    "totals": zstandard.compress(totals.tobytes(), 1),
+                    "firsts": zstandard.compress(by_slot("firsts", "?", bytes).tobytes(), 1),
+                }
+                row = batch.slice(i, 1)
+                kept = {c: row.column(c) for c in ("block", "doc_ids", "flags", "bounds", "codes", "counts")}
+                yield pa.record_batch(kept | {c: pa.array([x], pa.binary()) for c, x in new.items()})
+
     def placed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Placed, pa.RecordBatch]]:
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1)
                 yield Placed(row, parts), row
 
+    def classed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Placed, pa.RecordBatch]]:
+        """Blocks with the class of each word: the last one it moved to, or that of the first clustering."""
+        for block, row in placed_rows(batches):
+            block.kind = np.where(block.totals > 0, unplaced, unknown)
+            if moved := row.column("moved")[0].as_py():
+                block.kind[block.order] = np.frombuffer(b"".join(x["kinds"] for x in moved), "<u2")
+            else:
+                first = block.among(frequent)
+                block.kind = np.where(first >= 0, own_class[first], block.kind)
+            yield block, row
+
+    def counted_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """How often one frequent word follows another."""
+        for block, _ in placed_rows(batches):
+            index = block.among(frequent)
+            first, second = (index[codes] for codes in block.learnt_pairs())
+            use = (first >= 0) & (second >= 0)
+            known, n = np.unique(first[use] * len(frequent) + second[use], return_counts=True)
+            yield pa.record_batch({"pair": known, "n": n.astype(np.int64)})
+
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """By part of the vocabulary, how often each class stands beside each word; in part -1 the transitions."""
         near = wide + 1
-        for block, row in placed_rows(batches):
-            text = np.repeat(np.arange(len(block.flags)), np.diff(block.bounds))
-            use = (text[1:] == text[:-1]) & block.flags[text[1:]]
-            first, second = block.codes[:-1][use].astype(np.int64), block.codes[1:][use].astype(np.int64)
+        for block, _ in classed_rows(batches):
+            first, second = block.learnt_pairs()
             kind, place = block.kind, np.zeros(len(block.kind), np.int64)
             place[block.order] = np.arange(len(block.order))
             beside = (place[first] * 2 * near + kind[second], place[second] * 2 * near + near + kind[first])
             pairs, n = np.unique(np.concatenate(beside), return_counts=True)
             cuts = np.searchsorted(pairs, block.ends * 2 * near)
-            words = row.column("words")[0].values.take(pa.array(block.order)).to_pylist()
             table = np.bincount(kind[first] * near + kind[second], minlength=near * near)
             found = [(-1, b"", b"", b"", packed(table))]
             for k in np.flatnonzero(np.diff(block.ends)).tolist():
                 start, stop, low, high = block.ends[k], block.ends[k + 1], cuts[k], cuts[k + 1]
-                spelt = zstandard.compress(b"\n".join(words[start:stop]), 3)
-                own = kind[block.order[start:stop]].astype("<u2").tobytes()
-                found.append((k, spelt, own, packed(pairs[low:high] - start * 2 * near), packed(n[low:high])))
-            names = ("part", "words", "own", "pairs", "n")
+                here = block.order[start:stop]
+                steps = np.diff(pairs[low:high], prepend=start * 2 * near)
+                own = zstandard.compress(kind[here].astype("<u2").tobytes(), 1)
+                found.append((k, packed(np.diff(block.ids[here], prepend=0)), own, packed(steps), packed(n[low:high])))
+            names = ("part", "ids", "own", "pairs", "n")
             columns = dict(zip(names, map(list, zip(*found))))
             yield pa.record_batch(
                 {"block": pa.array([block.number] * len(found), pa.int64()), "part": pa.array(columns["part"], pa.int32())}
@@ -244,36 +282,48 @@ def score_documents(
         found = np.flatnonzero(total)
         yield pa.record_batch({"pair": found, "n": total[found]})
 
-    def moved(table: np.ndarray) -> Callable[[pa.Table], pa.Table]:
+    def moved(choose: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> Callable[[pa.Table], pa.Table]:
+        """The words of one part in the classes that ``choose(after, before, own)`` gives them."""
+
         def move(rows: pa.Table) -> pa.Table:
-            near = wide + 1
-            lists = [zstandard.decompress(x).split(b"\n") for x in rows.column("words").to_pylist()]
-            starts = np.cumsum([0, *map(len, lists)])
-            coded = pa.array([w for words in lists for w in words], pa.binary()).dictionary_encode()
-            codes, size = coded.indices.to_numpy().astype(np.int64), len(coded.dictionary)
-            own = np.zeros(size, np.int64)
-            own[codes] = np.frombuffer(b"".join(rows.column("own").to_pylist()), "<u2")
-            counts = np.zeros(size * 2 * near)
-            for start, pairs, n in zip(starts, rows.column("pairs").to_pylist(), rows.column("n").to_pylist()):
-                at = unpacked(pairs).astype(np.int64)
-                counts[codes[start + at // (2 * near)] * 2 * near + at % (2 * near)] += unpacked(n)
-            counts = counts.reshape(size, 2 * near)
-            kind = best_classes(counts[:, :near], counts[:, near:], own, table)[codes].astype("<u2")
-            kinds = [kind[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:])]
-            return pa.table({"block": rows.column("block"), "part": rows.column("part"), "kinds": pa.array(kinds, pa.binary())})
+            width = 2 * (wide + 1)
+            ids = [np.cumsum(unpacked(x), dtype=np.int64) for x in rows.column("ids").to_pylist()]
+            own = np.zeros(max(x[-1] for x in ids) + 1, np.int64)
+            keys, often = [], []
+            for own_ids, kind, pairs, n in zip(ids, *(rows.column(c).to_pylist() for c in ("own", "pairs", "n"))):
+                own[own_ids] = np.frombuffer(zstandard.decompress(kind), "<u2")
+                at = np.cumsum(unpacked(pairs), dtype=np.int64)
+                keys.append(own_ids[at // width] * width + at % width)
+                often.append(unpacked(n))
+            keys, often = np.concatenate(keys), np.concatenate(often)
+            order = np.argsort(keys)
+            keys, often = keys[order], often[order]
+            for start in range(0, len(own), WORDS_AT_ONCE):
+                stop = min(start + WORDS_AT_ONCE, len(own))
+                low, high = np.searchsorted(keys, (start * width, stop * width))
+                counts = np.bincount(keys[low:high] - start * width, often[low:high], (stop - start) * width)
+                counts = counts.reshape(-1, width)
+                own[start:stop] = choose(counts[:, : width // 2], counts[:, width // 2 :], own[start:stop])
+            kinds = pa.array([own[x].astype("<u2").tobytes() for x in ids], pa.binary())
+            return pa.table({"block": rows.column("block"), "part": rows.column("part"), "kinds": kinds})
 
         return move
 
+    def companions(after: np.ndarray, before: np.ndarray, own: np.ndarray) -> np.ndarray:
+        """For words without a class, the companion of the class they follow most often."""
+        follows = before[:, :classes]
+        return np.where((own == unplaced) & follows.any(1), classes + follows.argmax(1), own)
+
     def tallied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Tokens and distinct words of each class."""
         tokens, types = np.zeros(kinds, np.int64), np.zeros(kinds, np.int64)
-        for block, row in placed_rows(batches):
+        for block, row in classed_rows(batches):
             np.add.at(tokens, block.kind, row.column("counts")[0].values.to_numpy())
             np.add.at(types, block.kind, block.firsts)
         yield pa.record_batch({"kind": np.arange(kinds), "tokens": tokens, "types": types})
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, _ in placed_rows(batches):
+        for block, _ in classed_rows(batches):
             yield assembled(block)
 
     def assembled(block: Placed) -> pa.RecordBatch:
@@ -325,41 +375,50 @@ def score_documents(
     with Workspace(spark) as work:
         blocks = work.keep(word_blocks(rows, split_words), "words")
         n_ends = rows.where("flag").count()
-        top = words_of(blocks).where("n > 0").groupBy("word").agg(F.sum("n").alias("n"))
-        top = top.orderBy(F.desc("n"), "word").limit(clustered)
-        frequent = pa.array([bytes(row.word) for row in top.collect()], pa.binary())
+        met = blocks.agg(F.sum(F.size("counts"))).first()[0] or 0
+        parts = met // WORDS_IN_PART + 1
+        lists = blocks.mapInArrow(dealt, "block long, part int, words binary, counts binary").groupBy("part")
+        heads = "array<struct<word: binary, n: long, id: long>>"
+        places = f"block long, part int, ids binary, totals binary, firsts binary, heads {heads}"
+        places = work.keep(lists.applyInArrow(numbered, places), "word-numbers")
+        top = places.select("part", F.inline("heads")).orderBy(F.desc("n"), "word").limit(clustered).collect()
+        frequent = np.array([(row.part << 32) + row.id for row in top], np.int64)
+        found = F.sort_array(F.collect_list(F.struct("part", "ids", "totals", "firsts"))).alias("found")
+        texts = work.keep(
+            blocks.join(places.groupBy("block").agg(found), "block", "left").mapInArrow(
+                united,
+                "block long, doc_ids array<long>, flags binary, bounds binary, codes binary, counts array<long>, "
+                "parts binary, ids binary, totals binary, firsts binary",
+            ),
+            "texts",
+        )
+        work.drop(places)
+        work.drop(blocks)
+
         follows = np.zeros((len(frequent), len(frequent)))
         if len(frequent):
-            pairs = blocks.mapInArrow(counted_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+            pairs = texts.mapInArrow(counted_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
             found = pairs.toArrow()
             np.put(follows, found.column("pair").to_numpy(), found.column("n").to_numpy())
         own_class = np.append(exchange_clusters(follows, classes), -1)
 
-        word = Window.partitionBy("word")
-        most = F.max(F.struct("votes", (-F.col("class")).alias("other")))
-        summed = blocks.mapInArrow(votes, "word binary, class int, votes long").groupBy("word", "class")
-        leaders = summed.agg(F.sum("votes").alias("votes")).groupBy("word").agg((-most["other"]).alias("leader"))
-        placed = F.coalesce(classes + F.col("leader"), F.lit(unplaced))
-        answers = work.keep(
-            blocks.mapInArrow(slots, "block long, slot int, word binary, n long, own int")
-            .join(leaders, "word", "left")
-            .withColumn("total", F.sum("n").over(word))
-            .withColumn("first", F.col("block") == F.min("block").over(word))
-            .withColumn(
-                "kind",
-                F.when(F.col("total") == 0, unknown).when(F.col("own") >= 0, F.col("own")).otherwise(placed).cast("int"),
-            )
-            .select("block", "slot", "n", "total", "kind", "first"),
-            "word-classes",
-        )
-        packs = "block long, totals binary, firsts binary, kinds binary"
-        texts = work.keep(blocks.join(answers.groupBy("block").applyInArrow(by_block, packs), "block", "left"), "texts")
-        parts = 2 * max(texts.count(), 1)
-        start = texts.withColumn("moved", F.lit(None).cast("array<struct<part: int, kinds: binary>>"))
-        current, best, chosen = start, -np.inf, start
+        def beside_words(current: DataFrame) -> DataFrame:
+            sides = "block long, part int, ids binary, own binary, pairs binary, n binary"
+            return work.keep(current.mapInArrow(neighbours, sides), "neighbours")
+
+        def after_moves(beside: DataFrame, choose: Callable[..., np.ndarray]) -> tuple[DataFrame, DataFrame]:
+            """The new classes of all words, and the texts with them."""
+            found = beside.where("part >= 0").groupBy("part")
+            found = found.applyInArrow(moved(choose), "block long, part int, kinds binary").groupBy("block")
+            found = work.keep(found.agg(F.sort_array(F.collect_list(F.struct("part", "kinds"))).alias("moved")), "moves")
+            return found, texts.join(found, "block", "left")
+
+        beside = beside_words(texts.withColumn("moved", F.lit(None).cast("array<struct<part: int, kinds: binary>>")))
+        moves, current = after_moves(beside, companions)
+        work.drop(beside)
+        best, chosen, kept = -np.inf, current, None
         for turn in range(EPOCHS + 1):
-            sides = "block long, part int, words binary, own binary, pairs binary, n binary"
-            beside = work.keep(current.mapInArrow(neighbours, sides), "neighbours")
+            beside = beside_words(current)
             table = np.zeros((wide + 1) ** 2)
             seen = beside.where("part < 0").select("n").mapInArrow(transitions, "pair long, n long")
             for row in seen.groupBy("pair").agg(F.sum("n")).collect():
@@ -368,12 +427,11 @@ def score_documents(
             reached = likelihood(table)
             if reached <= best:
                 break
-            best, chosen = reached, current
+            if kept is not None:
+                work.drop(kept)
+            best, chosen, kept = reached, current, moves
             if turn < EPOCHS:
-                found = beside.where("part >= 0").groupBy("part")
-                found = found.applyInArrow(moved(table), "block long, part int, kinds binary").groupBy("block")
-                found = found.agg(F.sort_array(F.collect_list(F.struct("part", "kinds"))).alias("moved"))
-                current = texts.join(work.keep(found, "moves"), "block", "left")
+                moves, current = after_moves(beside, partial(best_classes, table=table))
             work.drop(beside)
 
         kind_tokens, kind_types = np.zeros(kinds), np.zeros(kinds)
@@ -385,8 +443,8 @@ def score_documents(
         n_train, n_types = int(kind_tokens.sum()), int(kind_types.sum())
         kind_types[unknown] = 1
 
-        partial = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, within double, kinds binary"
-        sequences = work.keep(chosen.mapInArrow(assemble, partial), "class-sequences")
+        sequence = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, within double, kinds binary"
+        sequences = work.keep(chosen.mapInArrow(assemble, sequence), "class-sequences")
         moves = np.zeros(kinds * kinds)
         learnt = sequences.where("not held_out").select("kinds").mapInArrow(counted_steps, "pair long, n long")
         for row in learnt.groupBy("pair").agg(F.sum("n")).collect():
@@ -404,36 +462,36 @@ def score_documents(
 
 
 class Placed(Block):
-    """A block whose words have classes, with its training words dealt by spelling into ``parts``.
+    """A block whose words are known by part of the vocabulary and number.
 
-    ``order`` holds the slots part by part, and ``ends`` where each part begins and ends in it.
+    ``order`` holds the slots of training words part by part, by number within
+    each, and ``ends`` where each part begins and ends in it.
     """
 
     def __init__(self, batch: pa.RecordBatch, parts: int):
-        row = {c: batch.column(c)[0].as_py() for c in batch.schema.names if c not in ("words", "counts")}
+        names = ("block", "doc_ids", "flags", "bounds", "codes", "parts", "ids", "totals", "firsts")
+        row = {c: batch.column(c)[0].as_py() for c in names}
         super().__init__(row)
         self.number = row["block"]
-
-        def values(name: str, kind: str) -> np.ndarray:
-            return np.frombuffer(zstandard.decompress(row[name]) if row[name] else b"", kind)
-
-        self.totals, self.firsts = values("totals", "<i8"), values("firsts", "?")
-        self.kind = values("kinds", "<u2").astype(np.int64)
+        self.ids = unpacked(row["ids"]).astype(np.int64)
+        self.keys = (unpacked(row["parts"]).astype(np.int64) << 32) + self.ids
+        self.totals = np.frombuffer(zstandard.decompress(row["totals"]), "<i8")
+        self.firsts = np.frombuffer(zstandard.decompress(row["firsts"]), "?")
         known = np.flatnonzero(self.totals > 0)
-        part = (hashes(batch.column("words")[0].values.take(pa.array(known))) % np.uint64(parts)).astype(np.int64)
-        by_part = np.argsort(part, kind="stable")
-        self.order, self.ends = known[by_part], np.searchsorted(part[by_part], np.arange(parts + 1))
-        if row["moved"]:
-            self.kind[self.order] = np.frombuffer(b"".join(x["kinds"] for x in row["moved"]), "<u2")
+        self.order = known[np.argsort(self.keys[known])]
+        self.ends = np.searchsorted(self.keys[self.order], np.arange(parts + 1) << 32)
 
+    def among(self, keys: np.ndarray) -> np.ndarray:
+        """The place of each word in ``keys``, or -1."""
+        return pa.compute.index_in(pa.array(self.keys), pa.array(keys)).fill_null(-1).to_numpy().astype(np.int64)
 
-def rows_of(batch: pa.RecordBatch) -> Iterator[dict]:
-    """The rows of a batch of blocks, each with its lists as Arrow arrays."""
-    for i in range(batch.num_rows):
-        row = {c: batch.column(c)[i].as_py() for c in ("block", "doc_ids", "flags", "bounds", "codes")}
-        yield row | {c: batch.column(c)[i].values for c in ("words", "counts")}
+    def learnt_pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """The slots of all pairs of neighbouring words in training texts."""
+        text = np.repeat(np.arange(len(self.flags)), np.diff(self.bounds))
+        use = (text[1:] == text[:-1]) & self.flags[text[1:]]
+        return self.codes[:-1][use].astype(np.int64), self.codes[1:][use].astype(np.int64)
 
 
-def positions(words: pa.Array, among: pa.Array) -> np.ndarray:
-    """The place of each word in ``among``, or -1."""
-    return pa.compute.index_in(words, among).fill_null(-1).to_numpy().astype(np.int64)
+def part_of(words: pa.Array, parts: int) -> np.ndarray:
+    """The part of the vocabulary that each word belongs to."""
+    return (hashes(words) % np.uint64(parts)).astype(np.int64)

@@ -16,7 +16,6 @@ import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stockpile.llm.words import Words, text_slices
 
@@ -84,14 +83,6 @@ def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from pa.Table.from_batches(held).combine_chunks().to_batches()
 
 
-def words_of(blocks: DataFrame) -> DataFrame:
-    """``block, slot, word, n``: each block's distinct words and their counts in flagged documents."""
-    pairs = F.posexplode(F.arrays_zip("words", "counts"))
-    return blocks.select("block", pairs.alias("slot", "pair")).select(
-        "block", "slot", F.col("pair.words").alias("word"), F.col("pair.counts").alias("n")
-    )
-
-
 class Block:
     """The documents of one row of :func:`word_blocks`."""
 
