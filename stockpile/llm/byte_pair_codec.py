@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from stockpile.llm.word_blocks import BLOCK_BYTES, gathered, packed, unpacked
 from stockpile.llm.words import SPACE, Words, as_array, byte_buffer, hashes, release_memory, text_slices
 from stockpile.llm.workspace import Workspace
+from stockpile.operators.layout import estimated_parts
 
 #: The split pattern published with the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -37,6 +38,8 @@ TOKENS_AT_ONCE = 1 << 20
 ITEMS_AT_ONCE = 1 << 18
 #: A task that has met this many distinct pieces forgets them and encodes anew what recurs.
 PIECES_KNOWN = 500_000
+#: Text for each part of the pieces, and for each bucket of blocks.
+PART_BYTES = 64 << 20
 
 BLOCKS = pa.schema(
     {
@@ -120,7 +123,8 @@ def encode_documents(
     """
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fewest = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(fewest, estimated_parts(rows, PART_BYTES))
 
     def blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
@@ -197,7 +201,7 @@ def encode_documents(
             "block long, doc_ids array<long>, bounds binary, codes binary, parts binary, "
             "dealt array<struct<part: int, pieces: binary>>"
         )
-        blocks = work.result(rows.mapInArrow(blocks_of, schema), "pieces")
+        blocks = work.result_in_buckets(rows.mapInArrow(blocks_of, schema), "pieces", "block", parts)
     answers = (
         blocks.select("block", F.inline("dealt"))
         .repartition("part")

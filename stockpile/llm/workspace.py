@@ -37,6 +37,16 @@ class Workspace:
         """``df`` written and read back; it outlives the workspace."""
         return self._write(df, label)[0]
 
+    def result_in_buckets(self, df: DataFrame, label: str, column: str, buckets: int) -> DataFrame:
+        """Like :meth:`result`, in files by hash of ``column``: a join or group on it need not shuffle the table."""
+        path = fresh_path(self.spark, label)
+        name = path.rsplit("/", 1)[1].replace("-", "_")
+        files = df.write.format("parquet").option("compression", "zstd").option("path", path)
+        files.bucketBy(buckets, column).saveAsTable(name)
+        table = self.spark.table(name)
+        self.spark.sql(f"DROP TABLE {name}")
+        return table
+
     def drop(self, table: DataFrame) -> None:
         """Remove a table of :meth:`keep` that no later step reads."""
         self._remove(self._paths.pop(id(table)))
