@@ -254,13 +254,14 @@ def score_documents(
         near = wide + 1
         for block, _ in classed_rows(batches):
             first, second = block.learnt_pairs()
-            kind, place = block.kind, np.zeros(len(block.kind), np.int64)
+            small = len(block.kind) * 2 * near < 2**31
+            kind = block.kind.astype(np.int32 if small else np.int64)
+            place = np.zeros(len(kind), kind.dtype)
             place[block.order] = np.arange(len(block.order))
             beside = (place[first] * 2 * near + kind[second], place[second] * 2 * near + near + kind[first])
             pairs, n = np.unique(np.concatenate(beside), return_counts=True)
             cuts = np.searchsorted(pairs, block.ends * 2 * near)
-            table = np.bincount(kind[first] * near + kind[second], minlength=near * near)
-            found = [(-1, b"", b"", b"", packed(table))]
+            found = [(-1, b"", b"", b"", packed(table_of(block)))]
             for k in np.flatnonzero(np.diff(block.ends)).tolist():
                 start, stop, low, high = block.ends[k], block.ends[k + 1], cuts[k], cuts[k + 1]
                 here = block.order[start:stop]
@@ -274,6 +275,19 @@ def score_documents(
                 | {c: pa.array(columns[c], pa.binary()) for c in names[1:]}
             )
 
+    def table_of(block: Placed) -> np.ndarray:
+        """How often one class follows another in the block's training texts."""
+        first, second = block.learnt_pairs()
+        return np.bincount(block.kind[first] * (wide + 1) + block.kind[second], minlength=(wide + 1) ** 2)
+
+    def last_transitions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The transitions alone, for classes that will not change any more."""
+        total = np.zeros((wide + 1) ** 2, np.int64)
+        for block, _ in classed_rows(batches):
+            total += table_of(block)
+        found = np.flatnonzero(total)
+        yield pa.record_batch({"pair": found, "n": total[found]})
+
     def transitions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((wide + 1) ** 2, np.int64)
         for batch in batches:
@@ -289,19 +303,17 @@ def score_documents(
             width = 2 * (wide + 1)
             ids = [np.cumsum(unpacked(x), dtype=np.int64) for x in rows.column("ids").to_pylist()]
             own = np.zeros(max(x[-1] for x in ids) + 1, np.int64)
-            keys, often = [], []
+            sides = []
             for own_ids, kind, pairs, n in zip(ids, *(rows.column(c).to_pylist() for c in ("own", "pairs", "n"))):
                 own[own_ids] = np.frombuffer(zstandard.decompress(kind), "<u2")
                 at = np.cumsum(unpacked(pairs), dtype=np.int64)
-                keys.append(own_ids[at // width] * width + at % width)
-                often.append(unpacked(n))
-            keys, often = np.concatenate(keys), np.concatenate(often)
-            order = np.argsort(keys)
-            keys, often = keys[order], often[order]
+                sides.append((own_ids[at // width] * width + at % width, unpacked(n)))
             for start in range(0, len(own), WORDS_AT_ONCE):
                 stop = min(start + WORDS_AT_ONCE, len(own))
-                low, high = np.searchsorted(keys, (start * width, stop * width))
-                counts = np.bincount(keys[low:high] - start * width, often[low:high], (stop - start) * width)
+                counts = np.zeros((stop - start) * width)
+                for keys, often in sides:
+                    low, high = np.searchsorted(keys, (start * width, stop * width))
+                    counts[keys[low:high] - start * width] += often[low:high]
                 counts = counts.reshape(-1, width)
                 own[start:stop] = choose(counts[:, : width // 2], counts[:, width // 2 :], own[start:stop])
             kinds = pa.array([own[x].astype("<u2").tobytes() for x in ids], pa.binary())
@@ -418,9 +430,12 @@ def score_documents(
         work.drop(beside)
         best, chosen, kept = -np.inf, current, None
         for turn in range(EPOCHS + 1):
-            beside = beside_words(current)
             table = np.zeros((wide + 1) ** 2)
-            seen = beside.where("part < 0").select("n").mapInArrow(transitions, "pair long, n long")
+            if turn < EPOCHS:
+                beside = beside_words(current)
+                seen = beside.where("part < 0").select("n").mapInArrow(transitions, "pair long, n long")
+            else:
+                seen = current.mapInArrow(last_transitions, "pair long, n long")
             for row in seen.groupBy("pair").agg(F.sum("n")).collect():
                 table[row[0]] = row[1]
             table = table.reshape(wide + 1, wide + 1)
@@ -432,7 +447,7 @@ def score_documents(
             best, chosen, kept = reached, current, moves
             if turn < EPOCHS:
                 moves, current = after_moves(beside, partial(best_classes, table=table))
-            work.drop(beside)
+                work.drop(beside)
 
         kind_tokens, kind_types = np.zeros(kinds), np.zeros(kinds)
         tallies = chosen.mapInArrow(tallied, "kind long, tokens long, types long").groupBy("kind")

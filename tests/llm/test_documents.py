@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -185,6 +188,19 @@ def test_class_model_beats_word_frequencies_on_held_out_text(spark):
     assert score_documents(docs.limit(0)).count() == 0
 
 
+def test_word_frequencies_match_a_plain_count(odd_docs):
+    docs = odd_docs.withColumn("held_out", F.col("doc_id") % 5 == 1)
+    lower = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
+    tokens = {r.doc_id: [*re.findall(r"[^\x20\x09-\x0D]+", (r.text or "").translate(lower)), None] for r in docs.collect()}
+    seen = Counter(token for i, row in tokens.items() if i % 5 != 1 for token in row)
+    total, kinds = sum(seen.values()), len(seen)
+    for r in score_documents(docs, classes=3, clustered=5).collect():
+        row = tokens[r.doc_id]
+        base = sum(math.log10((seen[token] + 0.5) / (total + 0.5 * (kinds + 1))) for token in row)
+        assert (r.held_out, r.n_tokens, r.train_tokens) == (r.doc_id % 5 == 1, len(row), total)
+        assert r.n_known == sum(seen[token] > 0 for token in row) and r.base_score == pytest.approx(base)
+
+
 def test_class_model_does_not_depend_on_how_documents_are_dealt(spark):
     texts = [" ".join(t.split() + [f"rare{i % 5}"] + t.split()[:9] + [f"rare{i % 3}"]) for i, t in enumerate(texts_of(5, 90))]
     docs = documents(spark, texts).withColumn("held_out", F.col("doc_id") % 5 == 1)
