@@ -4,7 +4,9 @@ A tile is a run of words that a document and a benchmark item share, and that
 no other tile overlaps in either text. The longest common run is marked first,
 then the longest among what is left, so passages in another order still cover
 the item. Runs are found by Karp-Rabin hashes of a few words: a document and
-an item are compared only if such a seed occurs in both.
+an item are compared only if such a seed occurs in both. Matching seeds in a
+row are one run; only where runs begin and end is listed, so that texts that
+repeat a phrase for very long don't list every match.
 """
 
 from __future__ import annotations
@@ -26,14 +28,23 @@ SIEVE_BITS = 22
 LEAKS = "doc_id long, item_id long, coverage double, tiles int, item_words int"
 
 
+class Edges(NamedTuple):
+    """The places of seeds in items, ordered by the seed and the word on one side of it."""
+
+    keys: np.ndarray
+    items: np.ndarray
+    places: np.ndarray
+
+
 class Seeds(NamedTuple):
-    """The seeds of a block of benchmark items in order of hash, and where each stands."""
+    """The seeds of a block of benchmark items, and where each stands."""
 
     sieve: np.ndarray
     hashes: np.ndarray
-    items: np.ndarray
-    places: np.ndarray
-    ids: np.ndarray
+    words: np.ndarray
+    before: Edges
+    after: Edges
+    ids: pa.Array
     sizes: np.ndarray
 
 
@@ -50,40 +61,97 @@ def whole_runs(bounds: np.ndarray, size: int) -> np.ndarray:
     return np.arange(len(ends)) + size <= ends
 
 
+def side_keys(
+    own: np.ndarray, bounds: np.ndarray, at: np.ndarray, step: int, numbers: np.ndarray, words: np.ndarray, none: int
+) -> np.ndarray:
+    """A number for each seed and the word ``step`` words from where it begins.
+
+    ``numbers`` tells the seeds apart. ``none`` stands for a word beyond the text or not among the sorted ``words``.
+    """
+    text = np.searchsorted(bounds, at, "right") - 1
+    beside = at + step
+    inside = (beside >= bounds[text]) & (beside < bounds[text + 1])
+    found = own[np.where(inside, beside, at)]
+    rank = np.minimum(np.searchsorted(words, found), len(words) - 1)
+    return numbers * (len(words) + 2) + np.where(inside & (words[rank] == found), rank + 1, none)
+
+
 def seeds_of(items: list[tuple[int, str]], size: int) -> Seeds:
     own, bounds = word_hashes(pa.array([text for _, text in items], pa.string()))
     use = np.flatnonzero(whole_runs(bounds, size))
-    runs = rolling(own, size)[use]
-    order = np.argsort(runs, kind="stable")
+    runs, numbers = np.unique(rolling(own, size)[use], return_inverse=True)
     item = np.searchsorted(bounds, use, "right") - 1
     sieve = np.zeros(1 << SIEVE_BITS, bool)
     sieve[runs >> np.uint64(64 - SIEVE_BITS)] = True
-    ids = pa.array([i for i, _ in items], pa.int64())
-    return Seeds(sieve, runs[order], item[order], (use - bounds[item])[order], ids, np.diff(bounds))
-
-
-def tiled(doc_places: np.ndarray, item_places: np.ndarray, size: int) -> list[int]:
-    """The lengths of the tiles, given where seeds of ``size`` words match, longest first."""
-    slant = doc_places - item_places
-    order = np.lexsort((item_places, slant))
-    slant, item_places = slant[order], item_places[order]
-    begins = np.flatnonzero(np.diff(slant, prepend=slant[0] - 1).astype(bool) | (np.diff(item_places, prepend=-2) != 1))
-    lengths = np.diff(np.append(begins, len(slant))) + size - 1
-    open_runs = [(-int(n), int(slant[b] + item_places[b]), int(item_places[b])) for b, n in zip(begins, lengths)]
+    words, sides = np.unique(own), []
+    for step in (-1, size):
+        keys = side_keys(own, bounds, use, step, numbers, words, 0)
+        order = np.argsort(keys, kind="stable")
+        sides.append(Edges(keys[order], item[order], (use - bounds[item])[order]))
+    return Seeds(sieve, runs, words, *sides, pa.array([i for i, _ in items], pa.int64()), np.diff(bounds))
+
+
+def run_edges(edges: Edges, keys: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the seeds ``keys`` match which of ``edges`` with another word beside them, so that a run ends there."""
+    first, last = (np.searchsorted(edges.keys, (keys // width + k) * width) for k in (0, 1))
+    low, high = (np.searchsorted(edges.keys, keys, side) for side in ("left", "right"))
+    count = low - first + last - high
+    seed = np.repeat(np.arange(len(keys)), count)
+    step = np.arange(len(seed)) - np.repeat(np.cumsum(count) - count, count)
+    return seed, first[seed] + step + np.where(step >= (low - first)[seed], (high - low)[seed], 0)
+
+
+def shared_runs(
+    own: np.ndarray, bounds: np.ndarray, known: Seeds, size: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text, item, place among all words, place in the item and length of every longest common run, by text and item."""
+    runs = rolling(own, size)
+    at = np.flatnonzero(known.sieve[runs >> np.uint64(64 - SIEVE_BITS)] & whole_runs(bounds, size))
+    numbers = np.searchsorted(known.hashes, runs[at])
+    numbers[numbers == len(known.hashes)] = 0
+    same = known.hashes[numbers] == runs[at] if len(at) else np.zeros(0, bool)
+    at, numbers = at[same], numbers[same]
+    found = []
+    for edges, step in ((known.before, -1), (known.after, size)) if len(at) else ():
+        keys = side_keys(own, bounds, at, step, numbers, known.words, len(known.words) + 1)
+        seed, match = run_edges(edges, keys, len(known.words) + 2)
+        place, item, item_place = at[seed], edges.items[match], edges.places[match]
+        text = np.searchsorted(bounds, place, "right") - 1
+        # Runs on one slant don't overlap, so their beginnings and ends come in the same order.
+        order = np.lexsort((place, place - item_place, item, text))
+        found.append([column[order] for column in (text, item, place, item_place)])
+    if not found:
+        return (np.zeros(0, np.int64),) * 5
+    begins, ends = found
+    return *begins, ends[2] - begins[2] + size
+
+
+def covered(places: np.ndarray, lengths: np.ndarray) -> int:
+    """How many words lie in at least one of the runs."""
+    order = np.argsort(places, kind="stable")
+    begins, ends = places[order], np.maximum.accumulate((places + lengths)[order])
+    return int((ends - np.maximum(begins, np.concatenate(([0], ends[:-1])))).clip(0).sum())
+
+
+def tiled(doc_places: np.ndarray, item_places: np.ndarray, lengths: np.ndarray, size: int) -> list[int]:
+    """The lengths of the tiles, longest first, given the common runs of ``size`` words or more."""
+    doc_places = doc_places - doc_places.min()
+    in_doc, in_item = (np.zeros((places + lengths).max(), bool) for places in (doc_places, item_places))
+    open_runs = list(zip((-lengths).tolist(), doc_places.tolist(), item_places.tolist()))
     heapq.heapify(open_runs)
-    in_doc, in_item, tiles = set(), set(), []
-    while open_runs:
+    tiles, room = [], min(len(in_doc), len(in_item))
+    while open_runs and room >= size:
         length, doc, item = heapq.heappop(open_runs)
-        free = [doc + k not in in_doc and item + k not in in_item for k in range(-length)]
-        if all(free):
+        free = ~(in_doc[doc : doc - length] | in_item[item : item - length])
+        if free.all():
             tiles.append(-length)
-            in_doc.update(range(doc, doc - length))
-            in_item.update(range(item, item - length))
+            in_doc[doc : doc - length] = in_item[item : item - length] = True
+            room += length
             continue
-        edges = np.flatnonzero(np.diff(np.concatenate(([0], free, [0]))))
-        for start, stop in edges.reshape(-1, 2):
+        edges = np.flatnonzero(np.diff(np.concatenate(([False], free, [False]))))
+        for start, stop in edges.reshape(-1, 2).tolist():
             if stop - start >= size:
-                heapq.heappush(open_runs, (-int(stop - start), doc + int(start), item + int(start)))
+                heapq.heappush(open_runs, (start - stop, doc + start, item + start))
     return tiles
 
 
@@ -123,26 +191,16 @@ def leaks_of_block(docs: DataFrame, seeds: Seeds, size: int, coverage: float) ->
         known = shared.value
         for rows in text_slices(batches, SLICE_BYTES):
             own, bounds = word_hashes(rows.column("text"))
-            runs = rolling(own, size)
-            at = np.flatnonzero(known.sieve[runs >> np.uint64(64 - SIEVE_BITS)] & whole_runs(bounds, size))
-            low = np.searchsorted(known.hashes, runs[at])
-            often = np.searchsorted(known.hashes, runs[at], "right") - low
-            places = np.repeat(at, often)
-            seed = np.arange(len(places)) - np.repeat(np.cumsum(often) - often, often) + np.repeat(low, often)
-            doc = np.searchsorted(bounds, places, "right") - 1
-            pair = doc * len(known.ids) + known.items[seed]
-            order = np.argsort(pair, kind="stable")
-            cuts = np.flatnonzero(np.diff(pair[order])) + 1
+            doc, items, places, item_places, lengths = shared_runs(own, bounds, known, size)
+            cuts = np.flatnonzero(np.diff(doc) | np.diff(items)) + 1
             held = {"doc": [], "item": [], "coverage": [], "tiles": []}
-            for hits in np.split(order, cuts) if len(order) else []:
-                item = known.items[seed[hits[0]]]
-                starts = np.unique(known.places[seed[hits]])
-                reach = np.minimum(np.diff(starts, append=starts[-1] + size), size).sum()
-                if reach < coverage * known.sizes[item]:
+            for start, stop in zip([0, *cuts], [*cuts, len(doc)]) if len(doc) else ():
+                item, part = items[start], slice(start, stop)
+                if covered(item_places[part], lengths[part]) < coverage * known.sizes[item]:
                     continue
-                tiles = tiled(places[hits], known.places[seed[hits]], size)
+                tiles = tiled(places[part], item_places[part], lengths[part], size)
                 if sum(tiles) >= coverage * known.sizes[item]:
-                    held["doc"].append(int(doc[hits[0]]))
+                    held["doc"].append(int(doc[start]))
                     held["item"].append(int(item))
                     held["coverage"].append(sum(tiles) / known.sizes[item])
                     held["tiles"].append(len(tiles))

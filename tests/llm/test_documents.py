@@ -142,10 +142,48 @@ def test_similar_documents_of_an_empty_table(spark, odd_docs):
 
 def test_tiles_cover_reordered_passages():
     # the document holds the item's second half before its first
-    doc = np.array([0, 1, 2, 10, 11, 12])
-    item = np.array([10, 11, 12, 0, 1, 2])
-    assert tiled(doc, item, 5) == [7, 7]
-    assert sum(tiled(np.array([0, 0]), np.array([0, 5]), 5)) == 5  # one passage can't cover two
+    assert tiled(np.array([0, 10]), np.array([10, 0]), np.array([7, 7]), 5) == [7, 7]
+    assert sum(tiled(np.array([0, 0]), np.array([0, 5]), np.array([5, 5]), 5)) == 5  # one passage can't cover two
+
+
+def tiles_by_brute_force(doc: list[str], item: list[str], size: int) -> list[int]:
+    """Greedy string tiling that looks at every pair of places for each tile."""
+    doc, item, tiles = list(doc), list(item), []
+    while True:
+        best = (size - 1, 0, 0)
+        for i in range(len(doc)):
+            for j in range(len(item)):
+                n = 0
+                while i + n < len(doc) and j + n < len(item) and doc[i + n] == item[j + n] is not None:
+                    n += 1
+                best = max(best, (n, -i, -j))
+        length, i, j = best
+        if length < size:
+            return tiles
+        tiles.append(length)
+        doc[-i : length - i] = item[-j : length - j] = [None] * length
+
+
+def test_leaks_equal_those_of_a_full_comparison(spark):
+    pick = random.Random(5)
+    texts = [" ".join(pick.choice("abc"[: 1 + k % 3]) for _ in range(pick.randrange(60))) for k in range(36)]
+    docs, items = texts[:24], [t for t in texts[24:] if len(t.split()) >= 3]
+    expected = {}
+    for d, doc in enumerate(docs):
+        for i, item in enumerate(items):
+            tiles = tiles_by_brute_force(doc.split(), item.split(), 3)
+            if sum(tiles) >= 0.6 * len(item.split()):
+                expected[d, i] = (sum(tiles) / len(item.split()), len(tiles))
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = find_leaks(documents(spark, docs), benchmark, size=3, coverage=0.6).collect()
+    assert {(r.doc_id, r.item_id): (r.coverage, r.tiles) for r in found} == expected
+    assert len(found) == len(expected) > 50
+
+
+def test_leaks_in_a_very_long_text_of_one_word(spark):
+    benchmark = spark.createDataFrame([(1, "again " * 2000), (2, "again " * 1500 + "and then no more " * 200)], "item_id long, text string")
+    found = find_leaks(documents(spark, ["again " * 300_000]), benchmark).collect()
+    assert [(r.item_id, r.coverage, r.tiles) for r in found] == [(1, 1.0, 1)]
 
 
 def test_leaks_are_found_in_any_order_and_clean_documents_left_alone(spark):
