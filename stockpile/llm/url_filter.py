@@ -17,10 +17,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpile.llm.linear import Sparse, fit_logistic
-from stockpile.llm.words import byte_buffer, mixed
+from stockpile.llm.words import byte_buffer, mixed, text_slices
 
 LABELS = Path(__file__).with_name("url_labels.csv")
 BUCKETS = 1 << 16
+#: Hosts and paths are judged in slices of about this size; their n-grams take a hundred times as much.
+SLICE_BYTES = 1 << 20
 SIZES = (2, 3, 4, 5)
 CAPITALS, SMALLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -113,11 +115,11 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel) -> Data
 
     ``rule`` is the longest rule that fits, or null; its verdict stands.
     Otherwise a positive ``block_score`` blocks. URLs without a host are
-    judged by the classifier's bias alone.
+    judged by the classifier's bias alone. Rows that repeat are judged each.
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(text_slices(batches, SLICE_BYTES, "host"), SLICE_BYTES, "path"):
             x = url_ngrams(batch.column("host"), batch.column("path"))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(x.times(model.weights) + model.bias)], [*batch.schema.names, "block_score"]

@@ -28,12 +28,12 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The batches cut so that their ``text`` holds about ``max_bytes``, one row at least."""
+def text_slices(batches: Iterator[pa.RecordBatch], max_bytes: int, name: str = "text") -> Iterator[pa.RecordBatch]:
+    """The batches cut so that their column ``name`` holds about ``max_bytes``, one row at least."""
     for batch in batches:
         if not batch.num_rows:
             continue
-        offsets, _ = byte_buffer(batch.column("text"))
+        offsets, _ = byte_buffer(batch.column(name))
         start = 0
         while start < batch.num_rows:
             stop = int(np.searchsorted(offsets, offsets[start] + max_bytes, "right")) - 1

@@ -54,6 +54,18 @@ def test_urls_are_judged_by_the_longest_rule_then_by_the_model(spark):
     assert {r.page_id: r.verdict for r in judge_urls(new, URL_RULES, model).collect()} == {1: "block", 2: "allow"}
 
 
+def test_very_long_and_repeated_urls_are_judged_each(spark):
+    model = fit_url_model(labelled_urls(spark))
+    urls = ["http://casino-bets.com/bonus", "http://a.com/" + "x" * 3_000_000, "http://" + "b" * 2_000_000 + ".com/y", "http://a.com/news"]
+    rows = [(i % 4, urls[i % 4]) for i in range(8)]
+    frame = spark.createDataFrame(rows, "page_id long, url string").coalesce(1)
+    got = judge_urls(frame, URL_RULES, model).collect()
+    alone = {i: judge_urls(frame.where(f"page_id = {i}"), URL_RULES, model).first().block_score for i in range(4)}
+    assert sorted(r.page_id for r in got) == [0, 0, 1, 1, 2, 2, 3, 3]
+    assert [r.block_score for r in got] == pytest.approx([alone[r.page_id] for r in got])
+    assert judge_urls(frame.limit(0), URL_RULES, model).count() == 0
+
+
 def test_unseen_sites_without_a_rule_are_judged_by_their_kind(spark):
     site = F.regexp_extract(url_parts(F.col("url"))[0], r"([^.]+)\.example", 1)
     labelled = labelled_urls(spark).withColumn("fold", F.crc32(site.cast("binary")) % 4).cache()
