@@ -7,14 +7,19 @@ import itertools
 import random
 from collections import Counter, defaultdict
 from decimal import Decimal
+from pathlib import Path
+
+import pytest
+from pyspark.sql import functions as F
 
 from stockpile import jobs
 from stockpile.operators import baskets, codes, customers, history, reports, transfers
 from stockpile.sinks import summaries
+from stockpile.sinks.writers import save_bucketed
 from stockpile.sources.readers import recorded_topic_stream
 from stockpile.storage import fresh_path
 from stockpile.streaming.purchase_spells import TRANSACTION_SCHEMA, purchase_days, read_spells, spells, start_purchase_days
-from stockpile.streaming.sales_stream import DRAIN, StreamPaths
+from stockpile.streaming.sales_stream import DRAIN, StreamPaths, first_deliveries
 from tests.conftest import duck
 
 DAY = dt.date(2026, 6, 30)
@@ -112,6 +117,13 @@ def test_closest_codes_equal_those_of_all_pairs(spark):
     assert "Cartesian" not in found._jdf.queryExecution().toString()
 
 
+def test_codes_of_one_length_share_a_key_only_within_two_edits(spark):
+    numbered = spark.range(0, 10_000, 13).selectExpr("concat('21', lpad(id, 4, '0'), id % 7) as a")
+    pairs = numbered.crossJoin(numbered.toDF("b")).where("a < b")
+    shared = F.arrays_overlap(*(codes.keys_towards(F.col(side), F.lit(7)) for side in ("a", "b")))
+    assert pairs.where(shared != (F.levenshtein("a", "b") <= 2)).count() == 0
+
+
 def test_pairs_of_large_and_small_baskets(spark):
     pick = random.Random(6)
     sold = [(1, f"p{i:02}", 1, 1) for i in range(40)]  # one basket of 40 products
