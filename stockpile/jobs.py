@@ -56,6 +56,9 @@ from stockpile.streaming import sales_stream, stock, warehouse_stock
 
 AS_OF_VARIABLE = "STOCKPILE_AS_OF"
 
+#: How much of recorded topic files a micro-batch takes at most where a backlog is worked off.
+BATCH_BYTES = 256 * 1024 * 1024
+
 SOURCE_TABLES = (
     "inventory",
     "product_catalog",
@@ -97,8 +100,9 @@ def _sources(source_dir: str) -> daily.DailySources:
     )
 
 
-def _events_stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    return readers.recorded_topic_stream(spark, f"{source_dir.rstrip('/')}/sales_events.parquet")
+def _events_stream(spark: SparkSession, source_dir: str, batch_bytes: int | None = None) -> DataFrame:
+    path = f"{source_dir.rstrip('/')}/sales_events.parquet"
+    return readers.recorded_topic_stream(spark, path, max_bytes_per_trigger=batch_bytes)
 
 
 # --- sources ---------------------------------------------------------------
@@ -401,11 +405,14 @@ def warehouse_stock_live(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stock per warehouse once every streamed sale has left the warehouse that dispatched it."""
     paths = sales_stream.StreamPaths(fresh_path(spark, "warehouse_stock"))
     dispatches = readers.recorded_topic_stream(
-        spark, f"{source_dir.rstrip('/')}/sale_dispatches.parquet", 1, schema=warehouse_stock.DISPATCH_SCHEMA
+        spark,
+        f"{source_dir.rstrip('/')}/sale_dispatches.parquet",
+        schema=warehouse_stock.DISPATCH_SCHEMA,
+        max_bytes_per_trigger=BATCH_BYTES,
     )
     query = warehouse_stock.start_warehouse_stock(
         spark,
-        _events_stream(spark, source_dir),
+        _events_stream(spark, source_dir, BATCH_BYTES),
         dispatches,
         _stock_loader(spark, source_dir),
         paths,

@@ -176,13 +176,18 @@ def recorded_topic_stream(
     max_files_per_trigger: int | None = None,
     fmt: str = "parquet",
     schema: T.StructType = BROKER_RECORD_SCHEMA,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Records captured to files, replayed as a stream; by default broker records, laid out as a topic read.
 
     The schema is fixed, never inferred. New files dropped into the folder
-    are picked up by later triggers, in file order.
+    are picked up by later triggers, in file order. A backlog is taken in
+    micro-batches of so many files or bytes at most; bytes suit files of
+    any size, as each micro-batch costs the same however little it brings.
     """
     reader = spark.readStream.format(fmt).schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.load(_stream_path(path))

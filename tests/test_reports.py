@@ -271,3 +271,16 @@ def test_spells_join_when_a_purchase_arrives_late(spark):
     arrive("2", [(1, 721, 1, "completed"), (1, 800, -5, "completed")])
     arrive("3", [(3, 1600, 2, "completed")])
     assert current() == {(1, 1441, 4, 22, False), (3, 1600, 1, 2, True)}
+
+
+@pytest.mark.parametrize("job, table", [("warehouse_stock_live", "sale_dispatches")])
+def test_backlog_of_small_files_is_taken_in_one_batch(spark, tiny, tmp_path, monkeypatch, job, table):
+    for path in Path(tiny).iterdir():
+        if path.stem != table:
+            (tmp_path / path.name).symlink_to(path)
+    spark.read.parquet(f"{tiny}/{table}.parquet").repartition(5).write.parquet(f"{tmp_path}/{table}.parquet")
+    queries, drain = [], jobs._drain
+    monkeypatch.setattr(jobs, "_drain", lambda query: (queries.append(query), drain(query)))
+    found = getattr(jobs, job)(spark, str(tmp_path))
+    assert rows(found) == rows(getattr(jobs, job)(spark, tiny))
+    assert [p.batchId for p in queries[0].recentProgress if p.numInputRows] == [0]
