@@ -426,7 +426,10 @@ def purchase_spells(spark: SparkSession, source_dir: str, as_of=None) -> DataFra
     """Each customer's store purchases in spells without a gap of over 30 days, from the transaction stream."""
     paths = sales_stream.StreamPaths(fresh_path(spark, "purchase_spells"))
     transactions = readers.recorded_topic_stream(
-        spark, f"{source_dir.rstrip('/')}/store_transactions.parquet", 1, schema=spell_stream.TRANSACTION_SCHEMA
+        spark,
+        f"{source_dir.rstrip('/')}/store_transactions.parquet",
+        schema=spell_stream.TRANSACTION_SCHEMA,
+        max_bytes_per_trigger=BATCH_BYTES,
     )
     _drain(spell_stream.start_purchase_days(transactions, paths, sales_stream.DRAIN))
     open_since = sales.as_of_instant(_as_of(spark, as_of)) - spell_stream.LONGEST_GAP

@@ -273,7 +273,7 @@ def test_spells_join_when_a_purchase_arrives_late(spark):
     assert current() == {(1, 1441, 4, 22, False), (3, 1600, 1, 2, True)}
 
 
-@pytest.mark.parametrize("job, table", [("warehouse_stock_live", "sale_dispatches")])
+@pytest.mark.parametrize("job, table", [("warehouse_stock_live", "sale_dispatches"), ("purchase_spells", "store_transactions")])
 def test_backlog_of_small_files_is_taken_in_one_batch(spark, tiny, tmp_path, monkeypatch, job, table):
     for path in Path(tiny).iterdir():
         if path.stem != table:
