@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockpile.operators.sales import sales_by_product
+from stockpile.operators.sales import each_sale_once, sales_by_product
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:
@@ -192,7 +192,7 @@ def category_turnover(
         F.min(top_category(F.col("category"))).alias("top_category")
     )
     held = inventory.distinct().groupBy("product_id").agg(F.sum("quantity").alias("held"))
-    sold = recent_sales.dropDuplicates(["sale_id"]).groupBy("product_id").agg(F.sum("quantity").alias("sold"))
+    sold = recent_sales.transform(each_sale_once).groupBy("product_id").agg(F.sum("quantity").alias("sold"))
     per_code = held.join(sold, "product_id", "full").join(categories, "product_id", "left")
     totals = per_code.groupBy("top_category").agg(
         F.sum("held").cast("bigint").alias("stock_units"),

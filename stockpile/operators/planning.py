@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockpile.operators.inventory import ratio
+from stockpile.operators.sales import each_sale_once
 
 #: Weight of a 30-day period against the one after it in the demand forecast.
 DECAY = 0.9
@@ -23,7 +24,7 @@ def abc_classes(sales: DataFrame) -> DataFrame:
     """
     revenue = F.sum(F.col("quantity").cast("decimal(10,0)") * F.col("unit_price")).cast("decimal(38,2)")
     complete = F.col("product_id").isNotNull() & F.col("quantity").isNotNull() & F.col("unit_price").isNotNull()
-    products = sales.where(complete).dropDuplicates(["sale_id"]).groupBy("product_id").agg(revenue.alias("revenue"))
+    products = sales.where(complete).transform(each_sale_once).groupBy("product_id").agg(revenue.alias("revenue"))
     band = F.floor(F.log(F.col("revenue").cast("double")) * 500)
     levels = (
         products.where("revenue > 0").groupBy("revenue").agg(F.sum("revenue").alias("earned")).withColumn("band", band)
@@ -63,7 +64,7 @@ def warehouse_sales_velocity(sales: DataFrame, stores: DataFrame) -> DataFrame:
     """
     weekly = (
         sales.where(F.col("transaction_date").isNotNull())
-        .dropDuplicates(["sale_id"])
+        .transform(each_sale_once)
         .groupBy("store_id", F.trunc("transaction_date", "week").alias("week_start"))
         .agg(F.sum("quantity").alias("units"))
     )
@@ -93,7 +94,7 @@ def demand_forecast(sales: DataFrame, start: dt.date) -> DataFrame:
     sold = F.sum(F.when(F.col("transaction_date") >= F.lit(recent), F.col("quantity")))
     return (
         sales.where(F.col("product_id").isNotNull() & (F.col("transaction_date") < F.lit(start)))
-        .dropDuplicates(["sale_id"])
+        .transform(each_sale_once)
         .groupBy("product_id")
         .agg(
             expected(start).alias("forecast_units"),
@@ -114,7 +115,7 @@ def reconcile_sales(streamed: DataFrame, booked: DataFrame, first: dt.date, last
     units = F.coalesce(F.col("quantity").cast("bigint"), none)
     code = F.trim("product_id").alias("product_id")
     sides = streamed.select(day.alias("day"), code, units.alias("streamed"), none.alias("booked")).unionByName(
-        booked.dropDuplicates(["sale_id"]).select(
+        booked.transform(each_sale_once).select(
             F.col("transaction_date").alias("day"), code, none.alias("streamed"), units.alias("booked")
         )
     )

@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockpile.operators.sales import each_sale_once
+
 #: How many category levels have subtotals of their own.
 LEVELS = 3
 #: Weeks that show what is usual for a product on a weekday.
@@ -33,7 +35,7 @@ def category_sales_subtotals(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     def summed(rows: DataFrame, keys: list[Column | str], units: str, revenue: Column | str) -> DataFrame:
         return rows.groupBy(*keys).agg(F.sum(units).alias("units"), F.sum(revenue).cast("decimal(38,2)").alias("revenue"))
 
-    sold = summed(sales.dropDuplicates(["sale_id"]), ["product_id", month, "channel"], "quantity", price)
+    sold = summed(sales.transform(each_sale_once), ["product_id", month, "channel"], "quantity", price)
     sold = sold.join(product_categories(catalog), "product_id", "left")
     sold = summed(sold, ["category", "month", "channel"], "units", "revenue")
     levels = F.explode(F.sequence(F.lit(0), F.lit(LEVELS))).alias("level")
@@ -65,7 +67,7 @@ def unusual_sales_days(
     """
     sold = (
         sales.where(F.col("product_id").isNotNull() & (F.col("transaction_date") <= F.lit(last_day)))
-        .dropDuplicates(["sale_id"])
+        .transform(each_sale_once)
         .groupBy("product_id", F.col("transaction_date").alias("day"))
         .agg(F.coalesce(F.sum("quantity"), F.lit(0)).alias("units"))
     )

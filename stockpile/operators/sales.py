@@ -127,7 +127,7 @@ def monthly_channel_sales(sales: DataFrame) -> DataFrame:
     revenue = F.col("quantity").cast("decimal(20,2)") * F.col("unit_price")
     return (
         sales.where(F.col("transaction_date").isNotNull())
-        .dropDuplicates(["sale_id"])
+        .transform(each_sale_once)
         .groupBy(month, "channel")
         .agg(
             F.sum("quantity").cast("bigint").alias("units"),
@@ -135,3 +135,12 @@ def monthly_channel_sales(sales: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("sale_rows"),
         )
     )
+
+
+def each_sale_once(sales: DataFrame) -> DataFrame:
+    """One row per ``sale_id``.
+
+    Hardly any sale repeats, so rows are shuffled before they are compared:
+    each task that reads a file would otherwise sort all its sales to drop next to none.
+    """
+    return sales.repartition("sale_id").dropDuplicates(["sale_id"])

@@ -12,6 +12,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockpile.operators.sales import each_sale_once
+
 #: Sketches have 2 to this power registers, for a standard error of about 0.6 %.
 SKETCH_BITS = 15
 
@@ -55,7 +57,7 @@ def daily_totals(sales: DataFrame) -> DataFrame:
     """Sales, units and revenue per day and product, each sale once; NULL is a value in either key."""
     revenue = F.col("quantity").cast("decimal(10,0)") * F.col("unit_price")
     return (
-        sales.dropDuplicates(["sale_id"])
+        sales.transform(each_sale_once)
         .groupBy("transaction_date", "product_id")
         .agg(
             F.count("*").alias("sales"),

@@ -273,6 +273,17 @@ def test_spells_join_when_a_purchase_arrives_late(spark):
     assert current() == {(1, 1441, 4, 22, False), (3, 1600, 1, 2, True)}
 
 
+def scan_stage(df) -> str:
+    """What is planned below the last shuffle, where the files are read."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan[plan.rindex("Exchange") :]
+
+
+def test_sales_are_not_sorted_where_files_are_read(spark, tiny):
+    sold = spark.read.parquet(f"{tiny}/sales_history.parquet")
+    assert "Aggregate" not in scan_stage(reports.unusual_sales_days(sold, dt.date(2026, 6, 30)))
+
+
 @pytest.mark.parametrize("job, table", [("warehouse_stock_live", "sale_dispatches"), ("purchase_spells", "store_transactions")])
 def test_backlog_of_small_files_is_taken_in_one_batch(spark, tiny, tmp_path, monkeypatch, job, table):
     for path in Path(tiny).iterdir():
