@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockpile.operators.sales import each_sale_once
+
 
 def utc_day(instant: Column | str) -> Column:
     """The UTC calendar day of a timestamp, whatever the session's time zone."""
@@ -41,14 +43,15 @@ def sales_with_customer_of_day(sales: DataFrame, customers: DataFrame) -> DataFr
     At most one version of a customer is in force on a day, so the join keeps
     the number of sales. Both sides are shuffled by customer unless the versions are few
     enough to broadcast; adaptive execution then splits the sales of a customer
-    who has very many, as it does those without a customer.
+    who has very many. Sales without a customer match no version; they go by
+    their own id, as they would all share one partition otherwise.
     """
     versions = versions_by_day(customers).withColumnRenamed("customer_id", "_customer")
     day = F.col("transaction_date")
     in_force = (
-        (F.col("customer_id") == F.col("_customer"))
+        (F.coalesce("customer_id", F.xxhash64("sale_id")) == F.col("_customer"))
+        & F.col("customer_id").isNotNull()
         & (day >= F.coalesce("from_day", F.lit("0001-01-01").cast("date")))
         & (F.col("until_day").isNull() | (day < F.col("until_day")))
     )
-    joined = sales.dropDuplicates(["sale_id"]).join(versions, in_force, "left")
-    return joined.drop("_customer", "from_day", "until_day")
+    return each_sale_once(sales).join(versions, in_force, "left").drop("_customer", "from_day", "until_day")

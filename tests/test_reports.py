@@ -273,6 +273,25 @@ def test_spells_join_when_a_purchase_arrives_late(spark):
     assert current() == {(1, 1441, 4, 22, False), (3, 1600, 1, 2, True)}
 
 
+def test_sales_without_a_customer_do_not_share_one_partition(spark):
+    sold = spark.range(4000).selectExpr(
+        "id as sale_id", "date'2026-06-01' as transaction_date", "if(id % 4 = 0, id % 100, null) as customer_id"
+    )
+    versions = spark.createDataFrame([(n, "A", True, None) for n in range(100)], "customer_id long, segment string, is_active boolean, updated_at timestamp")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = customers.sales_with_customer_of_day(sold, versions).withColumn("part", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(found) == 4000
+    assert all((row.segment == "A") == (row.customer_id is not None) for row in found)
+    assert max(Counter(row.part for row in found).values()) < 1000
+
+
 def scan_stage(df) -> str:
     """What is planned below the last shuffle, where the files are read."""
     plan = df._jdf.queryExecution().executedPlan().toString()
