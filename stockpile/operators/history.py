@@ -93,19 +93,24 @@ def stock_movements(archive: DataFrame, sales: DataFrame, dispatches: DataFrame,
 
     ``sales`` holds one row per transaction, and ``dispatches`` names its
     warehouse and time. Equal archive rows count once. Pairs without a quantity on
-    either morning are left out. All three figures are summed in one aggregation.
+    either morning are left out. All three figures are summed in one aggregation,
+    for which each archive row counts as that day's stock and as the day before's next.
     """
     key = ["product_id", "warehouse_id"]
     none = F.lit(None).cast("bigint")
     quantity = F.col("quantity").cast("bigint")
-    held = archive.where(F.col("product_id").isNotNull() & F.col("warehouse_id").isNotNull()).distinct()
+    mornings = F.col("stock_date").between(F.lit(first), F.lit(last + dt.timedelta(days=1)))
+    held = archive.where(mornings & F.col("product_id").isNotNull() & F.col("warehouse_id").isNotNull()).distinct()
+    both = F.array(
+        F.struct("stock_date", quantity.alias("held"), none.alias("next")),
+        F.struct(F.date_sub("stock_date", 1).alias("stock_date"), none.alias("held"), quantity.alias("next")),
+    )
     sent = sales.join(dispatches, "transaction_id").select(
         utc_day("dispatched_at").alias("stock_date"), *key, none.alias("held"), none.alias("next"), quantity.alias("units")
     )
     figures = (
-        held.select("stock_date", *key, quantity.alias("held"), none.alias("next"), none.alias("units"))
-        .union(held.select(F.date_sub("stock_date", 1), *key, none, quantity, none))
-        .union(sent)
+        held.select(*key, none.alias("units"), F.inline(both))
+        .unionByName(sent)
         .where(F.col("stock_date").between(F.lit(first), F.lit(last)))
         .groupBy("stock_date", *key)
         .agg(F.sum("held").alias("held"), F.sum("next").alias("next"), F.coalesce(F.sum("units"), F.lit(0)).alias("units"))

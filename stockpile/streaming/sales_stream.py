@@ -107,8 +107,13 @@ def first_deliveries(records: DataFrame) -> DataFrame:
     row per transaction seen: the de-duplication state. Messages without a
     transaction id form one group, which combines on the map side and is
     dropped after the aggregate.
+
+    Of a table, the messages are shuffled before they are compared: few are
+    delivered twice, and each task that reads a file would otherwise sort all of its messages.
     """
     sales = decode_sales(records, keep=["timestamp", "partition", "offset"])
+    if not records.isStreaming:
+        sales = sales.where(F.col("transaction_id").isNotNull()).repartition("transaction_id")
     first = F.min(
         F.struct(
             F.col("broker_timestamp"),

@@ -303,6 +303,10 @@ def test_sales_are_not_sorted_where_files_are_read(spark, tiny):
     assert "Aggregate" not in scan_stage(reports.unusual_sales_days(sold, dt.date(2026, 6, 30)))
 
 
+def test_messages_are_not_sorted_where_files_are_read(spark, tiny):
+    assert "Aggregate" not in scan_stage(first_deliveries(spark.read.parquet(f"{tiny}/sales_events.parquet")))
+
+
 @pytest.mark.parametrize("job, table", [("warehouse_stock_live", "sale_dispatches"), ("purchase_spells", "store_transactions")])
 def test_backlog_of_small_files_is_taken_in_one_batch(spark, tiny, tmp_path, monkeypatch, job, table):
     for path in Path(tiny).iterdir():
