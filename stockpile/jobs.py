@@ -541,7 +541,7 @@ def snapshot_backfill(
         archive, _table(spark, source_dir, "product_catalog"), _table(spark, source_dir, "sales_history"), days
     )
     target = target or fresh_path(spark, "backfill")
-    parts = max(len(days), layout.estimated_parts(archive))
+    parts = max(len(days), layout.sortable_parts(archive))
     paths = writers.write_snapshots(rebuilt, target, "stock_date", days, fresh_path(spark, "rebuilt_days"), parts)
     return spark.read.parquet(*paths) if paths else rebuilt
 

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 # Target size of one output part, in bytes of cell text.
 TARGET_PART_BYTES = 128 * 1024 * 1024
 
+# Most rows that one task should have to sort.
+SORTED_ROWS = 2_000_000
+
 # The optimizer reports exabytes where it knows no size.
 UNKNOWN_BYTES = 2**60
 
@@ -52,6 +55,15 @@ def estimated_parts(df: DataFrame, target_bytes: int = TARGET_PART_BYTES) -> int
     return part_count(df, target_bytes) if size >= UNKNOWN_BYTES else max(1, size // target_bytes)
 
 
+def sortable_parts(df: DataFrame) -> int:
+    """How many parts to cut ``df`` into where each is sorted by one task.
+
+    Columnar files hold codes and numbers in a fraction of the memory that
+    their rows take, so besides the size of the files the number of rows counts.
+    """
+    return max(estimated_parts(df), -(-df.count() // SORTED_ROWS))
+
+
 def part_count(df: DataFrame, target_bytes: int = TARGET_PART_BYTES) -> int:
     """``max(1, floor(text volume / target_bytes))``."""
     return max(1, text_volume(df) // target_bytes)

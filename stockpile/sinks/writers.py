@@ -13,8 +13,8 @@ from stockpile.operators.layout import (
     TARGET_PART_BYTES,
     balanced_by_range,
     date_parts,
-    estimated_parts,
     part_count,
+    sortable_parts,
     zorder,
 )
 from stockpile.operators.sales import as_of_date
@@ -70,11 +70,11 @@ def save_bucketed(
     Rows are first range-partitioned on their bucket number (the same
     ``pmod(hash(columns), num_buckets)`` Spark's bucketed writer uses),
     then on ``columns``, with a whole-row hash as tiebreak, into at least
-    ``num_buckets`` tasks of about 128 MiB. A bucket is sorted across its
+    ``num_buckets`` tasks that can sort their rows in memory. A bucket is sorted across its
     files, and one holding a hot key is written by several tasks.
     """
     bucket = F.pmod(F.hash(*[F.col(c) for c in columns]), F.lit(num_buckets)).alias("_bucket")
-    parts = max(num_buckets, estimated_parts(df))
+    parts = max(num_buckets, sortable_parts(df))
     laid_out = balanced_by_range(df.withColumn("_bucket", bucket), parts, ["_bucket", *columns]).drop("_bucket")
     (
         laid_out.write.mode("errorifexists")
@@ -89,10 +89,10 @@ def save_zordered(
 ) -> None:
     """Overwrite catalog table ``table`` with ``df`` clustered jointly on ``columns``.
 
-    ``files`` defaults to the table's size over 128 MiB.
+    ``files`` defaults to the table's size over 128 MiB, or more for very many rows.
     """
     if files is None:
-        files = estimated_parts(df)
+        files = sortable_parts(df)
     zorder(df, columns, files).write.mode("overwrite").format("parquet").saveAsTable(table)
 
 

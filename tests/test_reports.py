@@ -307,6 +307,13 @@ def test_messages_are_not_sorted_where_files_are_read(spark, tiny):
     assert "Aggregate" not in scan_stage(first_deliveries(spark.read.parquet(f"{tiny}/sales_events.parquet")))
 
 
+def test_tables_of_many_small_rows_are_sorted_in_parts(spark, tmp_path):
+    spark.range(4_100_000).selectExpr("id as sale_id", "id % 3 as product_id").write.parquet(f"{tmp_path}/sales")
+    spark.sql(f"CREATE DATABASE many_rows LOCATION '{tmp_path}/tables'")
+    save_bucketed(spark.read.parquet(f"{tmp_path}/sales"), "many_rows.sales", 1, ["product_id"])
+    assert len(spark.table("many_rows.sales").inputFiles()) == 3
+
+
 @pytest.mark.parametrize("job, table", [("warehouse_stock_live", "sale_dispatches"), ("purchase_spells", "store_transactions")])
 def test_backlog_of_small_files_is_taken_in_one_batch(spark, tiny, tmp_path, monkeypatch, job, table):
     for path in Path(tiny).iterdir():
