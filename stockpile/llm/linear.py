@@ -22,7 +22,9 @@ class Sparse(NamedTuple):
         return np.bincount(self.columns, by_row[self.rows] * self.values, n_columns)
 
     def taken(self, rows: np.ndarray) -> Sparse:
-        """The matrix of these rows, given in ascending order."""
+        """The matrix of these rows, given in ascending order; without a copy if they are all."""
+        if len(rows) == self.n_rows:
+            return self
         place = np.full(self.n_rows, -1)
         place[rows] = np.arange(len(rows))
         kept = place[self.rows] >= 0

@@ -149,9 +149,6 @@ class Examples(NamedTuple):
     for_text: np.ndarray
     for_page: np.ndarray
 
-    def joined(self, more: Examples) -> Examples:
-        return Examples(*(a.stacked(b) if isinstance(a, Sparse) else np.append(a, b) for a, b in zip(self, more)))
-
 
 def examples_of(docs: DataFrame, chosen: DataFrame) -> Examples:
     """The documents of ``chosen (doc_id, for_text, for_page)``, a bounded number, in the order of their ids."""
@@ -180,12 +177,23 @@ def examples_of(docs: DataFrame, chosen: DataFrame) -> Examples:
     return Examples(text, one_hot(page), *(table.column(name).to_numpy() for name in ("for_text", "for_page")))
 
 
-def fitted_views(examples: Examples) -> tuple[View, View]:
-    text, page = (np.flatnonzero(~np.isnan(marks)) for marks in examples[2:])
-    by_text = fit_logistic(
-        examples.text.taken(text), examples.for_text[text], FORM_FEATURES + WORD_BUCKETS, ridge=1e-5, steps=STEPS
-    )
-    return View(*by_text), View(*fit_logistic(examples.page.taken(page), examples.for_page[page], METADATA_BUCKETS, ridge=1e-3))
+def fitted_views(known: Examples, *taught: Examples) -> tuple[View, View]:
+    """Both views, fitted to all examples that have a mark for them.
+
+    Only the marked rows of one view at a time are put together, as they are large beside the other data.
+    """
+
+    def gathered(view: str, marks: str) -> tuple[Sparse, np.ndarray]:
+        rows, given = None, []
+        for some in (known, *taught):
+            marked = np.flatnonzero(~np.isnan(getattr(some, marks)))
+            part = getattr(some, view).taken(marked)
+            rows = part if rows is None else rows.stacked(part)
+            given.append(getattr(some, marks)[marked])
+        return rows, np.concatenate(given)
+
+    by_text = fit_logistic(*gathered("text", "for_text"), FORM_FEATURES + WORD_BUCKETS, ridge=1e-5, steps=STEPS)
+    return View(*by_text), View(*fit_logistic(*gathered("page", "for_page"), METADATA_BUCKETS, ridge=1e-3))
 
 
 def lessons(scored: DataFrame, good: float, share: float) -> DataFrame:
@@ -222,6 +230,8 @@ def fit_quality(
     kept = numbers[::5] if len(numbers) >= 10 else numbers
     fit = np.setdiff1d(numbers, kept) if len(numbers) >= 10 else numbers
     known = Examples(labelled.text.taken(fit), labelled.page.taken(fit), labelled.for_text[fit], labelled.for_page[fit])
+    text, page, marks = labelled.text.taken(kept), labelled.page.taken(kept), labelled.for_text[kept]
+    del labelled  # its rows are all in the two parts
     by_text, by_page = fitted_views(known)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,10 +245,9 @@ def fit_quality(
             scored = work.keep(rows.mapInArrow(score, "doc_id long, by_text double, by_page double"), "view-scores")
             unlabelled = scored.join(marked, "doc_id", "left_anti")
             given = lessons(unlabelled, known.for_text.mean(), share).orderBy(*order).limit(taught_sample)
-            by_text, by_page = fitted_views(known.joined(examples_of(docs, given.dropDuplicates(["doc_id"]))))
+            by_text, by_page = fitted_views(known, examples_of(docs, given.dropDuplicates(["doc_id"])))
             work.drop(scored)
 
-    text, page, marks = labelled.text.taken(kept), labelled.page.taken(kept), labelled.for_text[kept]
     scales = [View(*fit_logistic(dense(view.of(x)[:, None]), marks, 1, ridge=1e-3)) for view, x in ((by_text, text), (by_page, page))]
     model = QualityModel(by_text, by_page, *scales, View(np.zeros(2), 0.0))
     both = np.column_stack([odds(x) for x in model.views(text, page)])

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from stockpile.llm.linear import Sparse
 from stockpile.llm import class_lm
 from stockpile.llm.byte_pair_codec import PATTERN, decode_documents, encode_documents, load_encoding
 from stockpile.llm.class_lm import exchange_clusters, likelihood, score_documents, xlogx
@@ -308,3 +309,9 @@ def test_a_source_without_labels_is_learnt_from_its_texts(spark):
     batch = pa.record_batch({"source": ["ads", "never seen"], "lang": ["en", "en"]})
     ads, unseen = model.page.weights[metadata_features(batch)[:, 0]]
     assert ads < -0.1 and unseen == 0
+
+
+def test_a_matrix_of_all_rows_is_not_copied():
+    whole = Sparse(np.array([0, 1, 1]), np.array([2, 0, 1]), np.array([1.0, 2.0, 3.0]), 2)
+    assert whole.taken(np.arange(2)) is whole
+    assert whole.taken(np.array([1])).values.tolist() == [2.0, 3.0]
